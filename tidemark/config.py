@@ -46,15 +46,16 @@ class TableSpec:
     """A source table: destination name, primary key and declared columns.
 
     ``nullable`` lists the only columns that may hold NULL at the source.
-    ``added`` lists columns that the source gained after the snapshot; they
-    are absent from snapshot rows and take their zero value there.
+    ``added`` lists columns that the source gained after the snapshot, as
+    (name, type, the column it follows); they are absent from snapshot rows
+    and take their zero value there.
     """
 
     name: str
     key: str
     columns: tuple[tuple[str, DataType], ...]
     nullable: frozenset[str] = field(default_factory=frozenset)
-    added: tuple[tuple[str, DataType], ...] = ()
+    added: tuple[tuple[str, DataType, str], ...] = ()
 
     @property
     def source_name(self) -> str:
@@ -72,8 +73,16 @@ class TableSpec:
 
     @property
     def mirrored_columns(self) -> tuple[tuple[str, DataType], ...]:
-        """Source columns followed by columns added after the snapshot."""
-        return self.columns + self.added
+        """Source columns with the columns added after the snapshot in place."""
+        out: list[tuple[str, DataType]] = []
+        for name, data_type in self.columns:
+            out.append((name, data_type))
+            out.extend((a, t) for a, t, after in self.added if after == name)
+        return tuple(out)
+
+    @property
+    def added_columns(self) -> tuple[tuple[str, DataType], ...]:
+        return tuple((a, t) for a, t, _ in self.added)
 
 
 _TS = TimestampType()
@@ -114,7 +123,7 @@ TABLES: dict[str, TableSpec] = {
             ("updated_at", _TS),
         ),
         nullable=frozenset({"description"}),
-        added=(("weight_grams", _I),),
+        added=(("weight_grams", _I, "description"),),
     ),
     "orders": TableSpec(
         "orders",

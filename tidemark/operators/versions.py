@@ -40,8 +40,8 @@ def stamp_snapshot(
 
     Columns the source gained after the snapshot take their zero value.
     """
-    cols = [F.col(c) for c in spec.column_names]
-    cols += [zero_value(t).alias(c) for c, t in spec.added]
+    added = dict(spec.added_columns)
+    cols = [zero_value(added[c]).alias(c) if c in added else F.col(c) for c, _ in spec.mirrored_columns]
     return snapshot.select(
         *cols,
         F.lit(lsn).cast("long").alias(VERSION),
@@ -129,39 +129,38 @@ def as_of(log: DataFrame, upto: int | Column) -> DataFrame:
     return log.where(F.col(VERSION) <= bound)
 
 
-def resync_versions(current: DataFrame, position: int) -> DataFrame:
+def _pos(position: int | Column) -> Column:
+    return (position if isinstance(position, Column) else F.lit(position)).cast("long")
+
+
+def resync_versions(current: DataFrame, position: int | Column) -> DataFrame:
     """Rebuild a log from current state: one live version per key at ``position``."""
-    return current.withColumn(VERSION, F.lit(position).cast("long")).withColumn(
-        DELETED, F.lit(False)
-    )
+    return current.withColumn(VERSION, _pos(position)).withColumn(DELETED, F.lit(False))
 
 
 def update_where(
     current: DataFrame,
     cond: Column,
     assignments: Mapping[str, Column],
-    position: int,
+    position: int | Column,
 ) -> DataFrame:
     """Set-based update of current rows, emitted as whole new versions at ``position``."""
     return (
         current.where(cond)
         .withColumns(dict(assignments))
-        .withColumn(VERSION, F.lit(position).cast("long"))
+        .withColumn(VERSION, _pos(position))
         .withColumn(DELETED, F.lit(False))
     )
 
 
-def delete_where(current: DataFrame, key: str, cond: Column, position: int) -> DataFrame:
+def delete_where(current: DataFrame, key: str, cond: Column, position: int | Column) -> DataFrame:
     """Set-based delete of current rows, emitted as key-only tombstones at ``position``."""
-    return current.where(cond).select(
-        key, F.lit(position).cast("long").alias(VERSION), F.lit(True).alias(DELETED)
-    )
+    return current.where(cond).select(key, _pos(position).alias(VERSION), F.lit(True).alias(DELETED))
 
 
 def insert_rows(rows: DataFrame, position: int | Column) -> DataFrame:
     """New rows as inserts at a given position (the caller supplies the keys)."""
-    pos = position if isinstance(position, Column) else F.lit(position)
-    return rows.withColumn(VERSION, pos.cast("long")).withColumn(DELETED, F.lit(False))
+    return rows.withColumn(VERSION, _pos(position)).withColumn(DELETED, F.lit(False))
 
 
 def neighbour_version(
@@ -214,6 +213,58 @@ def neighbour_version(
     )
 
 
+def carry_last(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    direction: str = "previous",
+    segment_bits: int = SEGMENT_BITS,
+) -> DataFrame:
+    """For each row, the nearest non-NULL ``value_col`` strictly before (or after) it.
+
+    Rows are ordered by the long column ``order_col`` within ``keys``.  Like
+    ``last(value, ignorenulls=True)`` over the preceding rows, but skew safe in
+    the same way as :func:`neighbour_version`: the window runs per (key,
+    segment of ``order_col``), and each segment's first rows take the value
+    carried from the nearest earlier segment that has one.
+    """
+    if direction not in ("previous", "next"):
+        raise ValueError("direction must be 'previous' or 'next'")
+    key_cols = _keys(keys)
+    staged = df.withColumn("_seg", F.shiftright(F.col(order_col), segment_bits))
+    before = direction == "previous"
+    order = F.col(order_col).asc() if before else F.col(order_col).desc()
+    w = (
+        Window.partitionBy(*key_cols, "_seg")
+        .orderBy(order)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    staged = staged.withColumn("_near", F.last(value_col, ignorenulls=True).over(w))
+    edge = (
+        F.max_by(F.col(value_col), F.col(order_col))
+        if before
+        else F.min_by(F.col(value_col), F.col(order_col))
+    )
+    seg_order = F.col("_seg").asc() if before else F.col("_seg").desc()
+    sw = Window.partitionBy(*key_cols).orderBy(seg_order).rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        staged.where(F.col(value_col).isNotNull())
+        .groupBy(*key_cols, "_seg")
+        .agg(edge.alias("_edge"))
+    )
+    # Every segment that has rows needs a carry, also one without values.
+    segments = staged.select(*key_cols, "_seg").distinct()
+    carries = (
+        segments.join(summary, [*key_cols, "_seg"], "left")
+        .withColumn("_carry", F.last("_edge", ignorenulls=True).over(sw))
+        .drop("_edge")
+    )
+    joined = staged.join(carries, [*key_cols, "_seg"], "left")
+    return joined.withColumn(out_col, F.coalesce("_near", "_carry")).drop("_seg", "_near", "_carry")
+
+
 def zero_fill(df: DataFrame, columns: Mapping[str, DataType]) -> DataFrame:
     """Give columns missing from ``df`` their zero value (schema alignment)."""
     missing = {c: zero_value(t) for c, t in columns.items() if c not in df.columns}

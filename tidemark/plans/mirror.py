@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import MAPPED_TABLES, SNAPSHOT_LSN, TABLES
 from tidemark.operators import versions as V
-from tidemark.sources.feed import decode_changes, feed_changes
+from tidemark.sources.feed import decode_changes, feed_changes, payload_fields, table_mapping
 from tidemark.sources.tables import read_feed, read_snapshot, read_table
 
 
@@ -67,6 +67,49 @@ class ShopMirror:
         cur = V.current_state(self.versions(table, upto), spec.key)
         return cur.select(*[c for c, _ in spec.mirrored_columns], V.VERSION)
 
+    def key_log(self) -> DataFrame:
+        """Keys of every version of every mapped table, in one pass over the feed.
+
+        Columns: ``table_name``, ``key``, ``_version``, ``_is_deleted``,
+        ``_op``, ``_commit_ts``, ``batch_id``.  Feed rows keep every delivery
+        (copies share ``_version``); snapshot rows are at the snapshot position.
+        The key is read from each payload by the table's key column name, so
+        the feed is scanned once rather than once per table.
+        """
+        key_names = F.create_map(
+            *[x for t in MAPPED_TABLES.values() for x in (F.lit(t), F.lit(TABLES[t].key))]
+        )
+        mapped = table_mapping(self.feed).where(F.col("_lsn") > F.lit(self.snapshot_lsn))
+        changes = mapped.select(
+            "table_name",
+            payload_fields()[key_names[F.col("table_name")]].try_cast("long").alias("key"),
+            F.col("_lsn").alias(V.VERSION),
+            (F.col("_op") == "D").alias(V.DELETED),
+            "_op",
+            "_commit_ts",
+            "batch_id",
+        )
+        snaps = [
+            self.snapshot(t).select(
+                F.lit(t).alias("table_name"),
+                F.col(TABLES[t].key).alias("key"),
+                F.lit(self.snapshot_lsn).cast("long").alias(V.VERSION),
+                F.lit(False).alias(V.DELETED),
+                F.lit("I").alias("_op"),
+                F.lit(None).cast("timestamp").alias("_commit_ts"),
+                F.lit(None).cast("long").alias("batch_id"),
+            )
+            for t in MAPPED_TABLES.values()
+        ]
+        out = changes
+        for s in snaps:
+            out = out.unionByName(s)
+        return out
+
+    def key_latest(self) -> DataFrame:
+        """Latest version per table and key, tombstones included."""
+        return V.latest_version(self.key_log(), ["table_name", "key"])
+
     def all_tables(self, build) -> DataFrame:
         """Union of ``build(table, spec)`` over the six mapped tables."""
         parts = [build(name, TABLES[name]) for name in MAPPED_TABLES.values()]

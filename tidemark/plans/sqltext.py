@@ -49,8 +49,10 @@ def _payload_col(name: str, t, key: str) -> str:
 def version_log_sql(table: str, upto: str | None = None) -> str:
     """All versions of a table: snapshot rows at L0, distinct changes after it."""
     spec = TABLES[table]
-    snap_cols = [c for c, _ in spec.columns] + [
-        f"CAST({_zero(t)} AS {_sql_type(t)}) AS {c}" for c, t in spec.added
+    added = dict(spec.added_columns)
+    snap_cols = [
+        f"CAST({_zero(added[c])} AS {_sql_type(added[c])}) AS {c}" if c in added else c
+        for c, _ in spec.mirrored_columns
     ]
     feed_cols = [_payload_col(c, t, spec.key) for c, t in spec.mirrored_columns]
     bound = f" AND _lsn <= {upto}" if upto else ""
