@@ -102,7 +102,8 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
         ),
     ]
     for t, spec in TABLES.items():
-        cols = [c for c, _ in spec.mirrored_columns]
+        # Columns added after the snapshot are nullable at the source.
+        cols = spec.column_names
         rules.append(quality.count_rule(cur[t], f"{t}.not_null", quality.not_null_violation(spec, cols)))
     out = rules[0]
     for r in rules[1:]:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType
 
 from tidemark.config import FEED_SCHEMA, SNAPSHOT_LSN, TABLES
 from tidemark.operators import versions as V
@@ -109,7 +110,7 @@ def apply_batch(
             if table not in lows:
                 continue
             rows = fresh.where(F.col("table_name") == table)
-            cols = spec.mirrored_columns + tuple((c, F.lit("").dataType) for c in extra.get(table, []))
+            cols = spec.mirrored_columns + tuple((c, StringType()) for c in extra.get(table, []))
             decoded = decode_changes(rows, spec, columns=cols)
             versions = V.to_versions(decoded, synced_at=F.current_timestamp())
             # One version per change: the first delivery of each position.
@@ -215,7 +216,9 @@ def silver_changes(spark: SparkSession, silver: str, lsn: int = SNAPSHOT_LSN) ->
         .groupBy("table_name", V.VERSION)
         .agg(F.min("batch_id").alias("batch_id"))
     )
-    return changes.join(first, ["table_name", V.VERSION], "left")
+    return changes.join(first, ["table_name", V.VERSION], "left").select(
+        "table_name", "key", V.VERSION, "_op", V.DELETED, "_commit_ts", "batch_id"
+    )
 
 
 def silver_version_counts(spark: SparkSession, silver: str, lsn: int = SNAPSHOT_LSN) -> DataFrame:
