@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from tidemark.config import FEED_SCHEMA, SNAPSHOT_LSN, TABLES
+from tidemark.config import FEED_SCHEMA, SNAPSHOT_LSN, SYNC_BATCHES_SCHEMA, TABLES
 
 L0 = SNAPSHOT_LSN
 T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -34,6 +34,7 @@ class ShopBuilder:
         self.rows: dict[str, list[tuple]] = {t: [] for t in TABLES}
         self.changes: list[tuple] = []
         self.batch = 1
+        self.sync: list[tuple] = []
 
     def snapshot(self, table: str, *rows: tuple) -> ShopBuilder:
         self.rows[table].extend(rows)
@@ -47,12 +48,17 @@ class ShopBuilder:
         )
         return self
 
+    def sync_batch(self, batch_id: int, end_lsn: int, finished: bool = True) -> ShopBuilder:
+        self.sync.append((batch_id, "shop_mirror", 1, T0, T0 if finished else None, end_lsn))
+        return self
+
     def write(self, spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="shop-", dir="/tmp")
         for table, spec in TABLES.items():
             df = spark.createDataFrame(self.rows[table], spec.snapshot_schema)
             df.write.parquet(os.path.join(root, f"src_{table}.parquet"))
         spark.createDataFrame(self.changes, FEED_SCHEMA).write.parquet(os.path.join(root, "change_feed.parquet"))
+        spark.createDataFrame(self.sync, SYNC_BATCHES_SCHEMA).write.parquet(os.path.join(root, "sync_batches.parquet"))
         return root
 
 

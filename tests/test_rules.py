@@ -278,3 +278,24 @@ def test_overcount_audit_shows_raw_versions_overstating(spark):
     row = business.overcount_audit(spark, root).collect()[0]
     assert (row["raw_value_cents"], row["current_value_cents"], row["overcount_cents"]) == (2000, 0, 2000)
 
+
+
+def test_convergence_ignores_changes_that_leave_the_view_alone(spark):
+    body = {"order_id": 1, "customer_id": 1, "order_total_cents": 50,
+            "created_at": ts("2026-03-01 00:00:00"), "updated_at": ts("2026-03-01 00:00:00")}
+    root = (
+        ShopBuilder()
+        .snapshot("customers", customer(1))
+        .change("orders", "I", L0 + 10, {**body, "status": "pending"})
+        # Customer 2 is inserted and erased again: the view ends as it was at 20.
+        .change("customers", "I", L0 + 30, _cust_payload(2))
+        .change("customers", "D", L0 + 40, {"customer_id": 2})
+        # Paid, then shipped: lifetime value does not change.
+        .change("orders", "U", L0 + 50, {**body, "status": "paid"})
+        .change("orders", "U", L0 + 60, {**body, "status": "shipped"})
+        .sync_batch(1, L0 + 5).sync_batch(2, L0 + 20).sync_batch(3, L0 + 35)
+        .sync_batch(4, L0 + 45).sync_batch(5, L0 + 45).sync_batch(6, L0 + 70)
+        .write(spark)
+    )
+    row = quality_jobs.gold_convergence(spark, root).collect()[0]
+    assert (row["positions"], row["converged_lsn"], row["converged_batch_id"]) == (5, L0 + 45, 4)

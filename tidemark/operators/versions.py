@@ -265,6 +265,35 @@ def carry_last(
     return joined.withColumn(out_col, F.coalesce("_near", "_carry")).drop("_seg", "_near", "_carry")
 
 
+def running_totals(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    order_col: str,
+    columns: Sequence[str],
+    segment_bits: int = SEGMENT_BITS,
+) -> DataFrame:
+    """Running sums of ``columns`` per key in ``order_col`` order, current row included.
+
+    Skew safe like :func:`neighbour_version`: sums run per (key, segment) and
+    each segment adds the totals of the key's earlier segments, taken from a
+    per-segment summary.  ``order_col`` values must be unique per key.
+    """
+    key_cols = _keys(keys)
+    staged = df.withColumn("_seg", F.shiftright(F.col(order_col), segment_bits))
+    w = Window.partitionBy(*key_cols, "_seg").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    for c in columns:
+        staged = staged.withColumn(f"_run_{c}", F.sum(c).over(w))
+    sw = Window.partitionBy(*key_cols).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    summary = staged.groupBy(*key_cols, "_seg").agg(*[F.sum(c).alias(f"_seg_{c}") for c in columns])
+    for c in columns:
+        summary = summary.withColumn(f"_before_{c}", F.coalesce(F.sum(f"_seg_{c}").over(sw), F.lit(0)))
+    summary = summary.drop(*[f"_seg_{c}" for c in columns])
+    joined = staged.join(summary, [*key_cols, "_seg"], "left")
+    for c in columns:
+        joined = joined.withColumn(f"{c}_total", F.col(f"_run_{c}") + F.col(f"_before_{c}"))
+    return joined.drop("_seg", *[f"_run_{c}" for c in columns], *[f"_before_{c}" for c in columns])
+
+
 def zero_fill(df: DataFrame, columns: Mapping[str, DataType]) -> DataFrame:
     """Give columns missing from ``df`` their zero value (schema alignment)."""
     missing = {c: zero_value(t) for c, t in columns.items() if c not in df.columns}

@@ -647,3 +647,58 @@ UNION ALL SELECT 'order_items', i.k, p.p + 2, 'I', 4499, NULL FROM i, p
 UNION ALL SELECT 'payments', y.k, p.p + 3, 'I', 4499,
        (['card', 'paypal', 'bank_transfer'])[1 + o.k % 3] FROM y, p, o
 """
+
+
+def schema_delta_log(spark: SparkSession, root: str) -> DataFrame:
+    """When columns appear in or disappear from each mirrored table's changes.
+
+    Every insert or update payload (one per position) is compared with the
+    table's source columns in one pass: keys that are not columns were
+    added, columns missing from a payload were dropped.  The first position
+    showing each change, and the first batch that delivered it, are kept.
+    """
+    m = _m(spark, root)
+    mapped = table_mapping(m.feed).where((F.col("_lsn") > F.lit(L0)) & F.col("_op").isin("I", "U"))
+    per_change = mapped.groupBy("table_name", "_lsn").agg(
+        F.min("batch_id").alias("batch_id"), F.any_value("payload").alias("payload")
+    )
+    declared = F.create_map(
+        *[x for t, spec in TABLES.items() for x in (F.lit(t), F.array(*[F.lit(c) for c in spec.column_names]))]
+    )
+    keys = F.json_object_keys("payload")
+    cols = declared[F.col("table_name")]
+    first = F.struct("_lsn", "batch_id")
+    added = per_change.select(
+        "table_name", F.explode(F.array_except(keys, cols)).alias("column_name"), F.lit("added").alias("change"), first.alias("_at")
+    )
+    dropped = per_change.select(
+        "table_name", F.explode(F.array_except(cols, keys)).alias("column_name"), F.lit("dropped").alias("change"), first.alias("_at")
+    )
+    return (
+        added.unionByName(dropped)
+        .groupBy("table_name", "column_name", "change")
+        .agg(F.min("_at").alias("_at"))
+        .select("table_name", "column_name", "change", F.col("_at._lsn").alias("first_lsn"),
+                F.col("_at.batch_id").alias("first_batch_id"))
+    )
+
+
+_SOURCE_COLUMNS_SQL = ", ".join(
+    f"('{t}', '{c}')" for t, spec in TABLES.items() for c in spec.column_names
+)
+
+SCHEMA_DELTA_LOG_SQL = f"""
+WITH c AS (SELECT replace(_table, 'public.', '') AS table_name, _lsn, min(batch_id) AS b,
+                  json_keys(any_value(payload)) AS k
+           FROM change_feed WHERE _table IN ({', '.join(f"'{s}'" for s in MAPPED_TABLES)})
+             AND _lsn > {L0} AND _op IN ('I', 'U') GROUP BY 1, 2),
+cols AS (SELECT * FROM (VALUES {_SOURCE_COLUMNS_SQL}) t(table_name, column_name)),
+e AS (SELECT c.table_name, x.column_name, 'added' AS change, c._lsn, c.b
+      FROM c, (SELECT unnest(c.k) AS column_name) x
+      WHERE NOT EXISTS (SELECT 1 FROM cols WHERE cols.table_name = c.table_name AND cols.column_name = x.column_name)
+      UNION ALL
+      SELECT c.table_name, cols.column_name, 'dropped', c._lsn, c.b FROM c JOIN cols USING (table_name)
+      WHERE NOT list_contains(c.k, cols.column_name))
+SELECT table_name, column_name, change, min(_lsn) AS first_lsn, arg_min(b, _lsn) AS first_batch_id
+FROM e GROUP BY 1, 2, 3
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -17,7 +17,7 @@ from tidemark.operators import gold, quality
 from tidemark.operators import versions as V
 from tidemark.plans.business import daily_revenue_from
 from tidemark.plans.mirror import ShopMirror
-from tidemark.plans.sqltext import current_sql, with_current
+from tidemark.plans.sqltext import current_sql, version_log_sql, with_current
 from tidemark.session import run_folder
 from tidemark.streaming.refresh import VIEW_NAMES, read_view, refresh_views
 
@@ -331,3 +331,163 @@ def quarantine_bad_changes(spark: SparkSession, root: str) -> DataFrame:
     """Mapped change rows that cannot be applied, set aside with the reason."""
     return quality.quarantine(_m(spark, root).feed, TABLES)
 
+
+
+def gold_convergence(spark: SparkSession, root: str) -> DataFrame:
+    """From which confirmed sync position on customer lifetime value stopped changing.
+
+    Evaluating the view at every sync position would cost positions x data.
+    Instead each customer's row is followed through its own events only: its
+    customer versions, and the order versions that add or retract one of its
+    orders.  Counts and sums are running totals of signed deltas; first and
+    last order time are checked against the final value with running counts
+    of orders at, before and after it, which retract exactly.  The view
+    differs from its final state on [event, next event) whenever the row
+    after an event differs from the final row, so the converged position is
+    the least sync position at or after the end of the last such interval.
+    """
+    from tidemark.plans.business import customer_ltv_from
+
+    m = _m(spark, root)
+    final = customer_ltv_from(m).select(
+        "customer_id",
+        F.col("email").alias("f_email"),
+        F.col("country").alias("f_country"),
+        F.col("orders").alias("f_orders"),
+        F.col("lifetime_value_cents").alias("f_value"),
+        F.col("first_order_at").alias("f_first"),
+        F.col("last_order_at").alias("f_last"),
+    )
+
+    orders = m.distinct_versions("orders").select(
+        "order_id", V.VERSION, V.DELETED, "customer_id", "status", "order_total_cents", "created_at"
+    )
+    carried = [V.DELETED, "customer_id", "status", "order_total_cents", "created_at"]
+    orders = V.neighbour_version(orders, "order_id", carried, "previous")
+
+    def counts(deleted, status) -> Column:
+        return (~deleted) & (status != F.lit("cancelled"))
+
+    now = counts(F.col(V.DELETED), F.col("status"))
+    before = F.col("prev_version").isNotNull() & counts(F.col(f"prev_{V.DELETED}"), F.col("prev_status"))
+    deltas = orders.where(before).select(
+        F.col("prev_customer_id").alias("customer_id"),
+        V.VERSION,
+        F.lit(-1).alias("sign"),
+        F.col("prev_order_total_cents").cast("long").alias("total"),
+        F.col("prev_created_at").alias("ts"),
+    ).unionByName(
+        orders.where(now).select(
+            "customer_id",
+            V.VERSION,
+            F.lit(1).alias("sign"),
+            F.col("order_total_cents").cast("long").alias("total"),
+            F.col("created_at").alias("ts"),
+        )
+    )
+    marks = deltas.join(final.select("customer_id", "f_first", "f_last"), "customer_id", "left")
+    sign = F.col("sign").cast("long")
+
+    def flag(cond) -> Column:
+        return F.when(F.coalesce(cond, F.lit(False)), sign).otherwise(F.lit(0).cast("long"))
+
+    order_events = marks.groupBy("customer_id", V.VERSION).agg(
+        F.sum(sign).alias("d_n"),
+        F.sum(sign * F.col("total")).alias("d_v"),
+        F.sum(flag(F.col("ts") == F.col("f_first"))).alias("d_eq_first"),
+        F.sum(flag(F.col("ts") < F.col("f_first"))).alias("d_before_first"),
+        F.sum(flag(F.col("ts") == F.col("f_last"))).alias("d_eq_last"),
+        F.sum(flag(F.col("ts") > F.col("f_last"))).alias("d_after_last"),
+    )
+    measures = ["d_n", "d_v", "d_eq_first", "d_before_first", "d_eq_last", "d_after_last"]
+    customer_events = m.distinct_versions("customers").select(
+        "customer_id",
+        V.VERSION,
+        F.struct((~F.col(V.DELETED)).alias("present"), "email", "country").alias("_cust"),
+        *[F.lit(0).cast("long").alias(c) for c in measures],
+    )
+    events = (
+        order_events.withColumn("_cust", F.lit(None).cast(customer_events.schema["_cust"].dataType))
+        .unionByName(customer_events)
+        .groupBy("customer_id", V.VERSION)
+        .agg(*[F.sum(c).alias(c) for c in measures], F.max("_cust").alias("_own"))
+    )
+    events = V.running_totals(events, "customer_id", V.VERSION, measures)
+    events = V.carry_last(events, "customer_id", V.VERSION, "_own", "_prior")
+    events = V.neighbour_version(events, "customer_id", [], "next")
+
+    state = F.coalesce(F.col("_own"), F.col("_prior"))
+    present = F.coalesce(state["present"], F.lit(False))
+    same_row = (
+        present
+        & state["email"].eqNullSafe(F.col("f_email"))
+        & state["country"].eqNullSafe(F.col("f_country"))
+        & (F.col("d_n_total") == F.col("f_orders"))
+        & (F.col("d_v_total") == F.col("f_value"))
+        & (
+            (F.col("f_orders") == 0)
+            | (
+                (F.col("d_eq_first_total") > 0)
+                & (F.col("d_before_first_total") == 0)
+                & (F.col("d_eq_last_total") > 0)
+                & (F.col("d_after_last_total") == 0)
+            )
+        )
+    )
+    judged = events.join(final, "customer_id", "left").withColumn(
+        "_equal", F.when(F.col("f_orders").isNull(), ~present).otherwise(F.coalesce(same_row, F.lit(False)))
+    )
+    # A differing state lasts until the customer's next event; a differing
+    # last state never ends.
+    never = F.lit(2**62).cast("long")
+    ends = judged.where(~F.col("_equal")).select(F.coalesce("next_version", never).alias("_until"))
+    # Customers of the final result are absent before their first event.
+    firsts = (
+        judged.where(F.col("f_orders").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min(V.VERSION).alias("_until"))
+        .select("_until")
+    )
+    settle = ends.unionByName(firsts).agg(F.max("_until")).scalar()
+
+    batches = spark.read.parquet(f"{root.rstrip('/')}/sync_batches.parquet")
+    per_position = batches.groupBy("batch_end_lsn").agg(F.min("batch_id").alias("_batch"))
+    eligible = per_position.where(settle.isNull() | (F.col("batch_end_lsn") >= settle))
+    converged = eligible.agg(F.min_by(F.struct("batch_end_lsn", "_batch"), F.col("batch_end_lsn")).alias("c"))
+    return converged.select(
+        per_position.agg(F.count(F.lit(1))).scalar().cast("long").alias("positions"),
+        F.col("c")["batch_end_lsn"].alias("converged_lsn"),
+        F.col("c")["_batch"].alias("converged_batch_id"),
+    )
+
+
+def _ltv_at_sql(bound: str) -> str:
+    return f"""
+SELECT c.customer_id, c.email, c.country, count(o.order_id) AS n, coalesce(sum(o.order_total_cents), 0) AS v,
+       min(o.created_at) AS f, max(o.created_at) AS l
+FROM (SELECT * FROM cv WHERE _version <= {bound}
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY _version DESC) = 1) c
+LEFT JOIN (SELECT * FROM ov WHERE _version <= {bound}
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _version DESC) = 1) o
+  ON o.customer_id = c.customer_id AND NOT o._is_deleted AND o.status <> 'cancelled'
+WHERE NOT c._is_deleted
+GROUP BY 1, 2, 3"""
+
+
+GOLD_CONVERGENCE_SQL = f"""
+WITH ov AS (SELECT order_id, customer_id, status, order_total_cents, created_at, _version, _is_deleted
+            FROM ({version_log_sql('orders')})),
+cv AS (SELECT customer_id, email, country, _version, _is_deleted FROM ({version_log_sql('customers')})),
+pos AS (SELECT batch_end_lsn AS p, min(batch_id) AS b FROM sync_batches GROUP BY 1),
+fin AS ({_ltv_at_sql('9223372036854775807')}),
+at_p AS (SELECT p.p, x.* FROM pos p, LATERAL ({_ltv_at_sql('p.p')}) x),
+bad AS (SELECT p.p FROM pos p WHERE
+          EXISTS (SELECT customer_id, email, country, n, v, f, l FROM at_p WHERE at_p.p = p.p
+                  EXCEPT SELECT * FROM fin)
+          OR EXISTS (SELECT * FROM fin EXCEPT SELECT customer_id, email, country, n, v, f, l FROM at_p
+                     WHERE at_p.p = p.p)),
+conv AS (SELECT min(p) AS p FROM pos WHERE p > coalesce((SELECT max(p) FROM bad), -1))
+SELECT CAST((SELECT count(*) FROM pos) AS BIGINT) AS positions, conv.p AS converged_lsn,
+       (SELECT b FROM pos WHERE pos.p = conv.p) AS converged_batch_id
+FROM conv
+"""
