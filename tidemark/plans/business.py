@@ -19,7 +19,7 @@ from tidemark.functions.scalar import (
 )
 from tidemark.operators import gold
 from tidemark.plans.mirror import ShopMirror
-from tidemark.plans.sqltext import with_current
+from tidemark.plans.sqltext import version_log_sql, with_current
 
 # End of the change window the reports measure ages against.
 WINDOW_END = "2026-03-31 00:00:00"
@@ -432,3 +432,53 @@ SELECT raw.customer_id, CAST(coalesce(r, 0) AS BIGINT) AS raw_value_cents,
        CAST(coalesce(r, 0) - coalesce(c, 0) AS BIGINT) AS overcount_cents
 FROM raw LEFT JOIN now USING (customer_id)
 """
+
+
+def order_customer_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each order version with the customer as they stood at that position (an as-of join).
+
+    Orders show the current customer; auditing what a change saw needs the
+    customer version valid at the order version's position instead.  Rather
+    than pairing every order of a customer with every customer version, both
+    go into one position-ordered sequence per customer and the last customer
+    version is carried forward (skew safe for a customer with many orders).
+    At an equal position the customer version counts first.
+    """
+    from tidemark.operators import versions as V
+
+    m = _m(spark, root)
+    orders = m.distinct_versions("orders").where(~F.col("_is_deleted")).select(
+        "customer_id", "order_id", "_version", (F.col("_version") * 2 + 1).alias("_ord"),
+        F.lit(None).cast("struct<v:bigint,live:boolean,email:string,country:string>").alias("_cust"),
+    )
+    customers = m.distinct_versions("customers").select(
+        "customer_id",
+        F.lit(None).cast("long").alias("order_id"),
+        "_version",
+        (F.col("_version") * 2).alias("_ord"),
+        F.struct(
+            F.col("_version").alias("v"), (~F.col("_is_deleted")).alias("live"), "email", "country"
+        ).alias("_cust"),
+    )
+    seq = V.carry_last(orders.unionByName(customers), "customer_id", "_ord", "_cust", "_then")
+    then = F.col("_then")
+    live = F.coalesce(then["live"], F.lit(False))
+    return seq.where(F.col("order_id").isNotNull()).select(
+        "order_id",
+        "_version",
+        "customer_id",
+        F.when(live, then["email"]).alias("email"),
+        F.when(live, then["country"]).alias("country"),
+        F.when(live, then["v"]).alias("customer_version"),
+    )
+
+
+ORDER_CUSTOMER_AS_OF_SQL = f"""
+WITH o AS (SELECT order_id, customer_id, _version FROM ({version_log_sql('orders')}) WHERE NOT _is_deleted),
+c AS (SELECT customer_id, email, country, _version, _is_deleted FROM ({version_log_sql('customers')}))
+SELECT o.order_id, o._version, o.customer_id,
+       CASE WHEN NOT c._is_deleted THEN c.email END AS email,
+       CASE WHEN NOT c._is_deleted THEN c.country END AS country,
+       CASE WHEN NOT c._is_deleted THEN c._version END AS customer_version
+FROM o ASOF LEFT JOIN c ON o.customer_id = c.customer_id AND o._version >= c._version
+"""
