@@ -204,8 +204,9 @@ def test_quarantine_reasons(spark, payload, op, reason):
         "_table string, _op string, _lsn bigint, _commit_ts timestamp, payload string, batch_id bigint",
     )
     from tidemark.config import TABLES
+    from tidemark.operators.quarantine import quarantine
 
-    got = [r["reason"] for r in quality.quarantine(feed, TABLES).collect()]
+    got = [r["reason"] for r in quarantine(feed, TABLES).collect()]
     assert got == ([reason] if reason else [])
 
 

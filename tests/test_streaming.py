@@ -105,3 +105,29 @@ def test_canonical_lines_escape_and_sort_by_bytes(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert lines == ["1\té\\\\\t2026-03-01 23:30:00.000001", "2\tb\\tc\t\\N", "3\tline\\nbreak\t\\N"]
+
+
+def test_bad_rows_are_quarantined_and_the_rest_applied(spark):
+    from tests.shop import L0, ShopBuilder, customer
+    from tidemark.streaming.mirror_stream import load_snapshot, mirror_stream, silver_changes
+    from tidemark.streaming.staging import stage_batches
+
+    good = {"customer_id": 7, "email": "b@example.com", "first_name": "Bo", "last_name": "Ek",
+            "country": "SE", "created_at": "2026-03-02T00:00:00.000000Z",
+            "updated_at": "2026-03-02T00:00:00.000000Z"}
+    root = (
+        ShopBuilder()
+        .snapshot("customers", customer(1))
+        .change("customers", "I", L0 + 1, good)
+        # A made-up change whose email is a number: it must not become a version.
+        .change("customers", "U", L0 + 2, {**good, "email": 5})
+        .write(spark)
+    )
+    work = tempfile.mkdtemp(prefix="mirror-", dir="/tmp")
+    stage_batches(ShopMirror(spark, root).feed, f"{work}/stage")
+    load_snapshot(spark, root, f"{work}/silver")
+    mirror_stream(spark, f"{work}/stage", f"{work}/silver", f"{work}/checkpoint").awaitTermination()
+    stored = [r["_version"] for r in silver_changes(spark, f"{work}/silver").collect()]
+    assert stored == [L0 + 1]
+    bad = spark.read.parquet(f"{work}/silver/_quarantine/customers").collect()
+    assert [(r["_lsn"], r["reason"]) for r in bad] == [(L0 + 2, "bad_value")]

@@ -30,6 +30,7 @@ class ShopMirror:
     # -- raw inputs ---------------------------------------------------------
     @cached_property
     def feed(self) -> DataFrame:
+        """The change feed as delivered; filters and column pruning reach its scan."""
         return read_feed(self.spark, self.root)
 
     def table(self, name: str) -> DataFrame:

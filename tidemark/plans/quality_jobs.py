@@ -14,6 +14,7 @@ from tidemark.config import (
     TABLES,
 )
 from tidemark.operators import gold, quality
+from tidemark.operators.quarantine import quarantine
 from tidemark.operators import versions as V
 from tidemark.plans.business import daily_revenue_from
 from tidemark.plans.mirror import ShopMirror
@@ -329,7 +330,7 @@ def verify_gold_views(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_changes(spark: SparkSession, root: str) -> DataFrame:
     """Mapped change rows that cannot be applied, set aside with the reason."""
-    return quality.quarantine(_m(spark, root).feed, TABLES)
+    return quarantine(_m(spark, root).feed, TABLES)
 
 
 

@@ -31,8 +31,8 @@ from tidemark.streaming.staging import read_staged, stage_batches as write_stage
 from tidemark.streaming.staging import staged_batch_summary
 
 L0 = SNAPSHOT_LSN
-# Staged files taken per micro-batch: a few dozen micro-batches per run.
-FILES_PER_TRIGGER = 256
+# Staged files taken per micro-batch when catching up: a few micro-batches per run.
+FILES_PER_TRIGGER = 1000
 
 
 class _Run:
@@ -97,8 +97,8 @@ def crash_replay_exactly_once(spark: SparkSession, root: str) -> DataFrame:
     crashed = {"done": False}
 
     def crash_once(epoch: int, table: str) -> None:
-        # Fail the second micro-batch after three of its six tables are written.
-        if epoch == 1 and table == "products" and not crashed["done"]:
+        # Fail the first micro-batch after three of its six tables are written.
+        if table == "products" and not crashed["done"]:
             crashed["done"] = True
             raise RuntimeError("simulated worker loss in the middle of a batch")
 

@@ -5,6 +5,7 @@ Layout under a silver root::
     <silver>/<table>/_epoch=<n>/        row versions written by micro-batch n
     <silver>/<table>/_epoch=-1/         the snapshot, first version of each key
     <silver>/_deliveries/_epoch=<n>/    (table, _version, batch_id) of every delivery
+    <silver>/_quarantine/<table>/_epoch=<n>/   rows that could not be applied, with the reason
     <silver>/_start/                    the snapshot position the stream starts after
 
 Each micro-batch overwrites only its own ``_epoch`` folders, so a batch that
@@ -22,6 +23,7 @@ from pyspark.sql.types import StringType
 
 from tidemark.config import FEED_SCHEMA, SNAPSHOT_LSN, TABLES
 from tidemark.operators import versions as V
+from tidemark.operators.quarantine import with_reason
 from tidemark.sources.feed import decode_changes, table_mapping
 from tidemark.sources.tables import read_snapshot
 
@@ -68,8 +70,10 @@ def start_position(spark: SparkSession, silver: str) -> int:
     return spark.read.parquet(f"{silver}/_start").first()["start_lsn"]
 
 
-def _new_columns(mapped: DataFrame) -> dict[str, list[str]]:
-    """Payload keys that are not declared columns, per table (a small result)."""
+def _batch_outline(fresh: DataFrame) -> dict[str, tuple[int, list[str]]]:
+    """Per table in a batch: its lowest position and the payload keys that are not
+    declared columns.  One aggregate; the result has a row per table and is
+    bounded by the number of distinct payload keys, not by the rows."""
     declared = F.create_map(
         *[
             x
@@ -77,14 +81,12 @@ def _new_columns(mapped: DataFrame) -> dict[str, list[str]]:
             for x in (F.lit(t), F.array(*[F.lit(c) for c, _ in spec.mirrored_columns]))
         ]
     )
-    keys = mapped.where(F.col("_op") != "D").select(
-        "table_name", F.explode(F.json_object_keys("payload")).alias("column")
+    keys = F.when(F.col("_op") != "D", F.json_object_keys("payload"))
+    extra = F.array_except(F.coalesce(keys, F.array().cast("array<string>")), declared[F.col("table_name")])
+    outline = fresh.groupBy("table_name").agg(
+        F.min("_lsn").alias("low"), F.array_distinct(F.flatten(F.collect_set(extra))).alias("extra")
     )
-    extra = keys.where(~F.array_contains(declared[F.col("table_name")], F.col("column"))).distinct()
-    out: dict[str, list[str]] = {}
-    for row in extra.collect():
-        out.setdefault(row["table_name"], []).append(row["column"])
-    return {t: sorted(cols) for t, cols in out.items()}
+    return {r["table_name"]: (r["low"], sorted(r["extra"])) for r in outline.collect()}
 
 
 def apply_batch(
@@ -100,17 +102,22 @@ def apply_batch(
         deliveries = mapped.select("table_name", F.col("_lsn").alias(V.VERSION), "batch_id")
         deliveries.write.mode("overwrite").parquet(f"{silver}/_deliveries/_epoch={epoch}")
         fresh = mapped.where(F.col("_lsn") > F.lit(lsn))
-        extra = _new_columns(fresh)
-        # Lowest position per table in this batch: a handful of rows.
-        lows = {
-            r["table_name"]: r["low"]
-            for r in fresh.groupBy("table_name").agg(F.min("_lsn").alias("low")).collect()
-        }
-        for table, spec in TABLES.items():
-            if table not in lows:
-                continue
-            rows = fresh.where(F.col("table_name") == table)
-            cols = spec.mirrored_columns + tuple((c, StringType()) for c in extra.get(table, []))
+        outline = _batch_outline(fresh)
+
+        def load(table: str) -> None:
+            spec = TABLES[table]
+            low, extra = outline[table]
+            # Rows that cannot be applied go to the quarantine with their
+            # batch; the rest of the batch is applied.
+            checked = with_reason(fresh.where(F.col("table_name") == table), spec)
+            (
+                checked.where(F.col("reason").isNotNull())
+                .select("table_name", "_op", "_lsn", "_commit_ts", "payload", "batch_id", "reason")
+                .write.mode("overwrite")
+                .parquet(f"{silver}/_quarantine/{table}/_epoch={epoch}")
+            )
+            rows = checked.where(F.col("reason").isNull()).drop("reason")
+            cols = spec.mirrored_columns + tuple((c, StringType()) for c in extra)
             decoded = decode_changes(rows, spec, columns=cols)
             versions = V.to_versions(decoded, synced_at=F.current_timestamp())
             # One version per change: the first delivery of each position.
@@ -120,7 +127,7 @@ def apply_batch(
             stored = _stored_versions(spark, silver, table, epoch)
             if stored is not None:
                 versions = versions.join(
-                    stored.where(F.col(V.VERSION) >= F.lit(lows[table])), V.VERSION, "left_anti"
+                    stored.where(F.col(V.VERSION) >= F.lit(low)), V.VERSION, "left_anti"
                 )
             (
                 versions.repartition(spec.key)
@@ -130,6 +137,10 @@ def apply_batch(
             )
             if after_write is not None:
                 after_write(epoch, table)
+
+        for table in TABLES:
+            if table in outline:
+                load(table)
     finally:
         mapped.unpersist()
 
