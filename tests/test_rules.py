@@ -300,3 +300,34 @@ def test_convergence_ignores_changes_that_leave_the_view_alone(spark):
     )
     row = quality_jobs.gold_convergence(spark, root).collect()[0]
     assert (row["positions"], row["converged_lsn"], row["converged_batch_id"]) == (5, L0 + 45, 4)
+
+
+def test_retry_numbers_count_repeated_failures(spark, tmp_path):
+    # Refresh attempts made up for the test: two identical failures before any
+    # success, then a success, then two failures and a recovery.
+    rows = [
+        ("gold", "customer_ltv", ts("2026-03-01 00:00:00"), "failed", 5, None, "boom"),
+        ("gold", "customer_ltv", ts("2026-03-01 00:00:00"), "failed", 5, None, "boom"),
+        ("gold", "customer_ltv", ts("2026-03-01 00:00:10"), "succeeded", 5, 3, None),
+        ("gold", "customer_ltv", ts("2026-03-01 00:00:20"), "failed", 5, None, "x" * 100),
+        ("gold", "customer_ltv", ts("2026-03-01 00:00:20"), "succeeded", 5, 3, None),
+        ("gold", "customer_ltv", ts("2026-03-01 00:00:30"), "failed", 5, None, "late"),
+        ("gold", "customer_ltv", ts("2026-03-01 00:00:40"), "failed", 5, None, "late"),
+        ("scratch", "customer_ltv", ts("2026-03-01 00:00:50"), "failed", 5, None, "ignored"),
+    ]
+    from tidemark.streaming.refresh import REFRESH_LOG_SCHEMA
+
+    spark.createDataFrame(rows, REFRESH_LOG_SCHEMA).write.parquet(str(tmp_path / "view_refreshes.parquet"))
+    from tidemark.plans import health
+
+    got = sorted(
+        (r["attempt_at"].second, r["retry"], r["served_since"].second if r["served_since"] else None, len(r["exception"]))
+        for r in health.failed_refresh_serves_last_good(spark, str(tmp_path)).collect()
+    )
+    # At 00:00:20 the success counts as earlier, so that failure opens a run of three.
+    assert got == [(0, 1, None, 4), (0, 2, None, 4), (20, 1, 20, 80), (30, 2, 20, 4), (40, 3, 20, 4)]
+    streaks = sorted(
+        (r["first_failed_at"].second, r["attempts"], r["recovered_at"].second if r["recovered_at"] else None)
+        for r in health.refresh_failure_streaks(spark, str(tmp_path)).collect()
+    )
+    assert streaks == [(0, 2, 10), (20, 3, None)]

@@ -332,15 +332,32 @@ FROM f GROUP BY view_name, run
 def failed_refresh_serves_last_good(spark: SparkSession, root: str) -> DataFrame:
     """For every failed refresh: the success still being served and the retry count."""
     failed = _with_surrounding_successes(spark, root).where(F.col("_failed"))
-    # Within one run of failures (bounded by the refresh interval and the
-    # outage), the retry number is the failure's place in the run.
-    w = Window.partitionBy("view_name", "_run").orderBy("_ord")
-    return failed.select(
+    # The retry number is the failure's place in its run.  Repeated rows
+    # share an ordering key, so they are counted per key first; a running
+    # total over the keys (segmented, so a long outage is not one task)
+    # gives each key's last place, and its copies take the places before it.
+    # A run before any success has no previous success; name it explicitly so
+    # grouping and joining never compare NULL keys.
+    failed = failed.withColumn("_run", F.coalesce(F.col("_run"), F.lit(-1).cast("long")))
+    copies = failed.groupBy("view_name", "_run", "_ord", "attempt_at", "exception", "served_since").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    keyed = copies.groupBy("view_name", "_run", "_ord").agg(F.sum("_n").alias("_k"))
+    places = V.running_totals(keyed, ["view_name", "_run"], "_ord", ["_k"]).select(
+        "view_name", "_run", "_ord", (F.col("_k_total") - F.col("_k")).alias("_before")
+    )
+    within = Window.partitionBy("view_name", "_run", "_ord").orderBy("exception", "attempt_at")
+    numbered = (
+        copies.join(places, ["view_name", "_run", "_ord"], "left")
+        .withColumn("_first", F.col("_before") + F.sum("_n").over(within) - F.col("_n") + 1)
+        .withColumn("retry", F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_n") - 1)))
+    )
+    return numbered.select(
         "view_name",
         "attempt_at",
         left_text("exception", 80).alias("exception"),
         "served_since",
-        F.row_number().over(w).cast("long").alias("retry"),
+        F.col("retry").cast("long").alias("retry"),
     )
 
 
@@ -376,13 +393,13 @@ def row_sync_lag(spark: SparkSession, root: str) -> DataFrame:
         .select("table_name", millis_between("_commit_ts", "_sync").alias("lag_ms"))
     )
     values = synced.groupBy("table_name", "lag_ms").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("table_name").orderBy("lag_ms").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = values.withColumn("_cum", F.sum("_n").over(w)).withColumn(
-        "_total", F.sum("_n").over(Window.partitionBy("table_name"))
-    )
+    totals = values.groupBy("table_name").agg(F.sum("_n").alias("_total"))
+    # Cumulative counts in lag order, segmented so a table with a wide range
+    # of lags is not sorted in one task.
+    ranked = V.running_totals(values, "table_name", "lag_ms", ["_n"]).join(totals, "table_name")
 
     def pct(p: int):
-        return F.min(F.when(F.col("_cum") * 100 >= F.col("_total") * p, F.col("lag_ms")))
+        return F.min(F.when(F.col("_n_total") * 100 >= F.col("_total") * p, F.col("lag_ms")))
 
     return ranked.groupBy("table_name").agg(
         F.max("_total").cast("long").alias("changes"),
