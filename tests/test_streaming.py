@@ -131,3 +131,24 @@ def test_bad_rows_are_quarantined_and_the_rest_applied(spark):
     assert stored == [L0 + 1]
     bad = spark.read.parquet(f"{work}/silver/_quarantine/customers").collect()
     assert [(r["_lsn"], r["reason"]) for r in bad] == [(L0 + 2, "bad_value")]
+
+
+def test_refresh_clock_refreshes_at_start_and_on_every_tick(spark, small_root):
+    import time
+
+    from tidemark.streaming.mirror_stream import load_snapshot
+
+    work = tempfile.mkdtemp(prefix="clock-", dir="/tmp")
+    load_snapshot(spark, small_root, f"{work}/silver")
+    clock = refresh.start_refresh_clock(
+        spark, f"{work}/silver", f"{work}/gold", f"{work}/log", f"{work}/checkpoint", interval="1 second"
+    )
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and len(generations(spark, f"{work}/gold/customer_ltv")) < 2:
+            time.sleep(1)
+    finally:
+        clock.stop()
+    assert len(generations(spark, f"{work}/gold/customer_ltv")) >= 2
+    served = refresh.read_view(spark, f"{work}/gold", "customer_ltv").count()
+    assert served == ShopMirror(spark, small_root).snapshot("customers").count()

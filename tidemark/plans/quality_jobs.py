@@ -235,17 +235,22 @@ def replayed_source(m: ShopMirror, table: str) -> DataFrame:
 def verify_mirror_counts(spark: SparkSession, root: str) -> DataFrame:
     """Live row counts of mirror and stand-in source per table; fail on a mismatch."""
     m = _m(spark, root)
+    # Both sides as (table, side) markers counted in one aggregate: one job.
     parts = []
     for t in TABLES:
-        src = replayed_source(m, t).agg(F.count(F.lit(1)).alias("source_rows"))
-        mirror_rows = m.current(t).agg(F.count(F.lit(1))).scalar()
-        parts.append(
-            src.select(F.lit(t).alias("table_name"), "source_rows", mirror_rows.alias("mirror_rows"))
-        )
-    out = parts[0]
+        parts.append(replayed_source(m, t).select(F.lit(t).alias("table_name"), F.lit(1).alias("_src")))
+        parts.append(m.current(t).select(F.lit(t).alias("table_name"), F.lit(0).alias("_src")))
+    marks = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    rows = out.collect()  # six verdict rows
+        marks = marks.unionByName(p)
+    counted = marks.groupBy("table_name").agg(
+        F.count_if(F.col("_src") == 1).alias("source_rows"),
+        F.count_if(F.col("_src") == 0).alias("mirror_rows"),
+    )
+    found = {r["table_name"]: r for r in counted.collect()}  # six verdict rows
+    rows = [
+        found.get(t) or {"table_name": t, "source_rows": 0, "mirror_rows": 0} for t in TABLES
+    ]
     result = [
         (r["table_name"], r["source_rows"], r["mirror_rows"],
          "OK" if r["source_rows"] == r["mirror_rows"] else "MISMATCH")

@@ -168,6 +168,18 @@ def read_silver(spark: SparkSession, silver: str, table: str) -> DataFrame:
     return log
 
 
+def read_changes(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Decoded change records under ``path`` as a stream with the declared feed schema.
+
+    A file stream's schema is fixed when it starts, so the payload stays a
+    JSON string and is parsed per table inside each micro-batch.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def mirror_stream(
     spark: SparkSession,
     stage_root: str,
@@ -186,10 +198,7 @@ def mirror_stream(
     Starting again with the same checkpoint resumes where it stopped.
     ``on_batch(epoch)`` runs after each applied batch (a gold refresh, say).
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stage_root)
+    stream = read_changes(spark, stage_root, max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         apply_batch(batch, epoch, silver, lsn, after_write)
