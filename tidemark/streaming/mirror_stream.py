@@ -6,6 +6,7 @@ Layout under a silver root::
     <silver>/<table>/_epoch=-1/         the snapshot, first version of each key
     <silver>/_deliveries/_epoch=<n>/    (table, _version, batch_id) of every delivery
     <silver>/_quarantine/<table>/_epoch=<n>/   rows that could not be applied, with the reason
+    <silver>/_manifest/                 (table, epoch, lowest and highest position written)
     <silver>/_start/                    the snapshot position the stream starts after
 
 Each micro-batch overwrites only its own ``_epoch`` folders, so a batch that
@@ -84,9 +85,11 @@ def _batch_outline(fresh: DataFrame) -> dict[str, tuple[int, list[str]]]:
     keys = F.when(F.col("_op") != "D", F.json_object_keys("payload"))
     extra = F.array_except(F.coalesce(keys, F.array().cast("array<string>")), declared[F.col("table_name")])
     outline = fresh.groupBy("table_name").agg(
-        F.min("_lsn").alias("low"), F.array_distinct(F.flatten(F.collect_set(extra))).alias("extra")
+        F.min("_lsn").alias("low"),
+        F.max("_lsn").alias("high"),
+        F.array_distinct(F.flatten(F.collect_set(extra))).alias("extra"),
     )
-    return {r["table_name"]: (r["low"], sorted(r["extra"])) for r in outline.collect()}
+    return {r["table_name"]: (r["low"], r["high"], sorted(r["extra"])) for r in outline.collect()}
 
 
 def apply_batch(
@@ -106,7 +109,7 @@ def apply_batch(
 
         def load(table: str) -> None:
             spec = TABLES[table]
-            low, extra = outline[table]
+            low, _high, extra = outline[table]
             # Rows that cannot be applied go to the quarantine with their
             # batch; the rest of the batch is applied.
             checked = with_reason(fresh.where(F.col("table_name") == table), spec)
@@ -122,13 +125,11 @@ def apply_batch(
             versions = V.to_versions(decoded, synced_at=F.current_timestamp())
             # One version per change: the first delivery of each position.
             versions = V.distinct_versions(versions, spec.key)
-            # Changes stored by an earlier epoch are repeats; only files whose
+            # Changes stored by an earlier epoch are repeats; only epochs whose
             # position range reaches this batch's lowest position are read.
-            stored = _stored_versions(spark, silver, table, epoch)
+            stored = _stored_versions(spark, silver, table, epoch, low)
             if stored is not None:
-                versions = versions.join(
-                    stored.where(F.col(V.VERSION) >= F.lit(low)), V.VERSION, "left_anti"
-                )
+                versions = versions.join(stored, V.VERSION, "left_anti")
             (
                 versions.repartition(spec.key)
                 .sortWithinPartitions(spec.key, V.VERSION)
@@ -141,16 +142,50 @@ def apply_batch(
         for table in TABLES:
             if table in outline:
                 load(table)
+        _record_epoch(spark, silver, epoch, outline)
     finally:
         mapped.unpersist()
 
 
-def _stored_versions(spark: SparkSession, silver: str, table: str, epoch: int) -> DataFrame | None:
+_MANIFEST_SCHEMA = "table_name string, _epoch bigint, low bigint, high bigint"
+
+
+def _record_epoch(spark: SparkSession, silver: str, epoch: int, outline: dict) -> None:
+    """Append the position range each table's batch rows span to the silver manifest.
+
+    The manifest has one row per table and epoch (taken from the batch
+    outline, a superset of what was stored), so finding the epochs that can
+    hold a position never opens the data files of the others.  A replayed
+    epoch appends its range again; readers take the widest range per epoch.
+    """
+    rows = [(table, epoch, low, high) for table, (low, high, _extra) in outline.items()]
+    spark.createDataFrame(rows, _MANIFEST_SCHEMA).write.mode("append").parquet(f"{silver}/_manifest")
+
+
+def _stored_versions(
+    spark: SparkSession, silver: str, table: str, epoch: int, low: int
+) -> DataFrame | None:
+    """Positions at or above ``low`` already stored by other epochs of a table.
+
+    The manifest names the epochs whose range reaches ``low``; only their
+    partitions are read (partition pruning), however many epochs exist.
+    """
     try:
-        log = spark.read.parquet(f"{silver}/{table}")
-    except Exception:  # no silver yet for this table
+        manifest = spark.read.parquet(f"{silver}/_manifest")
+    except Exception:  # nothing stored by the stream yet
+        return None
+    epochs = [
+        r["_epoch"]
+        for r in manifest.where((F.col("table_name") == table) & (F.col("_epoch") != F.lit(epoch)))
+        .groupBy("_epoch")
+        .agg(F.max("high").alias("high"))
+        .where(F.col("high") >= F.lit(low))
+        .collect()
+    ]
+    if not epochs:
         return None
-    return log.where(F.col("_epoch") != F.lit(epoch)).select(V.VERSION)
+    log = spark.read.parquet(f"{silver}/{table}")
+    return log.where(F.col("_epoch").isin(epochs) & (F.col(V.VERSION) >= F.lit(low))).select(V.VERSION)
 
 
 def read_silver(spark: SparkSession, silver: str, table: str) -> DataFrame:
