@@ -125,7 +125,8 @@ def changes_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 CHANGES_PER_HOUR_SQL = f"""
-SELECT replace(_table, 'public.', '') AS table_name, date_trunc('hour', _commit_ts) AS hour,
+SELECT replace(_table, 'public.', '') AS table_name,
+       timezone('UTC', date_trunc('hour', timezone('UTC', _commit_ts))) AS hour,
        CAST(count(*) FILTER (WHERE _op = 'I') AS BIGINT) AS inserts,
        CAST(count(*) FILTER (WHERE _op = 'U') AS BIGINT) AS updates,
        CAST(count(*) FILTER (WHERE _op = 'D') AS BIGINT) AS deletes
