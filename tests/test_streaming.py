@@ -129,8 +129,8 @@ def test_bad_rows_are_quarantined_and_the_rest_applied(spark):
     mirror_stream(spark, f"{work}/stage", f"{work}/silver", f"{work}/checkpoint").awaitTermination()
     stored = [r["_version"] for r in silver_changes(spark, f"{work}/silver").collect()]
     assert stored == [L0 + 1]
-    bad = spark.read.parquet(f"{work}/silver/_quarantine/customers").collect()
-    assert [(r["_lsn"], r["reason"]) for r in bad] == [(L0 + 2, "bad_value")]
+    bad = spark.read.parquet(f"{work}/silver/_quarantine").collect()
+    assert [(r["table_name"], r["_lsn"], r["reason"]) for r in bad] == [("customers", L0 + 2, "bad_value")]
 
 
 def test_refresh_clock_refreshes_at_start_and_on_every_tick(spark, small_root):

@@ -92,7 +92,9 @@ def decode_changes(
             .otherwise(absent)
             .alias(name)
         )
-    return changes.withColumn("_fields", payload_fields()).select(
+    if "_fields" not in changes.columns:
+        changes = changes.withColumn("_fields", payload_fields())
+    return changes.select(
         *out,
         F.col("_lsn").alias("_version"),
         is_delete.alias("_is_deleted"),

@@ -5,7 +5,7 @@ Layout under a silver root::
     <silver>/<table>/_epoch=<n>/        row versions written by micro-batch n
     <silver>/<table>/_epoch=-1/         the snapshot, first version of each key
     <silver>/_deliveries/_epoch=<n>/    (table, _version, batch_id) of every delivery
-    <silver>/_quarantine/<table>/_epoch=<n>/   rows that could not be applied, with the reason
+    <silver>/_quarantine/_epoch=<n>/    rows that could not be applied, with table and reason
     <silver>/_manifest/                 (table, epoch, lowest and highest position written)
     <silver>/_start/                    the snapshot position the stream starts after
 
@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType
 from tidemark.config import FEED_SCHEMA, SNAPSHOT_LSN, TABLES
 from tidemark.operators import versions as V
 from tidemark.operators.quarantine import with_reason
-from tidemark.sources.feed import decode_changes, table_mapping
+from tidemark.sources.feed import decode_changes, payload_fields, table_mapping
 from tidemark.sources.tables import read_snapshot
 
 SNAPSHOT_EPOCH = -1
@@ -82,7 +82,7 @@ def _batch_outline(fresh: DataFrame) -> dict[str, tuple[int, list[str]]]:
             for x in (F.lit(t), F.array(*[F.lit(c) for c, _ in spec.mirrored_columns]))
         ]
     )
-    keys = F.when(F.col("_op") != "D", F.json_object_keys("payload"))
+    keys = F.when(F.col("_op") != "D", F.map_keys("_fields"))
     extra = F.array_except(F.coalesce(keys, F.array().cast("array<string>")), declared[F.col("table_name")])
     outline = fresh.groupBy("table_name").agg(
         F.min("_lsn").alias("low"),
@@ -100,26 +100,34 @@ def apply_batch(
     ``after_write(epoch, table)``, when given, runs after each table is written.
     """
     spark = batch.sparkSession
+    # The batch's files are read once; every payload is then parsed once:
+    # checked against its table's rules and split into fields, and kept for
+    # the writes below.
     mapped = table_mapping(batch).persist()
+    checked = [with_reason(mapped.where(F.col("table_name") == t), spec) for t, spec in TABLES.items()]
+    parsed = checked[0]
+    for c in checked[1:]:
+        parsed = parsed.unionByName(c)
+    parsed = parsed.withColumn("_fields", payload_fields()).persist()
     try:
-        deliveries = mapped.select("table_name", F.col("_lsn").alias(V.VERSION), "batch_id")
+        deliveries = parsed.select("table_name", F.col("_lsn").alias(V.VERSION), "batch_id")
         deliveries.write.mode("overwrite").parquet(f"{silver}/_deliveries/_epoch={epoch}")
-        fresh = mapped.where(F.col("_lsn") > F.lit(lsn))
+        # Rows that cannot be applied go to the quarantine with their batch,
+        # all tables in one write; the rest of the batch is applied.
+        (
+            parsed.where(F.col("reason").isNotNull())
+            .select("table_name", "_op", "_lsn", "_commit_ts", "payload", "batch_id", "reason")
+            .write.mode("overwrite")
+            .parquet(f"{silver}/_quarantine/_epoch={epoch}")
+        )
+        fresh = parsed.where((F.col("_lsn") > F.lit(lsn)) & F.col("reason").isNull())
         outline = _batch_outline(fresh)
+        overlapping = _overlapping_epochs(spark, silver, epoch, outline)
 
         def load(table: str) -> None:
             spec = TABLES[table]
             low, _high, extra = outline[table]
-            # Rows that cannot be applied go to the quarantine with their
-            # batch; the rest of the batch is applied.
-            checked = with_reason(fresh.where(F.col("table_name") == table), spec)
-            (
-                checked.where(F.col("reason").isNotNull())
-                .select("table_name", "_op", "_lsn", "_commit_ts", "payload", "batch_id", "reason")
-                .write.mode("overwrite")
-                .parquet(f"{silver}/_quarantine/{table}/_epoch={epoch}")
-            )
-            rows = checked.where(F.col("reason").isNull()).drop("reason")
+            rows = fresh.where(F.col("table_name") == table).drop("reason")
             cols = spec.mirrored_columns + tuple((c, StringType()) for c in extra)
             decoded = decode_changes(rows, spec, columns=cols)
             versions = V.to_versions(decoded, synced_at=F.current_timestamp())
@@ -127,9 +135,11 @@ def apply_batch(
             versions = V.distinct_versions(versions, spec.key)
             # Changes stored by an earlier epoch are repeats; only epochs whose
             # position range reaches this batch's lowest position are read.
-            stored = _stored_versions(spark, silver, table, epoch, low)
-            if stored is not None:
-                versions = versions.join(stored, V.VERSION, "left_anti")
+            if overlapping.get(table):
+                stored = spark.read.parquet(f"{silver}/{table}").where(
+                    F.col("_epoch").isin(overlapping[table]) & (F.col(V.VERSION) >= F.lit(low))
+                )
+                versions = versions.join(stored.select(V.VERSION), V.VERSION, "left_anti")
             (
                 versions.repartition(spec.key)
                 .sortWithinPartitions(spec.key, V.VERSION)
@@ -144,6 +154,7 @@ def apply_batch(
                 load(table)
         _record_epoch(spark, silver, epoch, outline)
     finally:
+        parsed.unpersist()
         mapped.unpersist()
 
 
@@ -162,30 +173,28 @@ def _record_epoch(spark: SparkSession, silver: str, epoch: int, outline: dict) -
     spark.createDataFrame(rows, _MANIFEST_SCHEMA).write.mode("append").parquet(f"{silver}/_manifest")
 
 
-def _stored_versions(
-    spark: SparkSession, silver: str, table: str, epoch: int, low: int
-) -> DataFrame | None:
-    """Positions at or above ``low`` already stored by other epochs of a table.
+def _overlapping_epochs(spark: SparkSession, silver: str, epoch: int, outline: dict) -> dict[str, list[int]]:
+    """Per table, the other epochs whose stored range reaches this batch's lowest position.
 
-    The manifest names the epochs whose range reaches ``low``; only their
-    partitions are read (partition pruning), however many epochs exist.
+    One small aggregate over the manifest (a row per table and epoch); only
+    those epochs' partitions are read for the repeat check, however many
+    epochs exist.
     """
     try:
         manifest = spark.read.parquet(f"{silver}/_manifest")
     except Exception:  # nothing stored by the stream yet
-        return None
-    epochs = [
-        r["_epoch"]
-        for r in manifest.where((F.col("table_name") == table) & (F.col("_epoch") != F.lit(epoch)))
-        .groupBy("_epoch")
+        return {}
+    lows = F.create_map(*[x for t, (low, _h, _e) in outline.items() for x in (F.lit(t), F.lit(low))])
+    reach = (
+        manifest.where(F.col("_epoch") != F.lit(epoch))
+        .groupBy("table_name", "_epoch")
         .agg(F.max("high").alias("high"))
-        .where(F.col("high") >= F.lit(low))
-        .collect()
-    ]
-    if not epochs:
-        return None
-    log = spark.read.parquet(f"{silver}/{table}")
-    return log.where(F.col("_epoch").isin(epochs) & (F.col(V.VERSION) >= F.lit(low))).select(V.VERSION)
+        .where(F.col("high") >= lows[F.col("table_name")])
+    )
+    out: dict[str, list[int]] = {}
+    for r in reach.collect():
+        out.setdefault(r["table_name"], []).append(r["_epoch"])
+    return out
 
 
 def read_silver(spark: SparkSession, silver: str, table: str) -> DataFrame:
