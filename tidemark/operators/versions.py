@@ -75,10 +75,13 @@ def snapshot_handoff(snapshot_versions: DataFrame, change_versions: DataFrame, l
     )
 
 
-def _latest_order() -> list[Column]:
+def _latest_order(columns: Sequence[str]) -> list[Column]:
     # Highest position first.  Equal positions are redeliveries of one change;
     # should they ever differ, a tombstone wins, then the first delivery.
-    return [F.col(VERSION).desc(), F.col(DELETED).desc(), F.col("batch_id").asc_nulls_first()]
+    order = [F.col(VERSION).desc(), F.col(DELETED).desc()]
+    if "batch_id" in columns:
+        order.append(F.col("batch_id").asc_nulls_first())
+    return order
 
 
 def latest_version(log: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -87,7 +90,7 @@ def latest_version(log: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so a key with millions of versions sends one row per map task.
     """
-    w = Window.partitionBy(*_keys(keys)).orderBy(*_latest_order())
+    w = Window.partitionBy(*_keys(keys)).orderBy(*_latest_order(log.columns))
     return log.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -108,9 +111,7 @@ def distinct_versions(log: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     most of them before the shuffle; a hot key's versions still spread over
     all reducers because the position is part of the grouping.
     """
-    w = Window.partitionBy(*_keys(keys), VERSION).orderBy(
-        F.col(DELETED).desc(), F.col("batch_id").asc_nulls_first()
-    )
+    w = Window.partitionBy(*_keys(keys), VERSION).orderBy(*_latest_order(log.columns)[1:])
     return log.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
