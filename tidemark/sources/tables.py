@@ -27,6 +27,35 @@ def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(spec.snapshot_schema).parquet(table_path(root, f"src_{table}"))
 
 
+def read_snapshot_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    lower: int,
+    upper: int,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """A snapshot read straight from the source database, split on the primary key.
+
+    ``partitions`` parallel reads each take a key range between ``lower`` and
+    ``upper``.  Parallel JDBC reads do not share one transaction, so the
+    caller records a log position taken before the read and replays the
+    whole-row changes after it; replaying converges on the same state.
+    """
+    spec = TABLES[table]
+    df = spark.read.jdbc(
+        url,
+        f"public.{table}",
+        column=spec.key,
+        lowerBound=lower,
+        upperBound=upper,
+        numPartitions=partitions,
+        properties=properties or {},
+    )
+    return df.select(*[df[c].cast(t).alias(c) for c, t in spec.columns])
+
+
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """The decoded change feed: one row per delivered change record."""
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(root, "change_feed"))
