@@ -46,7 +46,7 @@ def read_snapshot_jdbc(
     spec = TABLES[table]
     df = spark.read.jdbc(
         url,
-        f"public.{table}",
+        spec.source_name,
         column=spec.key,
         lowerBound=lower,
         upperBound=upper,
