@@ -482,3 +482,33 @@ SELECT o.order_id, o._version, o.customer_id,
        CASE WHEN NOT c._is_deleted THEN c._version END AS customer_version
 FROM o ASOF LEFT JOIN c ON o.customer_id = c.customer_id AND o._version >= c._version
 """
+
+
+# The instant the as-of report looks back to: the mirror's state as confirmed then.
+AS_OF_INSTANT = "2026-03-17 14:00:00Z"
+
+
+def customer_ltv_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Customer lifetime value as the mirror had confirmed it at a past instant.
+
+    The position is the highest ``batch_end_lsn`` of a sync batch finished by
+    the instant; every input is resolved as of that position, so the report
+    is what the business table showed then, before later changes restated it.
+    """
+    m = _m(spark, root)
+    instant = F.to_timestamp(F.lit(AS_OF_INSTANT), "yyyy-MM-dd HH:mm:ssX")
+    confirmed = (
+        m.table("sync_batches")
+        .where(F.col("end_time").isNotNull() & (F.col("end_time") <= instant))
+        .agg(F.coalesce(F.max("batch_end_lsn"), F.lit(SNAPSHOT_LSN).cast("long")))
+        .scalar()
+    )
+    return gold.customer_ltv(m.current("customers", confirmed), m.current("orders", confirmed))
+
+
+_CONFIRMED_SQL = (
+    f"(SELECT coalesce(max(batch_end_lsn), {SNAPSHOT_LSN}) FROM sync_batches "
+    "WHERE end_time IS NOT NULL AND end_time <= TIMESTAMPTZ '2026-03-17 14:00:00+00')"
+)
+
+CUSTOMER_LTV_AS_OF_SQL = with_current("customers", "orders", upto=_CONFIRMED_SQL) + CUSTOMER_LTV_BODY

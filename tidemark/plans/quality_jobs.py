@@ -440,16 +440,16 @@ def gold_convergence(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     )
-    judged = events.join(final, "customer_id", "left").withColumn(
+    compared = events.join(final, "customer_id", "left").withColumn(
         "_equal", F.when(F.col("f_orders").isNull(), ~present).otherwise(F.coalesce(same_row, F.lit(False)))
     )
     # A differing state lasts until the customer's next event; a differing
     # last state never ends.
     never = F.lit(2**62).cast("long")
-    ends = judged.where(~F.col("_equal")).select(F.coalesce("next_version", never).alias("_until"))
+    ends = compared.where(~F.col("_equal")).select(F.coalesce("next_version", never).alias("_until"))
     # Customers of the final result are absent before their first event.
     firsts = (
-        judged.where(F.col("f_orders").isNotNull())
+        compared.where(F.col("f_orders").isNotNull())
         .groupBy("customer_id")
         .agg(F.min(V.VERSION).alias("_until"))
         .select("_until")
