@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
-    BooleanType,
     DataType,
     IntegerType,
     LongType,
@@ -30,11 +29,6 @@ MAPPED_TABLES = {
     "public.payments": "payments",
 }
 
-# Columns every silver table adds to its source columns.
-VERSION_COL = "_version"
-DELETED_COL = "_is_deleted"
-SYNCED_COL = "_synced_at"
-
 # Allowed values of the enumerated source columns.
 ORDER_STATUSES = ["pending", "paid", "shipped", "delivered", "cancelled"]
 PAYMENT_STATUSES = ["pending", "succeeded", "failed", "refunded"]
@@ -186,5 +180,3 @@ SYNC_BATCHES_SCHEMA = StructType(
         StructField("batch_end_lsn", _L),
     ]
 )
-
-BOOL = BooleanType()

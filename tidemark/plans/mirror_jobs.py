@@ -10,7 +10,7 @@ from tidemark.operators import versions as V
 from tidemark.plans.mirror import ShopMirror
 from tidemark.plans.sqltext import current_sql, latest_sql, version_log_sql, with_current
 from tidemark.session import run_folder
-from tidemark.sources.feed import payload_fields, table_mapping, unmapped_rows
+from tidemark.sources.feed import table_mapping, unmapped_rows
 from tidemark.sources.publish import latest_generation, publish
 
 L0 = SNAPSHOT_LSN

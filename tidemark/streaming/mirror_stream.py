@@ -200,16 +200,15 @@ def _overlapping_epochs(spark: SparkSession, silver: str, epoch: int, outline: d
 def read_silver(spark: SparkSession, silver: str, table: str) -> DataFrame:
     """A table's silver log across all epochs, widened to every column seen.
 
-    Files written before a column existed lack it; its value there is the
-    column's zero value, which ``mergeSchema`` would report as NULL, so the
-    declared added columns are filled for those epochs.
+    Every epoch writes the declared columns, including those the source added
+    after the snapshot (zero-filled where a version lacks them), so widening
+    only concerns keys that are not declared; those read as NULL in epochs
+    written before they appeared.  A declared column no epoch wrote yet takes
+    its zero value.
     """
     spec = TABLES[table]
     log = spark.read.option("mergeSchema", "true").parquet(f"{silver}/{table}")
-    for name, data_type in spec.added_columns:
-        if name not in log.columns:
-            log = log.withColumn(name, F.lit(0).cast(data_type))
-    return log
+    return V.zero_fill(log, dict(spec.added_columns))
 
 
 def read_changes(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
