@@ -54,3 +54,16 @@ def test_no_python_and_no_pair_generation(spark, small_root, job):
     text = _plan(job(spark, small_root))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
+
+
+def test_ordered_history_windows_partition_by_segment(spark, small_root):
+    # The previous-price window must not partition by product alone: one
+    # product holds a large share of all versions.
+    text = _plan(mirror_jobs.price_change_history(spark, small_root))
+    windows = [line for line in text.splitlines() if "Window [" in line and "lag(" in line]
+    assert windows and all("_seg" in line for line in windows)
+
+
+def test_hot_key_counts_spread_the_key_before_combining(spark, small_root):
+    text = _plan(mirror_jobs.hot_key_versions(spark, small_root))
+    assert "hashpartitioning(table_name" in text and "_version" in text.split("hashpartitioning(table_name")[1]
