@@ -113,3 +113,14 @@ def test_carry_last_matches_brute_force(spark, rows, bits):
 
     assert {(r["k"], r["o"], r["got"]) for r in prev.collect()} == {(k, o, brute(k, o, True)) for k, o, _ in rows}
     assert {(r["k"], r["o"], r["got"]) for r in nxt.collect()} == {(k, o, brute(k, o, False)) for k, o, _ in rows}
+
+
+def test_null_keys_keep_their_neighbours(spark):
+    # Versions of a NULL key (a malformed change made up for the test) still
+    # see each other across segments.
+    df = spark.createDataFrame([(None, 1, 10), (None, 2**40, 20), (1, 5, 30)], "k bigint, _version bigint, val int")
+    prev = V.neighbour_version(df, "k", ["val"], "previous", segment_bits=4)
+    got = sorted((r["k"] is None, r["_version"], r["prev_val"]) for r in prev.collect())
+    assert got == [(False, 5, None), (True, 1, None), (True, 2**40, 10)]
+    totals = V.running_totals(df, "k", "_version", ["val"], segment_bits=4)
+    assert sorted((r["k"] is None, r["val_total"]) for r in totals.collect()) == [(False, 30), (True, 10), (True, 30)]

@@ -164,6 +164,18 @@ def insert_rows(rows: DataFrame, position: int | Column) -> DataFrame:
     return rows.withColumn(VERSION, _pos(position)).withColumn(DELETED, F.lit(False))
 
 
+def _join_segments(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join on ``on`` where NULL matches NULL, so a NULL key keeps its group.
+
+    Null-safe equality still plans as an equi-join (hash or sort-merge).
+    """
+    renamed = summary.select(
+        *[F.col(c).alias(f"_j_{c}") for c in on], *[c for c in summary.columns if c not in on]
+    )
+    cond = [rows[c].eqNullSafe(renamed[f"_j_{c}"]) for c in on]
+    return rows.join(renamed, cond, "left").drop(*[f"_j_{c}" for c in on])
+
+
 def neighbour_version(
     log: DataFrame,
     keys: str | Sequence[str],
@@ -205,7 +217,7 @@ def neighbour_version(
         .withColumn("_carry", F.lag("_edge").over(Window.partitionBy(*key_cols).orderBy(seg_order)))
         .drop("_edge")
     )
-    joined = staged.join(summary, on=[*key_cols, "_seg"], how="left")
+    joined = _join_segments(staged, summary, [*key_cols, "_seg"])
     picked = F.coalesce(F.col("_near"), F.col("_carry"))
     return joined.select(
         *[c for c in staged.columns if c not in ("_seg", "_near")],
@@ -258,11 +270,11 @@ def carry_last(
     # Every segment that has rows needs a carry, also one without values.
     segments = staged.select(*key_cols, "_seg").distinct()
     carries = (
-        segments.join(summary, [*key_cols, "_seg"], "left")
+        _join_segments(segments, summary, [*key_cols, "_seg"])
         .withColumn("_carry", F.last("_edge", ignorenulls=True).over(sw))
         .drop("_edge")
     )
-    joined = staged.join(carries, [*key_cols, "_seg"], "left")
+    joined = _join_segments(staged, carries, [*key_cols, "_seg"])
     return joined.withColumn(out_col, F.coalesce("_near", "_carry")).drop("_seg", "_near", "_carry")
 
 
@@ -289,7 +301,7 @@ def running_totals(
     for c in columns:
         summary = summary.withColumn(f"_before_{c}", F.coalesce(F.sum(f"_seg_{c}").over(sw), F.lit(0)))
     summary = summary.drop(*[f"_seg_{c}" for c in columns])
-    joined = staged.join(summary, [*key_cols, "_seg"], "left")
+    joined = _join_segments(staged, summary, [*key_cols, "_seg"])
     for c in columns:
         joined = joined.withColumn(f"{c}_total", F.col(f"_run_{c}") + F.col(f"_before_{c}"))
     return joined.drop("_seg", *[f"_run_{c}" for c in columns], *[f"_before_{c}" for c in columns])
