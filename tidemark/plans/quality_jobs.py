@@ -232,13 +232,25 @@ def replayed_source(m: ShopMirror, table: str) -> DataFrame:
     )
 
 
+def replayed_live_keys(m: ShopMirror, table: str) -> DataFrame:
+    """Keys live in the stand-in source: those whose last change by position is not a delete.
+
+    The count check needs keys only, so each version carries just its key,
+    position and delete flag through the grouped ``max_by``.
+    """
+    spec = TABLES[table]
+    log = m.versions(table).select(spec.key, V.VERSION, V.DELETED)
+    last = log.groupBy(spec.key).agg(F.max_by(V.DELETED, V.VERSION).alias("_gone"))
+    return last.where(~F.col("_gone")).select(spec.key)
+
+
 def verify_mirror_counts(spark: SparkSession, root: str) -> DataFrame:
     """Live row counts of mirror and stand-in source per table; fail on a mismatch."""
     m = _m(spark, root)
     # Both sides as (table, side) markers counted in one aggregate: one job.
     parts = []
     for t in TABLES:
-        parts.append(replayed_source(m, t).select(F.lit(t).alias("table_name"), F.lit(1).alias("_src")))
+        parts.append(replayed_live_keys(m, t).select(F.lit(t).alias("table_name"), F.lit(1).alias("_src")))
         parts.append(m.current(t).select(F.lit(t).alias("table_name"), F.lit(0).alias("_src")))
     marks = parts[0]
     for p in parts[1:]:
