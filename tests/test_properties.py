@@ -124,3 +124,16 @@ def test_null_keys_keep_their_neighbours(spark):
     assert got == [(False, 5, None), (True, 1, None), (True, 2**40, 10)]
     totals = V.running_totals(df, "k", "_version", ["val"], segment_bits=4)
     assert sorted((r["k"] is None, r["val_total"]) for r in totals.collect()) == [(False, 30), (True, 10), (True, 30)]
+
+
+@_settings
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 80), st.integers(-5, 9)),
+             max_size=40, unique_by=lambda t: (t[0], t[1])),
+    st.integers(1, 6),
+)
+def test_running_totals_match_brute_force(spark, rows, bits):
+    df = spark.createDataFrame(rows, "k bigint, o bigint, x int")
+    got = {(r["k"], r["o"], r["x_total"]) for r in V.running_totals(df, "k", "o", ["x"], segment_bits=bits).collect()}
+    want = {(k, o, sum(x2 for k2, o2, x2 in rows if k2 == k and o2 <= o)) for k, o, _ in rows}
+    assert got == want
