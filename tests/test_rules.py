@@ -331,3 +331,25 @@ def test_retry_numbers_count_repeated_failures(spark, tmp_path):
         for r in health.refresh_failure_streaks(spark, str(tmp_path)).collect()
     )
     assert streaks == [(0, 2, 10), (20, 3, None)]
+
+
+def test_as_of_join_sees_the_customer_version_valid_at_each_order_version(spark):
+    order_body = {"order_id": 1, "customer_id": 1, "status": "paid", "order_total_cents": 10,
+                  "created_at": ts("2026-03-01 00:00:00"), "updated_at": ts("2026-03-01 00:00:00")}
+    root = (
+        ShopBuilder()
+        .snapshot("customers", customer(1, country="DE"))
+        .snapshot("orders", order(1, 1, "pending", 10))
+        .change("customers", "U", L0 + 2, _cust_payload(1, country="FR"))
+        .change("orders", "U", L0 + 3, order_body)
+        .change("customers", "D", L0 + 4, {"customer_id": 1})
+        .change("orders", "U", L0 + 5, {**order_body, "status": "shipped"})
+        .write(spark)
+    )
+    got = sorted(
+        (r["_version"], r["country"], r["customer_version"])
+        for r in business.order_customer_as_of(spark, root).collect()
+    )
+    # The snapshot order sees the snapshot customer (same position, customer first);
+    # after the erasure the customer is gone.
+    assert got == [(L0, "DE", L0), (L0 + 3, "FR", L0 + 2), (L0 + 5, None, None)]
