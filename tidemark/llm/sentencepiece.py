@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from tidemark.llm.arrow_text import pieces as runs_of_rows
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEVER = 1 << 40
-#: Words that a Python worker remembers, some 200 bytes each; beyond that it starts anew.
+#: The number of last characters that bound how long a piece can be.
+_TAIL = 3
+#: Words that a Python worker remembers, some 200 bytes each; later ones are encoded again when they recur.
 REMEMBERED_WORDS = 600_000
 
 
@@ -36,7 +39,8 @@ class PieceModel:
 
     `keys` and `ids` are the sorted hashes of the pieces and the pieces themselves;
     `rank` says when a piece is merged (-1: a single character), `left` and `right` from
-    what; `pairs` and `pair_rank` hold every mergeable pair.  The id `len(surface)` stands
+    what; `pairs` and `pair_rank` hold every mergeable pair, `tails` and `tail_lengths` the
+    hashed last characters of the longer pieces with their lengths.  The id `len(surface)` stands
     for a character without a piece, which is written as its bytes.
     """
 
@@ -49,6 +53,8 @@ class PieceModel:
     right: np.ndarray
     pairs: np.ndarray
     pair_rank: np.ndarray
+    tails: np.ndarray
+    tail_lengths: np.ndarray
     longest: int
 
 
@@ -93,9 +99,12 @@ def load_pieces(path: str | None = None) -> PieceModel:
             if symbols != [i]:
                 continue
         usable.append((word, i))
-    key = {}
-    for word, i in usable:
-        key[int(_hashes(np.array([[ord(c) for c in word]], np.uint64))[-1, 0])] = i
+    hashed = lambda word: int(_hashes(np.array([[ord(c) for c in word]], np.uint64))[-1, 0])
+    key = {hashed(word): i for word, i in usable}
+    tails = {}
+    for word, _ in usable:
+        if len(word) > _TAIL:
+            tails[word[-_TAIL:]] = max(tails.get(word[-_TAIL:], 0), len(word))
     keys = np.array(sorted(key), np.uint64)
     pairs = np.array(sorted((a * (size + 1) + b, r) for (a, b), (r, _) in merged.items()), np.int64)
     bytes_at = tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256))
@@ -103,7 +112,8 @@ def load_pieces(path: str | None = None) -> PieceModel:
     for b, i in enumerate(bytes_at):
         surface[i] = bytes([b])
     return PieceModel(
-        tuple(surface), bytes_at, keys, np.array([key[int(k)] for k in keys]), rank, left, right, pairs[:, 0], pairs[:, 1], max(map(len, plain))
+        tuple(surface), bytes_at, keys, np.array([key[int(k)] for k in keys]), rank, left, right, pairs[:, 0].copy(), pairs[:, 1].copy(),
+        np.array([hashed(t) for t in tails], np.uint64), np.array(list(tails.values()), np.int8), max(map(len, plain))
     )
 
 
@@ -113,21 +123,21 @@ class _Lookup:
     def __init__(self, keys: np.ndarray, values: np.ndarray, missing: int):
         self.keys, self.values, self.missing = keys, values, missing
         self.taken = np.zeros(1 << 20, bool)
-        self.taken[self._slot(keys)] = True
-
-    @staticmethod
-    def _slot(keys: np.ndarray) -> np.ndarray:
-        return (keys.astype(np.uint64, copy=False) * _BASE) >> np.uint64(44)
+        self.taken[_slot(keys)] = True
 
     def __call__(self, wanted: np.ndarray) -> np.ndarray:
         found = np.full(len(wanted), self.missing)
-        likely = np.flatnonzero(self.taken[self._slot(wanted)])
+        likely = np.flatnonzero(self.taken[_slot(wanted)])
         some = wanted[likely]
         at = np.minimum(np.searchsorted(self.keys, some), len(self.keys) - 1)
         found[likely] = np.where(self.keys[at] == some, self.values[at], self.missing)
         return found
 
 
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * _BASE) >> np.uint64(44)
+
+
 def _admissible(model: PieceModel, merge_time: _Lookup, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether merging the text of a[i] and b[i] ends in these two pieces.
 
@@ -148,12 +158,35 @@ def _admissible(model: PieceModel, merge_time: _Lookup, a: np.ndarray, b: np.nda
     return good
 
 
-def _encode_equal(model: PieceModel, piece_of: _Lookup, merge_time: _Lookup, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class _Tables:
+    """What the Viterbi pass looks up, with the answers already found."""
+
+    def __init__(self, model: PieceModel):
+        self.model = model
+        self.piece_of, self.merge_time = _Lookup(model.keys, model.ids, -1), _Lookup(model.pairs, model.pair_rank, _NEVER)
+        self.asked, self.answer = np.full(1 << 20, -1), np.zeros(1 << 20, bool)
+        self.reach = np.full(1 << 20, _TAIL, np.int8)
+        np.maximum.at(self.reach, _slot(model.tails), model.tail_lengths)
+
+    def admissible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        pair = a * len(self.model.rank) + b
+        slot = _slot(pair)
+        good = self.answer[slot]
+        if (new := np.flatnonzero(self.asked[slot] != pair)).size:
+            good[new] = _admissible(self.model, self.merge_time, a[new], b[new])
+            pair, place = np.unique(pair[new], return_index=True)
+            slot, at = np.unique(slot[new][place], return_index=True)  # one pair for each slot
+            self.asked[slot], self.answer[slot] = pair[at], good[new][place][at]
+        return good
+
+
+def _encode_equal(tables: _Tables, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pieces of words of equal length, one row of code points each.
 
     Returns the pieces of all words in a row, the character each starts at, and how many
     pieces each word has.
     """
+    model = tables.model
     count, length = codes.shape
     unknown = len(model.surface)
     hashes = _hashes(codes.astype(np.uint64))
@@ -162,21 +195,23 @@ def _encode_equal(model: PieceModel, piece_of: _Lookup, merge_time: _Lookup, cod
     powers = _BASE ** np.arange(model.longest + 1, dtype=np.uint64)
     for end in range(1, length + 1):
         open_rows = np.arange(count)
+        reach = tables.reach[_slot(hashes[end] - hashes[end - _TAIL] * powers[_TAIL])] if end > _TAIL else np.full(count, end)
         for size in range(min(end, model.longest), 0, -1):
             start = end - size
-            ids = piece_of(hashes[end, open_rows] - hashes[start, open_rows] * powers[size])
+            some = open_rows[reach[open_rows] >= size] if size > _TAIL else open_rows
+            if not len(some):
+                continue
+            ids = tables.piece_of(hashes[end, some] - hashes[start, some] * powers[size])
             if size == 1:
                 ids[ids < 0] = unknown
             held = np.flatnonzero(ids >= 0)
+            if start and len(held):
+                held = held[tables.admissible(piece[start, some[held]], ids[held])]
             if not len(held):
                 continue
-            if start:
-                held = held[_admissible(model, merge_time, piece[start, open_rows[held]], ids[held])]
-            piece[end, open_rows[held]] = ids[held]
-            back[end, open_rows[held]] = start
-            still = np.ones(len(open_rows), bool)
-            still[held] = False
-            open_rows = open_rows[still]
+            piece[end, some[held]] = ids[held]
+            back[end, some[held]] = start
+            open_rows = open_rows[piece[end, open_rows] < 0]
             if not len(open_rows):
                 break
     rows, at = np.arange(count), np.full(count, length)
@@ -190,12 +225,12 @@ def _encode_equal(model: PieceModel, piece_of: _Lookup, merge_time: _Lookup, cod
     return chosen[used], np.nonzero(used)[1], used.sum(axis=1)
 
 
-def encode_words(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def encode_words(tables: _Tables, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The pieces of all words in a row, and how many each word has.
 
     Spaces must already be written as SPACE; no word may be empty.
     """
-    piece_of, merge_time = _Lookup(model.keys, model.ids, -1), _Lookup(model.pairs, model.pair_rank, _NEVER)
+    model = tables.model
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(sizes, kind="stable")
     tokens, counts = [np.empty(0, np.int64)], np.zeros(len(words), np.int64)
@@ -204,7 +239,7 @@ def encode_words(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.nd
         for first in range(0, len(rows), step := max(1, 400_000 // length)):
             some = rows[first : first + step]
             codes = np.frombuffer("".join([words[i] for i in some]).encode("utf-32-le"), np.uint32).reshape(-1, length)
-            found, starts, counts[some] = _encode_equal(model, piece_of, merge_time, codes)
+            found, starts, counts[some] = _encode_equal(tables, codes)
             if (odd := np.flatnonzero(found == len(model.surface))).size:  # characters without a piece become bytes
                 word = np.repeat(np.arange(len(some)), counts[some])
                 spelled = [[model.byte_ids[b] for b in chr(codes[word[i], starts[i]]).encode()] for i in odd]
@@ -220,38 +255,31 @@ def encode_words(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.nd
 
 
 class _Encoder:
-    """Encodes texts; remembers the pieces of the words seen."""
+    """Encodes texts; remembers the pieces of the first words it sees."""
 
     def __init__(self, model: PieceModel):
-        self.model, self.place = model, {}
-        self.merged = None
-        self._clear()
-
-    def _clear(self) -> None:
-        self.place = {b"\xfe": 0}
+        self.tables = _Tables(model)
+        self.place = {b"\xfe": 0}  # stands for the end of a text
         self.starts, self.lengths, self.tokens = np.zeros(1, np.int64), np.zeros(1, np.int64), np.empty(0, np.int32)
 
-    def _learn(self, new: list[bytes]) -> None:
-        if len(self.place) + len(new) > REMEMBERED_WORDS:
-            self._clear()
-        tokens, lengths = encode_words(self.model, [w.decode().replace(" ", SPACE) for w in new])
-        self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.tokens = np.concatenate([self.tokens, tokens.astype(np.int32)])
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All pieces in a row, and how many each text has."""
         joined = (b" " + b"\xfe ".join(texts) + b"\xfe").replace(b" ", b"\xff ").replace(b" \xff", b" ").replace(b"\xfe", b"\xff\xfe")
         words = joined.split(b"\xff")[1:]
-        if new := list(set(words) - self.place.keys()):
-            self._learn(new)
-            if rest := list(set(words) - self.place.keys()):  # the memory was cleared
-                self._learn(rest)
-        at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-        lengths = self.lengths[at]
+        at = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        starts, lengths, tokens = self.starts, self.lengths, self.tokens
+        if (new := np.flatnonzero(at < 0)).size:
+            first = {}
+            at[new] = [len(starts) + first.setdefault(words[i], len(first)) for i in new.tolist()]
+            more, counts = encode_words(self.tables, [word.decode().replace(" ", SPACE) for word in first])
+            starts = np.concatenate([starts, len(tokens) + np.cumsum(counts) - counts])
+            lengths, tokens = np.concatenate([lengths, counts]), np.concatenate([tokens, more.astype(np.int32)])
+            if len(starts) <= REMEMBERED_WORDS:
+                self.place.update(zip(first, range(len(self.place), len(starts))))
+                self.starts, self.lengths, self.tokens = starts, lengths, tokens
+        lengths = lengths[at]
         ends = np.cumsum(lengths)
-        tokens = self.tokens[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends + lengths, lengths)]
+        tokens = tokens[np.arange(ends[-1]) + np.repeat(starts[at] - ends + lengths, lengths)]
         sizes = np.diff(ends[at == 0], prepend=0)
         empty = np.array([not text for text in texts])
         if empty.any():  # the space set before every text is no text of its own
@@ -262,7 +290,7 @@ class _Encoder:
 _encoders: dict[int, _Encoder] = {}
 
 
-def _encoder(model: PieceModel) -> _Encoder:
+def encoder_for(model: PieceModel) -> _Encoder:
     """The worker's encoder for this model; it outlives tasks, as words recur in all of them."""
     key = hash(model.surface)
     if key not in _encoders:
@@ -285,7 +313,7 @@ def encode_texts(documents: DataFrame, model: PieceModel, text_column: str = "te
     place = names.index(text_column)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = encoder_for(model)
         for whole in batches:
             for batch in runs_of_rows(whole, text_column, 2 << 20):
                 texts = batch.column(place)
