@@ -12,7 +12,7 @@ and with each other only where the hub does not already join them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -143,6 +143,19 @@ def _close_enough(common: Column, size_a: Column, size_b: Column, percent: int)
     return 100 * common >= percent * (size_a + size_b - common)
 
 
+def _may_link(one: Callable[[str], Column], other: Callable[[str], Column], percent: int) -> Column:
+    """False only where two sets cannot be similar enough.
+
+    Sizes must be alike, and the parities of both sets, hashed to 512 places, must not
+    differ in more places than the sets may differ in shingles.
+    """
+    apart = F.lit(0)
+    for bits in _SKETCH:
+        apart = apart + F.bit_count(one(bits).bitwiseXOR(other(bits)))
+    sizes = F.least(one("size"), other("size")) * 100 >= F.greatest(one("size"), other("size")) * percent
+    return sizes & (apart * (100 + percent) <= (one("size") + other("size")) * (100 - percent))
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b, size_a, size_b) whose similarity is high enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -183,24 +196,22 @@ def similar_groups(
     sized = weight.join(representative.drop("signatures"), "node")
     shared = stored(shared.join(sized, "node"), "weighted-fragments")
 
-    hub = F.max(F.struct("weight", F.col("node").alias("b"), F.col("size").alias("size_b"))).alias("hub")
-    placed = shared.join(shared.groupBy("signature").agg(hub), "signature").withColumn("b", F.col("hub.b"))
-    with_hub = placed.where("node != b").select(F.col("node").alias("a"), "b", F.col("size").alias("size_a"), F.col("hub.size_b")).distinct()
-    links = stored(_linked(with_hub, nodes, texts, shingle_words, percent), "hub-links")
+    about = ["node", "size", *_SKETCH]
+    hub = F.max(F.struct("weight", *about)).alias("hub")
+    placed = shared.join(shared.groupBy("signature").agg(hub), "signature")
+    with_hub = placed.where((F.col("node") != F.col("hub.node")) & _may_link(lambda c: F.col(c), lambda c: F.col(f"hub.{c}"), percent))
+    with_hub = with_hub.select(F.col("node").alias("a"), F.col("hub.node").alias("b"), F.col("size").alias("size_a"), F.col("hub.size").alias("size_b"))
+    links = stored(_linked(with_hub.distinct(), nodes, texts, shingle_words, percent), "hub-links")
 
     # What the hub does not join: a node far from the hub against the others of the fragment.
-    joined = placed.join(links.withColumnRenamed("a", "node").withColumn("near", F.lit(True)), ["node", "b"], "left")
-    joined = stored(joined.withColumn("near", F.coalesce("near", F.col("node") == F.col("b"))).drop("hub", "crowd", "weight"), "placed-fragments")
-    far = joined.where(~F.col("near")).drop("b", "near")
-    far = far.select("signature", *(F.col(c).alias(f"far_{c}") for c in far.columns if c != "signature"))
-    apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"far_{c}"))) for c in _SKETCH), F.lit(0))
-    may_link = (apart * (100 + percent) <= (F.col("size") + F.col("far_size")) * (100 - percent)) & (
-        F.least("size", "far_size") * 100 >= F.greatest("size", "far_size") * percent
-    )
-    once = (F.col("near") & (F.col("node") != F.col("b"))) | (~F.col("near") & (F.col("node") < F.col("far_node")))
-    rest = joined.join(far, "signature").where(once & may_link)
-    rest = rest.select(F.col("node").alias("a"), F.col("far_node").alias("b"), F.col("size").alias("size_a"), F.col("far_size").alias("size_b")).distinct()
-    more = _linked(rest, nodes, texts, shingle_words, percent)
+    joined = placed.select("signature", *about, F.col("hub.node").alias("b"))
+    joined = joined.join(links.select(F.col("a").alias("node"), "b", F.lit(True).alias("near")), ["node", "b"], "left")
+    joined = stored(joined.select("signature", *about, F.coalesce("near", F.col("node") == F.col("b")).alias("near"), (F.col("node") == F.col("b")).alias("is_hub")), "placed-fragments")
+    far = joined.where(~F.col("near")).select("signature", *(F.col(c).alias(f"far_{c}") for c in about))
+    once = ~F.col("is_hub") & (F.col("near") | (F.col("node") < F.col("far_node")))
+    rest = joined.join(far, "signature").where(once & _may_link(lambda c: F.col(c), lambda c: F.col(f"far_{c}"), percent))
+    rest = rest.select(F.col("node").alias("a"), F.col("far_node").alias("b"), F.col("size").alias("size_a"), F.col("far_size").alias("size_b"))
+    more = _linked(rest.distinct(), nodes, texts, shingle_words, percent)
 
     groups = connected_components(links.unionByName(more)).withColumnRenamed("component", "root")
     rooted = nodes.select("node", "id").join(groups, "node")
