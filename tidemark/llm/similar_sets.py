@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrow_text import pieces, utf8_rows
 from tidemark.llm.components import connected_components
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import broadcast_if_small, stored
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+#: Sets that may just link agree in each fragment with a chance of 1/e at least, as hashes deal
+#: their differences out at random.  That none of this many agrees is about as likely (1e-16)
+#: as that two shingles have one hash.
+ENOUGH_FRAGMENTS = 80
 #: Parts into which a pair's common shingles are counted.
 COUNTED_FRAGMENTS = 4
 _SKETCH = [f"bits{i}" for i in range(8)]
@@ -82,10 +86,16 @@ def _bands(percent: int, most: int) -> list[int]:
 
 
 def _fragments(found: np.ndarray, count: int, scheme: int) -> np.ndarray:
-    """One hash for each of `count` ranges of the global order, of all shingles in it."""
-    at = np.searchsorted(((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32), np.arange(count + 1))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(found))])[at]
-    return _mix(np.diff(total) + _mix(np.arange(count, dtype=np.uint64) + np.uint64(scheme << 32)))
+    """One hash for each of `count` ranges of the global order, of all shingles in it.
+
+    Of more than ENOUGH_FRAGMENTS ranges, the first so many stand for all, and empty ones do
+    not count.
+    """
+    used = min(count, ENOUGH_FRAGMENTS)
+    at = np.searchsorted(((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32), np.arange(used + 1))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(found[: at[-1]]))])[at]
+    hashes = _mix(np.diff(total) + _mix(np.arange(used, dtype=np.uint64) + np.uint64(scheme << 32)))
+    return hashes[np.diff(at) > 0] if count > used else hashes
 
 
 def _signatures(found: np.ndarray, percent: int, bands: list[int]) -> np.ndarray:
@@ -160,6 +170,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, per
     """Those of the pairs (a, b, size_a, size_b) whose similarity is high enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = nodes.join(wanted, "node", "left_semi").select(F.col("id").alias("chosen"), "node")
+    chosen = broadcast_if_small(chosen, "compared-documents")
     sets = texts.join(chosen, F.col("id") == F.col("chosen")).select("node", "text").mapInArrow(_cut_sets(size), "node long, part int, shingles array<long>")
     sets = stored(sets, "shingle-sets")
     one = sets.select(F.col("node").alias("a"), "part", F.col("shingles").alias("shingles_a"))
@@ -229,7 +240,7 @@ def keep_one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text
     Rows without an id stay.
     """
     found = similar_groups(documents, id_column=id_column, text_column=text_column, **options)
-    gone = found.where("id != component").select(F.col("id").alias("_duplicate_id"))
+    gone = broadcast_if_small(found.where("id != component").select(F.col("id").alias("_duplicate_id")).distinct(), "duplicates")
     return documents.join(gone, documents[id_column] == gone["_duplicate_id"], "left_anti")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.session import run_folder
 
@@ -15,3 +16,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, name: str, most_rows: int = 1_000_000) -> DataFrame:
+    """Store a table of a few numbers per row and broadcast it if it has no more than `most_rows`.
+
+    A join then leaves the other, wide side where it is; a larger table joins by a shuffle.
+    """
+    df = stored(df, name)
+    return F.broadcast(df) if df.count() <= most_rows else df
