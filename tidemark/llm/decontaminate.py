@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import broadcast_if_small, stored
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SEPARATORS = "".join(chr(i) for i in range(128) if not chr(i).isalnum())
@@ -42,7 +42,8 @@ def _by_rarest_word(windows: DataFrame, texts: DataFrame) -> DataFrame:
     """Add to each window its word that the documents use least, and that word's place."""
     each = windows.select("window", "items", F.posexplode("window").alias("place", "word"))
     vocabulary = each.select("word").distinct()
-    used = texts.select(F.explode(words(F.col("text"))).alias("word")).join(vocabulary, "word", "left_semi").groupBy("word").count()
+    # Counted first: each task then sends a word once, however common it is.
+    used = texts.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count().join(vocabulary, "word", "left_semi")
     ranked = each.join(used, "word", "left").fillna(0, ["count"])
     rarest = F.min(F.struct("count", "word", "place")).alias("rarest")
     return ranked.groupBy("window").agg(rarest, F.first("items").alias("items")).select("window", "items", "rarest.word", "rarest.place")
@@ -105,6 +106,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str
     """The documents that are not contaminated, with all their columns."""
     found = find_contamination(documents, benchmark, id_column=id_column, text_column=text_column).where("contaminated")
     bad = found.select(F.col("id").alias("_contaminated_id"), F.col("text_key").alias("_contaminated_key"))
+    bad = broadcast_if_small(bad, "contaminated-documents")
     same = documents[id_column].eqNullSafe(bad["_contaminated_id"]) & (F.xxhash64(documents[text_column]) == bad["_contaminated_key"])
     return documents.join(bad, same, "left_anti")
 
