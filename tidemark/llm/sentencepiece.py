@@ -30,7 +30,7 @@ _NEVER = 1 << 40
 #: The number of last characters that bound how long a piece can be.
 _TAIL = 3
 #: Words that a Python worker remembers, some 200 bytes each; later ones are encoded again when they recur.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 
 @dataclass(frozen=True)
