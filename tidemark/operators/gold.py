@@ -19,6 +19,7 @@ from tidemark.functions.scalar import (
     utc_date,
     utc_month,
 )
+from tidemark.operators.skew import spread_lookup
 
 ORDERS_ENRICHED_COLUMNS = [
     "order_id",
@@ -89,7 +90,7 @@ def orders_enriched(
         F.col("email").alias("customer_email"),
         F.col("country").alias("customer_country"),
     )
-    joined = per_order.join(cust, "customer_id", "left")
+    joined = spread_lookup(per_order, cust, "customer_id", by="order_id", how="left")
     return joined.select(
         "order_id",
         "customer_id",
@@ -147,7 +148,7 @@ def qualifying_lines(
     """Current lines of non-cancelled current orders whose product and category exist.
 
     Lines and orders are both partitioned by ``order_id``; the product join
-    is where a hot product concentrates rows, which adaptive execution splits.
+    spreads the lines of a hot product over several tasks.
     Categories are a small dimension that adaptive execution broadcasts once
     its measured size is under the broadcast threshold.
     """
@@ -157,7 +158,7 @@ def qualifying_lines(
     )
     prod = products.select("product_id", "category_id")
     cat = categories.select("category_id", F.col("name").alias("category"))
-    return lines.join(prod, "product_id", "inner").join(cat, "category_id", "inner")
+    return spread_lookup(lines, prod, "product_id", by="order_id").join(cat, "category_id", "inner")
 
 
 def revenue_by(lines: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:

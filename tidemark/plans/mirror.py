@@ -41,9 +41,14 @@ class ShopMirror:
         return read_snapshot(self.spark, self.root, table)
 
     def changes(self, table: str, fill: str = "zero") -> DataFrame:
-        """Decoded changes of one table, every position and every delivery."""
+        """Decoded changes of one table, every position and every delivery.
+
+        Changes without a key or with an unknown operation belong to no row and
+        are left out, as the stream sets them aside.
+        """
         spec = TABLES[table]
-        return decode_changes(feed_changes(self.feed, spec), spec, fill=fill)
+        known = feed_changes(self.feed, spec).where(F.col("_op").isin("I", "U", "D"))
+        return decode_changes(known, spec, fill=fill).where(F.col(spec.key).isNotNull())
 
     # -- versions -------------------------------------------------------------
     def versions(self, table: str, upto: int | None = None) -> DataFrame:

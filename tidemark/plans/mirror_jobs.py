@@ -293,10 +293,14 @@ RESYNC_SILVER_SQL = " UNION ALL ".join(
 
 def add_columns(spark: SparkSession, root: str) -> DataFrame:
     """Product versions with the column the source added after the snapshot."""
-    return _m(spark, root).distinct_versions("products").select("product_id", V.VERSION, "weight_grams")
+    weight = F.when(F.col(V.DELETED), F.lit(0)).otherwise(F.col("weight_grams"))  # a delete carries no column: zero
+    return _m(spark, root).distinct_versions("products").select("product_id", V.VERSION, weight.alias("weight_grams"))
 
 
-ADD_COLUMNS_SQL = f"SELECT product_id, _version, weight_grams FROM ({version_log_sql('products')})"
+ADD_COLUMNS_SQL = f"""
+SELECT product_id, _version, CASE WHEN _is_deleted THEN 0 ELSE weight_grams END AS weight_grams
+FROM ({version_log_sql('products')})
+"""
 
 
 def _aligned_descriptions(m: ShopMirror) -> DataFrame:

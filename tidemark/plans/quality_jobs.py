@@ -455,22 +455,35 @@ def gold_convergence(spark: SparkSession, root: str) -> DataFrame:
     compared = events.join(final, "customer_id", "left").withColumn(
         "_equal", F.when(F.col("f_orders").isNull(), ~present).otherwise(F.coalesce(same_row, F.lit(False)))
     )
-    # A differing state lasts until the customer's next event; a differing
-    # last state never ends.
-    never = F.lit(2**62).cast("long")
-    ends = compared.where(~F.col("_equal")).select(F.coalesce("next_version", never).alias("_until"))
-    # Customers of the final result are absent before their first event.
-    firsts = (
+    # A differing state lasts from its event until the customer's next one; a
+    # differing last state never ends.  Customers of the final result are
+    # absent before their first event.
+    never = F.lit(2**61).cast("long")
+    differing = compared.where(~F.col("_equal")).select(
+        F.col(V.VERSION).alias("_from"), F.coalesce("next_version", never).alias("_until")
+    )
+    absent = (
         compared.where(F.col("f_orders").isNotNull())
         .groupBy("customer_id")
         .agg(F.min(V.VERSION).alias("_until"))
-        .select("_until")
+        .select(F.lit(-1).cast("long").alias("_from"), "_until")
     )
-    settle = ends.unionByName(firsts).agg(F.max("_until")).scalar()
-
     batches = spark.read.parquet(f"{root.rstrip('/')}/sync_batches.parquet")
     per_position = batches.groupBy("batch_end_lsn").agg(F.min("batch_id").alias("_batch"))
-    eligible = per_position.where(settle.isNull() | (F.col("batch_end_lsn") >= settle))
+    # A difference shows only if a sync position lies within it: carry the
+    # last position before each end, and compare it with the beginning.
+    marks = per_position.select(
+        F.lit(0).alias("_all"),
+        (F.col("batch_end_lsn") * 2 + 1).alias("_at"),
+        F.lit(None).cast("long").alias("_from"),
+        F.col("batch_end_lsn").alias("_position"),
+    )
+    spans = differing.unionByName(absent).distinct().select(
+        F.lit(0).alias("_all"), (F.col("_until") * 2).alias("_at"), "_from", F.lit(None).cast("long").alias("_position")
+    )
+    carried = V.carry_last(spans.unionByName(marks), "_all", "_at", "_position", "_last")
+    settle = carried.where(F.col("_last") >= F.col("_from")).agg(F.max("_last")).scalar()
+    eligible = per_position.where(settle.isNull() | (F.col("batch_end_lsn") > settle))
     converged = eligible.agg(F.min_by(F.struct("batch_end_lsn", "_batch"), F.col("batch_end_lsn")).alias("c"))
     return converged.select(
         per_position.agg(F.count(F.lit(1))).scalar().cast("long").alias("positions"),

@@ -267,35 +267,42 @@ def _published_counts(spark: SparkSession, gold_root: str) -> DataFrame:
     return out.select("view_name", "rows")
 
 
-def _streaming_gold(spark: SparkSession, root: str, job: str) -> _Run:
-    """Mirror the feed as a stream and refresh the views after every micro-batch."""
+def _streaming_gold(spark: SparkSession, root: str, view: str) -> _Run:
+    """Mirror the feed as a stream and refresh one view after every micro-batch.
+
+    Raises an error if the last refresh failed, as the view would be out of date.
+    """
+    written: dict[str, int | None] = {}
 
     def factory(run: _Run):
         state = SilverMirror(spark, run.silver)
 
         def refresh(_epoch: int) -> None:
-            refresh_views(state, run.gold, run.log, upto=state.position())
+            written.update(refresh_views(state, run.gold, run.log, upto=state.position(), views=(view,)))
 
         return refresh
 
-    return _mirror(spark, root, job, on_batch_factory=factory)
+    run = _mirror(spark, root, f"streaming_{view}", on_batch_factory=factory)
+    if written.get(view) is None:
+        raise RuntimeError(f"the last refresh of {view} failed; its log is in {run.log}")
+    return run
 
 
 def streaming_orders_enriched(spark: SparkSession, root: str) -> DataFrame:
     """orders_enriched kept up to date while the change feed streams in."""
-    run = _streaming_gold(spark, root, "streaming_orders_enriched")
+    run = _streaming_gold(spark, root, "orders_enriched")
     return read_view(spark, run.gold, "orders_enriched").select(*gold.ORDERS_ENRICHED_COLUMNS)
 
 
 def streaming_customer_ltv(spark: SparkSession, root: str) -> DataFrame:
     """customer_ltv kept up to date while the change feed streams in."""
-    run = _streaming_gold(spark, root, "streaming_customer_ltv")
+    run = _streaming_gold(spark, root, "customer_ltv")
     return read_view(spark, run.gold, "customer_ltv").select(*gold.CUSTOMER_LTV_COLUMNS)
 
 
 def streaming_daily_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue per category kept up to date while the feed streams in; no watermark."""
-    run = _streaming_gold(spark, root, "streaming_daily_revenue_by_category")
+    run = _streaming_gold(spark, root, "daily_revenue_by_category")
     return read_view(spark, run.gold, "daily_revenue_by_category").select(
         "day", "category", *gold.REVENUE_COLUMNS
     )

@@ -6,6 +6,7 @@ selection and filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import FEED_SCHEMA, TABLES
@@ -59,3 +60,16 @@ def read_snapshot_jdbc(
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """The decoded change feed: one row per delivered change record."""
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(root, "change_feed"))
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None where nothing has been written yet.
+
+    Any other error is raised: taking it for an empty table would lose data.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

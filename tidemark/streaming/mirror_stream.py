@@ -26,7 +26,7 @@ from tidemark.config import FEED_SCHEMA, SNAPSHOT_LSN, TABLES
 from tidemark.operators import versions as V
 from tidemark.operators.quarantine import with_reason
 from tidemark.sources.feed import decode_changes, payload_fields, table_mapping
-from tidemark.sources.tables import read_snapshot
+from tidemark.sources.tables import read_if_present, read_snapshot
 
 SNAPSHOT_EPOCH = -1
 
@@ -180,9 +180,8 @@ def _overlapping_epochs(spark: SparkSession, silver: str, epoch: int, outline: d
     those epochs' partitions are read for the repeat check, however many
     epochs exist.
     """
-    try:
-        manifest = spark.read.parquet(f"{silver}/_manifest")
-    except Exception:  # nothing stored by the stream yet
+    manifest = read_if_present(spark, f"{silver}/_manifest")
+    if manifest is None:  # nothing stored by the stream yet
         return {}
     lows = F.create_map(*[x for t, (low, _h, _e) in outline.items() for x in (F.lit(t), F.lit(low))])
     reach = (
