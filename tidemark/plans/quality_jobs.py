@@ -481,7 +481,10 @@ def gold_convergence(spark: SparkSession, root: str) -> DataFrame:
     spans = differing.unionByName(absent).distinct().select(
         F.lit(0).alias("_all"), (F.col("_until") * 2).alias("_at"), "_from", F.lit(None).cast("long").alias("_position")
     )
-    carried = V.carry_last(spans.unionByName(marks), "_all", "_at", "_position", "_last")
+    # Stored once: the steps below read it several times.
+    folder = run_folder(spark, "gold_convergence")
+    spans.unionByName(marks).write.parquet(folder)
+    carried = V.carry_last(spark.read.parquet(folder), "_all", "_at", "_position", "_last")
     settle = carried.where(F.col("_last") >= F.col("_from")).agg(F.max("_last")).scalar()
     eligible = per_position.where(settle.isNull() | (F.col("batch_end_lsn") > settle))
     converged = eligible.agg(F.min_by(F.struct("batch_end_lsn", "_batch"), F.col("batch_end_lsn")).alias("c"))
