@@ -15,7 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +48,7 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
@@ -103,32 +103,33 @@ def split_blocks(page: str) -> list[Block]:
             stack.append((name, (name, *words)))
             silent += name in _SILENT
             if name in _RAW:
-                end = page.lower().find(f"</{name}", token.end()) if len(page) < 1 << 16 else _find_close(page, name, token.end())
-                raw_end = end if end >= 0 else len(page)
+                end = re.compile(f"</{name}", re.I | re.A).search(page, token.end())
+                raw_end = end.start() if end else len(page)
         path = tuple(w for _, words in stack for w in words)
     return [b for b in blocks if b.text]
 
 
-def _find_close(page: str, name: str, start: int) -> int:
-    found = re.compile(f"</{name}", re.I).search(page, start)
-    return found.start() if found else -1
+#: One random vector for each value that words are hashed to.
+_VECTORS = np.random.default_rng(7).standard_normal((1 << 14, _WIDTH)).astype(np.float32)
 
 
-@lru_cache(100_000)
-def _vector(word: str) -> np.ndarray:
-    return np.random.default_rng(zlib.crc32(word.encode())).standard_normal(_WIDTH).astype(np.float32)
+def _vectors(words: set[bytes]) -> np.ndarray:
+    return _VECTORS[sorted({zlib.crc32(word) % len(_VECTORS) for word in words})]
+
+
+@lru_cache(10_000)
+def _path_vector(path: tuple[str, ...]) -> np.ndarray:
+    found = _vectors({b"<" + name.encode() for name in set(path) - _INLINE - {"html", "body", "div"}})
+    return found.sum(axis=0) / np.sqrt(max(len(found), 1))
 
 
 def describe(blocks: list[Block]) -> np.ndarray:
     """One row per block: tag path, words (the mean over all of them), length and link share."""
     rows = np.zeros((len(blocks), INPUTS), np.float32)
     for row, block in zip(rows, blocks):
-        names = set(block.path) - _INLINE - {"html", "body", "div"}
-        if names:
-            row[:_WIDTH] = sum(_vector("<" + name) for name in names) / np.sqrt(len(names))
+        row[:_WIDTH] = _path_vector(block.path)
         text = block.text
-        words = {w[:12] for w in text.lower().split()}
-        row[_WIDTH : 2 * _WIDTH] = sum(_vector(word) for word in words) / len(words)
+        row[_WIDTH : 2 * _WIDTH] = _vectors(set(text.lower().encode().split())).mean(axis=0)
         row[2 * _WIDTH :] = np.log1p(len(text)) / 5, min(1, block.linked / len(text)), text[-1] in ".!?"
     return rows
 
