@@ -22,6 +22,8 @@ from tidemark.llm.arrow_text import utf8_rows
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
 _BITS = 7
+#: Parts of each language from which equally many texts are learned.
+_SLICES = 10
 
 
 def _symbols() -> np.ndarray:
@@ -76,8 +78,10 @@ def fit_languages(
         "text is not null and lang is not null"
     )
     rows = rows.withColumn("key", F.xxhash64("text"))
-    first = Window.partitionBy("lang").orderBy("key")
-    chosen = rows.select("lang", "key").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
+    # Slices of the hash share the choice, so that no task sees all texts of a common language.
+    slices = min(_SLICES, per_language)
+    first = Window.partitionBy("lang", F.pmod("key", F.lit(slices))).orderBy("key")
+    chosen = rows.select("lang", "key").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language // slices)
     keys = sorted({row["key"] for row in chosen.select("key").collect()})
     if not keys:
         return LanguageModel((), np.empty(0, np.int64), np.empty((0, 0), np.float32))
