@@ -11,6 +11,8 @@ from tests.shop import L0, ShopBuilder, category, customer, line, order, payment
 from tidemark.operators import quality
 from tidemark.plans import business, mirror_jobs, quality_jobs
 from tidemark.plans.mirror import ShopMirror
+from tidemark.plans.streaming_jobs import build_mirror
+from tidemark.streaming.refresh import SilverMirror
 
 
 def _rows(df, *cols):
@@ -166,10 +168,22 @@ def test_line_value_does_not_overflow(spark):
     assert [r["line_cents"] for r in rows] == [4_000_000_000]
 
 
-def test_mirror_counts_fail_loudly_never_silently(spark):
-    root = ShopBuilder().snapshot("customers", customer(1)).write(spark)
-    verdicts = {r["table_name"]: r["verdict"] for r in quality_jobs.verify_mirror_counts(spark, root).collect()}
-    assert set(verdicts.values()) == {"OK"}
+def test_checks_notice_what_the_stored_mirror_lacks(spark):
+    root = ShopBuilder().snapshot("customers", customer(1)).change("customers", "I", L0 + 1, _cust_payload(5)).write(spark)
+    source, silver = ShopMirror(spark, root), build_mirror(spark, root, "checks").silver
+
+    class Lossy(SilverMirror):
+        def versions(self, table, upto=None):
+            log = super().versions(table, upto)
+            return log.where("customer_id <> 5") if table == "customers" else log
+
+    whole, lossy = SilverMirror(spark, silver), Lossy(spark, silver)
+    counts = {r["table_name"]: tuple(r)[1:] for r in quality_jobs.compare_counts(source, whole).collect()}
+    assert counts["customers"] == (2, 2, "OK") and counts["orders"] == (0, 0, "OK")
+    with pytest.raises(quality_jobs.MirrorMismatch, match="customers"):
+        quality_jobs.compare_counts(source, lossy)
+    assert [r["visible"] for r in quality_jobs.propagated(source, whole).collect()] == [True]
+    assert [r["visible"] for r in quality_jobs.propagated(source, lossy).collect()] == [False]
 
 
 def test_unmapped_tables_never_flow(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -19,8 +21,9 @@ from tidemark.operators import versions as V
 from tidemark.plans.business import daily_revenue_from
 from tidemark.plans.mirror import ShopMirror
 from tidemark.plans.sqltext import current_sql, version_log_sql, with_current
+from tidemark.plans.streaming_jobs import build_mirror
 from tidemark.session import run_folder
-from tidemark.streaming.refresh import VIEW_NAMES, read_view, refresh_views
+from tidemark.streaming.refresh import VIEW_NAMES, SilverMirror, read_view, refresh_views
 
 L0 = SNAPSHOT_LSN
 RESTATEMENT_CUTOFF = "2026-03-16 00:00:00Z"
@@ -54,14 +57,20 @@ FROM d
 
 
 def propagation_check(spark: SparkSession, root: str) -> DataFrame:
-    """Whether the latest insert, update and delete of each table are visible in the mirror."""
-    m = _m(spark, root)
-    log = m.key_log()
-    changes = log.where(F.col(V.VERSION) > F.lit(L0))
-    probes = changes.groupBy("table_name", F.col("_op").alias("op")).agg(
+    """Whether the latest insert, update and delete of each table are visible in the stored mirror."""
+    return propagated(_m(spark, root), SilverMirror(spark, build_mirror(spark, root, "propagation_check").silver))
+
+
+def propagated(source: ShopMirror, mirror: SilverMirror) -> DataFrame:
+    """The latest change of each kind per source table, looked up in the mirror's stored logs."""
+    probes = source.key_log().where(F.col(V.VERSION) > F.lit(L0)).groupBy("table_name", F.col("_op").alias("op")).agg(
         F.max(V.VERSION).alias("probe_lsn"), F.max_by("key", V.VERSION).alias("key")
     )
-    latest = V.latest_version(log, ["table_name", "key"]).select(
+    logs = [
+        mirror.versions(t).select(F.lit(t).alias("table_name"), F.col(spec.key).alias("key"), V.VERSION, V.DELETED)
+        for t, spec in TABLES.items()
+    ]
+    latest = V.latest_version(reduce(DataFrame.unionByName, logs), ["table_name", "key"]).select(
         "table_name", "key", F.col(V.VERSION).alias("_seen"), F.col(V.DELETED).alias("_gone")
     )
     joined = probes.join(latest, ["table_name", "key"], "left")
@@ -232,29 +241,21 @@ def replayed_source(m: ShopMirror, table: str) -> DataFrame:
     )
 
 
-def replayed_live_keys(m: ShopMirror, table: str) -> DataFrame:
-    """Keys live in the stand-in source: those whose last change by position is not a delete.
+def verify_mirror_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Live row counts of source and stored mirror per table; fail on a mismatch."""
+    return compare_counts(_m(spark, root), SilverMirror(spark, build_mirror(spark, root, "verify_mirror_counts").silver))
 
-    The count check needs keys only, so each version carries just its key,
-    position and delete flag through the grouped ``max_by``.
-    """
-    spec = TABLES[table]
-    log = m.versions(table).select(spec.key, V.VERSION, V.DELETED)
-    last = log.groupBy(spec.key).agg(F.max_by(V.DELETED, V.VERSION).alias("_gone"))
-    return last.where(~F.col("_gone")).select(spec.key)
 
+def compare_counts(source: ShopMirror, mirror: SilverMirror) -> DataFrame:
+    """Count the live rows of each table on both sides; raise `MirrorMismatch` where they differ.
 
-def verify_mirror_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Live row counts of mirror and stand-in source per table; fail on a mismatch."""
-    m = _m(spark, root)
-    # Both sides as (table, side) markers counted in one aggregate: one job.
-    parts = []
+    The source's live keys are those whose last change is not a delete, found in one
+    pass over its changes; the mirror's rows come from its stored logs.
+    """
+    last = source.key_log().where("key IS NOT NULL").groupBy("table_name", "key").agg(F.max_by(V.DELETED, V.VERSION).alias("_gone"))
+    marks = last.where(~F.col("_gone")).select("table_name", F.lit(1).alias("_src"))
     for t in TABLES:
-        parts.append(replayed_live_keys(m, t).select(F.lit(t).alias("table_name"), F.lit(1).alias("_src")))
-        parts.append(m.current(t).select(F.lit(t).alias("table_name"), F.lit(0).alias("_src")))
-    marks = parts[0]
-    for p in parts[1:]:
-        marks = marks.unionByName(p)
+        marks = marks.unionByName(mirror.current(t).select(F.lit(t).alias("table_name"), F.lit(0).alias("_src")))
     counted = marks.groupBy("table_name").agg(
         F.count_if(F.col("_src") == 1).alias("source_rows"),
         F.count_if(F.col("_src") == 0).alias("mirror_rows"),
@@ -271,7 +272,7 @@ def verify_mirror_counts(spark: SparkSession, root: str) -> DataFrame:
     bad = [r[0] for r in result if r[3] == "MISMATCH"]
     if bad:
         raise MirrorMismatch(f"live row counts differ for: {', '.join(bad)}")
-    return spark.createDataFrame(result, _COUNT_SCHEMA)
+    return source.spark.createDataFrame(result, _COUNT_SCHEMA)
 
 
 VERIFY_MIRROR_COUNTS_SQL = " UNION ALL ".join(

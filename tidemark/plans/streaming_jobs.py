@@ -61,7 +61,7 @@ def _drain(spark: SparkSession, run: _Run, on_batch=None, after_write=None) -> N
     query.awaitTermination()
 
 
-def _mirror(spark: SparkSession, root: str, job: str, on_batch_factory=None) -> _Run:
+def build_mirror(spark: SparkSession, root: str, job: str, on_batch_factory=None) -> _Run:
     """Stage the feed, load the snapshot, and stream every batch into silver."""
     run = _Run(spark, job)
     m = ShopMirror(spark, root)
@@ -73,7 +73,7 @@ def _mirror(spark: SparkSession, root: str, job: str, on_batch_factory=None) ->
 
 def change_stream_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Stream the change feed into per-table silver logs, exactly once."""
-    run = _mirror(spark, root, "change_stream_to_silver")
+    run = build_mirror(spark, root, "change_stream_to_silver")
     return silver_changes(spark, run.silver)
 
 
@@ -188,7 +188,7 @@ def load_staged_batches(spark: SparkSession, root: str) -> DataFrame:
     when its batch is the first to deliver that position, skipped when the
     position is covered by the snapshot, and a repeat otherwise.
     """
-    run = _mirror(spark, root, "load_staged_batches")
+    run = build_mirror(spark, root, "load_staged_batches")
     deliveries = spark.read.parquet(f"{run.silver}/_deliveries")
     return delivery_summary(deliveries)
 
@@ -282,7 +282,7 @@ def _streaming_gold(spark: SparkSession, root: str, view: str) -> _Run:
 
         return refresh
 
-    run = _mirror(spark, root, f"streaming_{view}", on_batch_factory=factory)
+    run = build_mirror(spark, root, f"streaming_{view}", on_batch_factory=factory)
     if written.get(view) is None:
         raise RuntimeError(f"the last refresh of {view} failed; its log is in {run.log}")
     return run
