@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.shop import L0, ShopBuilder, ts
+from tests.shop import L0, ShopBuilder, category, customer, line, order, payment, product, ts
+from tidemark.config import TABLES
 from tidemark.operators.skew import spread_lookup
-from tidemark.plans import mirror_jobs, quality_jobs
+from tidemark.plans import business, mirror_jobs, quality_jobs
+from tidemark.plans.mirror import ShopMirror
 from tidemark.sources.tables import read_if_present
 
 DAY = ts("2026-02-01 00:00:00")
@@ -21,11 +23,11 @@ def _customer(country: str) -> dict:
 def test_spread_lookup_does_not_depend_on_the_spread(spark):
     facts = spark.createDataFrame([(i, 1 if i % 3 else i) for i in range(300)], "fact long, key long")
     names = spark.createDataFrame([(i, f"n{i}") for i in range(0, 300, 2)] + [(1, "hot")], "key long, name string")
-    for how in ("inner", "left"):
-        plain = sorted(map(str, facts.join(names, "key", how).select("fact", "name").collect()))
+    for how, shown in (("inner", ["fact", "name"]), ("left", ["fact", "name"]), ("left_anti", ["fact"])):
+        plain = sorted(map(str, facts.join(names, "key", how).select(shown).collect()))
         for spread in (1, 8):
             joined = spread_lookup(facts, names, "key", by="fact", how=how, spread=spread)
-            assert sorted(map(str, joined.select("fact", "name").collect())) == plain
+            assert sorted(map(str, joined.select(shown).collect())) == plain
     joined = spread_lookup(facts.hint("merge"), names, "key", by="fact")
     assert "_share" in joined._jdf.queryExecution().executedPlan().toString()
 
@@ -53,3 +55,38 @@ def test_only_a_missing_table_reads_as_none(spark, tmp_path):
     with pytest.raises(Exception) as error:
         read_if_present(spark, str(tmp_path / "broken")).count()
     assert not isinstance(error.value, AttributeError | AnalysisException)
+
+
+def test_constraints_are_counted_in_one_pass_over_each_table(spark):
+    shop = ShopBuilder().snapshot("products", product(1, 1, price=-5), product(2, 1), product(2, 1))
+    shop.snapshot("order_items", line(1, 1, 1, 0, -1), line(2, 1, 1, 3, 1)).snapshot("orders", order(1, 1, "lost", 1))
+    shop.snapshot("payments", payment(1, 1, -1, "succeeded"), payment(2, 1, 1, "odd", method="shells"))
+    shop.change("products", "I", L0 + 1, {"product_id": 3, "sku": "SKU-1", "name": "x", "category_id": 1, "price_cents": 1})
+    report = quality_jobs.check_constraints(spark, shop.write(spark))
+    broken = {r["rule"]: r["violations"] for r in report.collect() if r["violations"]}
+    assert broken.pop("products.sku_unique") == 2
+    assert set(broken) - {"products.not_null"} == {
+        "products.price_nonnegative", "order_items.price_nonnegative", "order_items.quantity_positive",
+        "orders.status_allowed", "payments.amount_nonnegative", "payments.status_allowed", "payments.method_allowed",
+    }
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation [_table#") == len(TABLES)
+
+
+def test_a_changed_gold_row_is_reported_and_listed(spark, tmp_path):
+    shop = ShopBuilder().snapshot("customers", customer(1), customer(2, "b@example.com"))
+    shop.snapshot("categories", category(1, "Tools")).snapshot("products", product(1, 1))
+    shop.snapshot("orders", order(1, 1, "paid", 300), order(2, 1, "cancelled", 900), order(3, 1, "paid", 101))
+    shop.snapshot("order_items", line(1, 1, 1, 3, 100), line(2, 2, 1, 9, 100)).snapshot("payments", payment(1, 1, 300, "succeeded"))
+    root = shop.write(spark)
+    ltv = business.customer_ltv(spark, root)
+    views = {"customer_ltv": ltv, "orders_enriched": business.orders_enriched(spark, root)}
+    views["daily_revenue_by_category"] = business.daily_revenue_by_category(spark, root)
+    same = quality_jobs.compare_views(ShopMirror(spark, root), views, f"{tmp_path}/same")
+    assert {(r.view_name, r.expected_rows, r.verdict) for r in same.collect()} == {
+        ("customer_ltv", 2, "MATCH"), ("orders_enriched", 3, "MATCH"), ("daily_revenue_by_category", 1, "MATCH"),
+    }
+    views["customer_ltv"] = ltv.replace(401, 1301, ["lifetime_value_cents"])
+    changed = quality_jobs.compare_views(ShopMirror(spark, root), views, f"{tmp_path}/changed")
+    assert {r.view_name: (r.missing_rows, r.extra_rows, r.verdict) for r in changed.collect()}["customer_ltv"] == (1, 1, "DIFF")
+    listed = spark.read.parquet(f"{tmp_path}/changed/differences/customer_ltv").collect()
+    assert {(r.side, r.lifetime_value_cents) for r in listed} == {("expected_only", 401), ("actual_only", 1301)}

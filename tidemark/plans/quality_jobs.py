@@ -15,7 +15,7 @@ from tidemark.config import (
     SNAPSHOT_LSN,
     TABLES,
 )
-from tidemark.operators import gold, quality
+from tidemark.operators import quality
 from tidemark.operators.quarantine import quarantine
 from tidemark.operators import versions as V
 from tidemark.plans.business import daily_revenue_from
@@ -88,37 +88,35 @@ def propagated(source: ShopMirror, mirror: SilverMirror) -> DataFrame:
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the source's rules in current state, one row per rule (0 included)."""
     m = _m(spark, root)
-    cur = {t: m.current(t) for t in TABLES}
-    rules = [
-        quality.shared_value_rule(cur["customers"], "customers.email_unique", "email"),
-        quality.shared_value_rule(cur["products"], "products.sku_unique", "sku"),
-        quality.shared_value_rule(cur["categories"], "categories.name_unique", "name"),
-        quality.count_rule(cur["products"], "products.price_nonnegative", F.col("price_cents") < 0),
-        quality.count_rule(cur["order_items"], "order_items.price_nonnegative", F.col("unit_price_cents") < 0),
-        quality.count_rule(cur["payments"], "payments.amount_nonnegative", F.col("amount_cents") < 0),
-        quality.count_rule(cur["order_items"], "order_items.quantity_positive", F.col("quantity") <= 0),
-        quality.count_rule(
-            cur["orders"], "orders.status_allowed", F.coalesce(~F.col("status").isin(ORDER_STATUSES), F.lit(True))
-        ),
-        quality.count_rule(
-            cur["payments"],
-            "payments.status_allowed",
-            F.coalesce(~F.col("status").isin(PAYMENT_STATUSES), F.lit(True)),
-        ),
-        quality.count_rule(
-            cur["payments"],
-            "payments.method_allowed",
-            F.coalesce(~F.col("method").isin(PAYMENT_METHODS), F.lit(True)),
-        ),
-    ]
+    unique = {
+        "customers": {"customers.email_unique": "email"},
+        "products": {"products.sku_unique": "sku"},
+        "categories": {"categories.name_unique": "name"},
+    }
+    broken = {
+        "products": {"products.price_nonnegative": F.col("price_cents") < 0},
+        "order_items": {
+            "order_items.price_nonnegative": F.col("unit_price_cents") < 0,
+            "order_items.quantity_positive": F.col("quantity") <= 0,
+        },
+        "orders": {"orders.status_allowed": _not_in("status", ORDER_STATUSES)},
+        "payments": {
+            "payments.amount_nonnegative": F.col("amount_cents") < 0,
+            "payments.status_allowed": _not_in("status", PAYMENT_STATUSES),
+            "payments.method_allowed": _not_in("method", PAYMENT_METHODS),
+        },
+    }
+    parts = []
     for t, spec in TABLES.items():
         # Columns added after the snapshot are nullable at the source.
-        cols = spec.column_names
-        rules.append(quality.count_rule(cur[t], f"{t}.not_null", quality.not_null_violation(spec, cols)))
-    out = rules[0]
-    for r in rules[1:]:
-        out = out.unionByName(r)
-    return out
+        rules = broken.get(t, {}) | {f"{t}.not_null": quality.not_null_violation(spec, spec.column_names)}
+        parts.append(quality.rule_counts(m.current(t), rules, unique.get(t)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _not_in(column: str, allowed) -> Column:
+    """True where the value is NULL or not among the allowed ones."""
+    return F.coalesce(~F.col(column).isin(allowed), F.lit(True))
 
 
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -282,67 +280,89 @@ VERIFY_MIRROR_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
-class _ReplayedState:
-    """Current state of the stand-in source, shaped like a mirror state."""
-
-    def __init__(self, m: ShopMirror):
-        self.m = m
-        self.spark = m.spark
-
-    def current(self, table: str, upto: int | None = None) -> DataFrame:
-        return replayed_source(self.m, table)
+# The business tables stated once more, in SQL over the source's rows: the gold operators
+# take no part, so a fault in one of their rules shows as a difference.  Orders of one
+# customer, and lines of one product, are dealt over eight shares.
+EXPECTED_GOLD_SQL = {
+    "orders_enriched": """
+        SELECT o.order_id, o.customer_id, coalesce(c.email, '') AS customer_email,
+               coalesce(c.country, '') AS customer_country, o.status, CAST(o.order_total_cents AS BIGINT) AS order_total_cents,
+               coalesce(i.n, 0) AS item_count, coalesce(i.units, 0) AS units, coalesce(i.cents, 0) AS items_total_cents,
+               coalesce(p.cents, 0) AS paid_cents, o.created_at, o.updated_at
+        FROM {orders} o
+        LEFT JOIN (SELECT order_id, count(*) AS n, sum(CAST(quantity AS BIGINT)) AS units,
+                          sum(CAST(quantity AS BIGINT) * unit_price_cents) AS cents
+                   FROM {order_items} GROUP BY order_id) i ON i.order_id = o.order_id
+        LEFT JOIN (SELECT order_id, sum(CAST(amount_cents AS BIGINT)) AS cents
+                   FROM {payments} WHERE status = 'succeeded' GROUP BY order_id) p ON p.order_id = o.order_id
+        LEFT JOIN (SELECT *, explode(sequence(0, 7)) AS share FROM {customers}) c
+               ON c.customer_id = o.customer_id AND c.share = pmod(hash(o.order_id), 8)""",
+    "customer_ltv": """
+        SELECT c.customer_id, c.email, c.country, coalesce(o.n, 0) AS orders, coalesce(o.cents, 0) AS lifetime_value_cents,
+               coalesce(o.cents DIV o.n, 0) AS avg_order_value_cents, o.first_order_at, o.last_order_at
+        FROM {customers} c
+        LEFT JOIN (SELECT customer_id, count(*) AS n, sum(CAST(order_total_cents AS BIGINT)) AS cents,
+                          min(created_at) AS first_order_at, max(created_at) AS last_order_at
+                   FROM {orders} WHERE status <> 'cancelled' GROUP BY customer_id) o ON o.customer_id = c.customer_id""",
+    "daily_revenue_by_category": """
+        SELECT date_from_unix_date(CAST(floor(unix_seconds(o.created_at) / 86400) AS INT)) AS day, k.name AS category,
+               count(DISTINCT o.order_id) AS orders, sum(CAST(i.quantity AS BIGINT)) AS units,
+               sum(CAST(i.quantity AS BIGINT) * i.unit_price_cents) AS revenue_cents
+        FROM {order_items} i
+        JOIN {orders} o ON o.order_id = i.order_id AND o.status <> 'cancelled'
+        JOIN (SELECT *, explode(sequence(0, 7)) AS share FROM {products}) p
+          ON p.product_id = i.product_id AND p.share = pmod(hash(i.order_id), 8)
+        JOIN {categories} k ON k.category_id = p.category_id
+        GROUP BY 1, 2""",
+}
 
 
 def expected_views(m: ShopMirror) -> dict[str, DataFrame]:
-    """The three business views recomputed from the stand-in source."""
-    s = _ReplayedState(m)
+    """The three business views computed in SQL from the stand-in source."""
+    source = {t: replayed_source(m, t) for t in TABLES}
     return {
-        "orders_enriched": gold.orders_enriched(
-            s.current("orders"), s.current("customers"), s.current("order_items"), s.current("payments")
-        ),
-        "customer_ltv": gold.customer_ltv(s.current("customers"), s.current("orders")),
-        "daily_revenue_by_category": gold.daily_revenue_by_category(
-            s.current("order_items"), s.current("orders"), s.current("products"), s.current("categories")
-        ),
+        name: m.spark.sql(sql, **{t: df for t, df in source.items() if f"{{{t}}}" in sql})
+        for name, sql in EXPECTED_GOLD_SQL.items()
     }
 
 
 def verify_gold_views(spark: SparkSession, root: str) -> DataFrame:
     """Each published business table checked row for row against a recomputation.
 
-    The views are published by one refresh cycle, then compared on every
-    column as multisets; the differing rows of a view that does not match
-    are written beside the report.
+    The views are published by one refresh cycle, then compared with SQL over the source.
     """
     m = _m(spark, root)
     base = run_folder(spark, "verify_gold_views")
     refresh_views(m, f"{base}/gold", f"{base}/refresh_log")
-    expected = expected_views(m)
-    parts = []
-    for name in VIEW_NAMES:
-        actual = read_view(spark, f"{base}/gold", name)
-        exp = expected[name]
-        cols = exp.columns
-        counts = quality.difference_counts(exp, actual.select(*cols), cols)
-        parts.append(counts.withColumn("view_name", F.lit(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    report = out.select(
+    return compare_views(m, {name: read_view(spark, f"{base}/gold", name) for name in VIEW_NAMES}, base)
+
+
+def compare_views(source: ShopMirror, published: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Compare views with the source on every column, as multisets: one row and verdict per view.
+
+    Writes the report to ``folder``/report, and the differing rows of each view that does
+    not match to ``folder``/differences/<view>.
+    """
+    expected = expected_views(source)
+    counts = [
+        quality.difference_counts(expected[name], actual, expected[name].columns).withColumn("view_name", F.lit(name))
+        for name, actual in published.items()
+    ]
+    same = (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0)
+    report = reduce(DataFrame.unionByName, counts).select(
         "view_name",
         "expected_rows",
         "actual_rows",
         "missing_rows",
         "extra_rows",
-        F.when((F.col("missing_rows") == 0) & (F.col("extra_rows") == 0), F.lit("MATCH"))
-        .otherwise(F.lit("DIFF"))
-        .alias("verdict"),
+        F.when(same, F.lit("MATCH")).otherwise(F.lit("DIFF")).alias("verdict"),
     )
+    report.write.parquet(f"{folder}/report")
+    report = source.spark.read.schema(report.schema).parquet(f"{folder}/report")
     for row in report.where(F.col("verdict") == "DIFF").select("view_name").collect():
         name = row["view_name"]
-        exp = expected[name]
-        actual = read_view(spark, f"{base}/gold", name).select(*exp.columns)
-        quality.reconcile_rows(exp, actual, exp.columns).write.parquet(f"{base}/differences/{name}")
+        differing = quality.reconcile_rows(expected[name], published[name], expected[name].columns)
+        differing.write.parquet(f"{folder}/differences/{name}")
     return report
 
 
@@ -351,7 +371,6 @@ def quarantine_bad_changes(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(_m(spark, root).feed, TABLES)
 
 
-
 def gold_convergence(spark: SparkSession, root: str) -> DataFrame:
     """From which confirmed sync position on customer lifetime value stopped changing.
 
