@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrow_text import pieces
 from tidemark.llm.sentencepiece import PieceModel, encoder_for, load_pieces
+from tidemark.llm.storage import stored
 
 #: Lengths whose sums are taken in one task.
 _SPAN = 4096
@@ -46,6 +47,8 @@ def context_table(histogram: DataFrame) -> DataFrame:
     For a limit between two rows, take the row below: each further token of context adds
     `docs_longer` to `kept_tokens`, and the other columns are the same.  No documents, no rows.
     """
+    # Read twice below; without this, every text would be encoded twice.
+    histogram = stored(histogram, "length-histogram")
     rows = histogram.withColumn("span", F.floor(F.col("length") / _SPAN)).withColumn("tokens", F.col("length") * F.col("n_docs"))
     # Suffix sums within a span of lengths, then over the few spans.
     within = Window.partitionBy("span").orderBy(F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
