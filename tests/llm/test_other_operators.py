@@ -6,7 +6,8 @@ from tests.llm.texts import ODD, frame, invented
 from tidemark.llm.licenses import TEMPLATES, scan_licenses
 from tidemark.llm.main_text import extract_main_text, fit_labeller
 from tidemark.llm.nearest import nearest, usable_vectors
-from tidemark.llm.pseudo_likelihood import fit_windows, score_texts, window_counts
+from tidemark.llm.pseudo_likelihood import PRIOR, score_texts
+from tidemark.llm.sentencepiece import encode_texts, load_pieces
 
 
 def test_neighbours_reach_the_true_ones(spark):
@@ -42,13 +43,52 @@ def test_license_notices_are_found_whole_and_changed(spark):
 
 def test_likely_texts_score_higher(spark):
     corpus = frame(spark, ["abababab abab ababab"] * 200 + ODD[:6])
-    weights = fit_windows(window_counts(corpus), passes=6)
-    rows = {row.id: row for row in score_texts(frame(spark, ["abab ababab", "aabb qqzzkk", None, "", "abab ababab"]), weights).collect()}
+    texts = frame(spark, ["abab ababab", "aabb qqzzkk", None, "", "abab ababab"])
+    rows = {row.id: row for row in score_texts(texts, load_pieces(), corpus).collect()}
     assert rows[0].log_likelihood > rows[1].log_likelihood
     assert rows[0].log_likelihood == rows[4].log_likelihood
     assert (rows[2].n_tokens, rows[2].log_likelihood, rows[3].n_tokens) == (0, 0.0, 0)
 
 
+def test_fluent_texts_score_higher_than_scrambled_ones_in_every_script(spark):
+    # Sentences made up for the test, and the same characters in another order.
+    fluent = ["мама мыла раму утром", "η γάτα κοιμάται εδώ", "今天天气很好我们去公园", "call 112 or 911; (not 119)"]
+    scrambled = ["".join(np.random.default_rng(3).permutation(list(text))) for text in fluent]
+    corpus = frame(spark, fluent * 50)
+    rows = {row.id: row.log_likelihood / row.n_tokens for row in score_texts(frame(spark, fluent + scrambled), load_pieces(), corpus).collect()}
+    assert all(rows[i] > rows[i + len(fluent)] + 1 for i in range(len(fluent)))
+
+
+def test_each_token_is_predicted_from_all_other_windows(spark):
+    model = load_pieces()
+    texts = [invented(40, i, "abc") for i in range(30)] + ["水と火", None, ""] * 2
+    cut = []
+    for row in encode_texts(frame(spark, texts), model).orderBy("doc_id").collect():
+        tokens = []
+        for piece in row.pieces or []:
+            if piece in model.byte_ids and model.byte_ids.index(piece) & 0xC0 == 0x80:
+                tokens[-1] += (piece,)
+            else:
+                tokens.append((piece,))
+        cut.append(tokens)
+    windows = [[*zip(["", *t], t, [*t[1:], ""])] for t in cut]
+    every = [w for text in windows for w in text]
+
+    def log_probability(window):
+        among = every.copy()
+        among.remove(window)
+        count = lambda *at: sum(all(w[i] == window[i] for i in at) for w in among)
+        alone = (count(1) + 1) / (len(among) + len(model.surface))
+        after = (count(0, 1) + PRIOR * alone) / (count(0) + PRIOR)
+        before = (count(1, 2) + PRIOR * alone) / (count(2) + PRIOR)
+        return np.log((count(0, 1, 2) + PRIOR * (after + before) / 2) / (count(0, 2) + PRIOR))
+
+    logs = {w: log_probability(w) for w in set(every)}
+    found = {row.id: row for row in score_texts(frame(spark, texts).repartition(4), model).collect()}
+    assert [found[i].n_tokens for i in range(len(texts))] == [len(w) for w in windows]
+    assert np.allclose([found[i].log_likelihood for i in range(len(texts))], [sum(logs[w] for w in text) for text in windows])
+
+
 def test_main_text_leaves_boilerplate_out(spark):
     # Pages made up for the test.
     page = lambda i, more="": (

@@ -1,11 +1,14 @@
 """Scores texts by a masked language model: how well both sides of each token predict it.
 
-Tokens are the bytes of the text in 32 classes (letters without case, digits, punctuation,
-space, parts of non-ASCII characters).  The corpus is first reduced to the counts of all
-its five-token windows, a table spread over the cluster.  A small network learns from
-every window of it: tasks take gradient steps on their own share, and their weights are
-averaged after each pass.  A text's score is the sum of the logarithms of each token's
-probability given the two tokens on either side.
+Tokens are SentencePiece pieces; a character without a piece is one token, whatever its
+number of bytes.  The model is the corpus itself: the counts of every window of a token and
+its neighbours, and of every part of such a window.  A token's probability given both
+neighbours is smoothed by those given one of them, and these by its overall frequency.
+A text's score is the sum of the logarithms over all its tokens.
+
+The counts grow with the corpus, so no process holds them all.  Texts are encoded once, in
+chunks.  Each chunk sends its different windows and their parts, dealt by hash, to where
+they are added up, and gets back the counts of just those.
 """
 
 from __future__ import annotations
@@ -14,154 +17,217 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrow_text import pieces, utf8_rows
+from tidemark.llm.arrow_text import pieces
+from tidemark.llm.sentencepiece import PieceModel, encoder_for, load_pieces
 from tidemark.llm.storage import stored
 
-CLASSES, SIDE, HIDDEN = 32, 2, 48
-_SHIFTS = np.array([20, 15, 5, 0])  # of the four neighbours in a window's code; the token itself is at 10
-
-Weights = list[np.ndarray]
-
-
-def _classes() -> np.ndarray:
-    table = np.full(256, 28, np.int32)
-    table[[32, *range(9, 14)]] = 0
-    for i in range(26):
-        table[ord("a") + i] = table[ord("A") + i] = 1 + i
-    table[48:58] = 27
-    table[0x80:0xC0] = 29 + (np.arange(64) & 1)
-    table[0xC0:] = 31
-    return table
-
-
-def _windows(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The code of the window around each token, and where each text begins; beyond a text's ends lies space."""
-    data, bounds = utf8_rows(texts)
-    tokens, bounds = table[data[bounds[0] : bounds[-1]]], bounds - bounds[0]
-    codes = tokens << 10
-    for away, before, after in ((1, 15, 5), (2, 20, 0)):
-        for shift, neighbours, edges in ((before, np.roll(tokens, away), bounds[:-1]), (after, np.roll(tokens, -away), bounds[1:] - away)):
-            for i in range(away):
-                near = edges + i
-                neighbours[near[(near >= 0) & (near < len(tokens))]] = 0
-            codes |= neighbours << shift
-    return codes, bounds
-
+#: Tokens of a chunk, unless one text has more.
+CHUNK = 4_000_000
+#: The weight of the smoother estimate, in occurrences.
+PRIOR = 5.0
+_EDGE, _FIRST = 1, 2  # what lies beyond a text's ends, the first real token; 0 stands for any
+_BITS, _BUCKET_BITS = 21, 10
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_ONE = (1 << _BITS) - 1
+_LEFT, _OWN, _RIGHT = _ONE << 2 * _BITS, _ONE << _BITS, _ONE
+#: The parts of a window that are counted, from the whole window down to none of it (all tokens).
+_PARTS = (_LEFT | _OWN | _RIGHT, _LEFT | _RIGHT, _LEFT | _OWN, _LEFT, _OWN | _RIGHT, _RIGHT, _OWN, 0)
+
+
+def whole_characters(tokens: np.ndarray, sizes: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces numbered from `_FIRST`, with the bytes of each character without a piece joined into one token."""
+    byte_of = np.full(len(model.surface), -1)
+    byte_of[list(model.byte_ids)] = np.arange(256)
+    spelled = byte_of[tokens]
+    joined = tokens.astype(np.int32) + _FIRST
+    if not (spelled >= 0).any():
+        return joined, sizes
+    first = np.flatnonzero((spelled >= 0) & (spelled & 0xC0 != 0x80))
+    lead = spelled[first]
+    more = (lead >= 0xC0).astype(int) + (lead >= 0xE0) + (lead >= 0xF0)
+    code = np.where(more > 0, lead & (0x3F >> more), lead)
+    for i in (1, 2, 3):
+        some = more >= i
+        code[some] = code[some] << 6 | spelled[first[some] + i] & 0x3F
+    joined[first] = _FIRST + len(model.surface) + code
+    kept = (spelled < 0) | (spelled & 0xC0 != 0x80)
+    ends = np.append(0, np.cumsum(kept))[np.append(0, np.cumsum(sizes))]
+    return joined[kept], np.diff(ends)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, those of equal weight side by side."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T), codec="zstd", asbytes=True) if len(numbers) else b""
+
+
+def _unpacked(data: bytes, count: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    if not count:
+        return np.empty(0, kind)
+    planes = np.frombuffer(pa.decompress(data, count * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, count).T).view(kind).ravel()
+
+
+def encoded_chunks(documents: DataFrame, model: PieceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(chunk, ids, sizes, n_tokens, tokens): all texts as tokens, many to a row."""
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
-def window_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """(code, n): how often each window of five tokens occurs in the whole corpus."""
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, task, made = encoder_for(model), TaskContext.get().partitionId(), 0
+        ids, sizes, tokens, held = [], [], [], 0
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _classes()
-        codes, counts = np.empty(0, np.int32), np.empty(0, np.int64)
-        for whole in batches:
-            for batch in pieces(whole, "text", 4 << 20):
-                new, n = np.unique(_windows(batch.column("text"), table)[0], return_counts=True)
-                codes, place = np.unique(np.concatenate([codes, new]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, n]), len(codes)).astype(np.int64)
-        for start in range(0, len(codes), 100_000):
-            part = slice(start, start + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(codes[part], pa.int32()), pa.array(counts[part])], ["code", "n"])
-
-    texts = documents.select(F.col(text_column).cast("string").alias("text"))
-    return texts.mapInArrow(counted, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def _initial() -> Weights:
-    random = np.random.default_rng(7)
-    shapes = ((len(_SHIFTS) * CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
-    return [(random.standard_normal(s) * 0.1 if len(s) == 2 else np.zeros(s)).astype(np.float32) for s in shapes]
-
-
-def _forward(weights: Weights, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    inner, inner_bias, outer, outer_bias = weights
-    inputs = ((codes[:, None] >> _SHIFTS) & (CLASSES - 1)) + np.arange(len(_SHIFTS)) * CLASSES
-    hidden = np.tanh(inner[inputs].sum(axis=1) + inner_bias)
-    raw = hidden @ outer + outer_bias
-    raw -= raw.max(axis=1, keepdims=True)
-    return inputs, hidden, raw - np.log(np.exp(raw).sum(axis=1, keepdims=True))
-
-
-def _trained(weights: Weights, codes: np.ndarray, counts: np.ndarray, rate: float) -> Weights:
-    """One pass of Adam over weighted windows in a fixed random order."""
-    weights = [w.copy() for w in weights]
-    mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    order = np.random.default_rng(len(codes)).permutation(len(codes))
-    for step, start in enumerate(range(0, len(codes), 2048), 1):
-        some = order[start : start + 2048]
-        inputs, hidden, logs = _forward(weights, codes[some])
-        share = (counts[some] / counts[some].sum()).astype(np.float32)[:, None]
-        error = np.exp(logs)
-        error[np.arange(len(some)), (codes[some] >> 10) & (CLASSES - 1)] -= 1
-        error *= share
-        back = (error @ weights[2].T) * (1 - hidden**2)
-        seen = np.zeros((len(some), len(weights[0])), np.float32)
-        np.put_along_axis(seen, inputs, 1, axis=1)
-        for i, slope in enumerate((seen.T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0))):
-            mean[i] += 0.1 * (slope - mean[i])
-            square[i] += 0.01 * (slope**2 - square[i])
-            weights[i] -= rate * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.99**step)) + 1e-8)
-    return weights
-
-
-def fit_windows(counts: DataFrame, passes: int = 3, rate: float = 0.01) -> Weights:
-    """Train on every window of the corpus; the driver only ever holds averaged weights."""
-    weights = _initial()
-    shapes = [w.shape for w in weights]
-    for turn in range(passes):
-        start = weights
-
-        def taught(batches: Iterator[pa.RecordBatch], start=start, rate=rate / (1 + 2 * turn)) -> Iterator[pa.RecordBatch]:
-            own, total = start, 0
-            for batch in batches:
-                codes, n = batch.column("code").to_numpy(), batch.column("n").to_numpy()
-                if len(codes):
-                    own, total = _trained(own, codes, n, rate), total + int(n.sum())
-            flat = np.concatenate([w.ravel() for w in own]).astype(np.float64) * total
-            place = pa.array(np.arange(len(flat), dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([place, pa.array(flat), pa.array(np.full(len(flat), total, np.int64))], ["place", "value", "total"])
-
-        taught_weights = counts.mapInArrow(taught, "place int, value double, total long").groupBy("place")
-        rows = taught_weights.agg(F.sum("value").alias("value"), F.sum("total").alias("total")).orderBy("place").collect()
-        if not rows or not rows[0]["total"]:
-            return weights
-        flat = np.array([row["value"] / row["total"] for row in rows], np.float32)
-        parts = np.split(flat, np.cumsum([int(np.prod(s)) for s in shapes])[:-1])
-        weights = [part.reshape(s) for part, s in zip(parts, shapes)]
-    return weights
-
-
-def score_texts(documents: DataFrame, weights: Weights, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, n_tokens, log_likelihood) for every row.
-
-    The sum runs over all tokens of the whole text; null and empty texts have no tokens
-    and the sum 0.  Repeated rows each give a row.
-    """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+        def chunk() -> pa.RecordBatch:
+            every = pa.concat_arrays(ids)
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(every)], pa.int32()), x) for x in (every, pa.array(np.concatenate(sizes), pa.int64()))]
+            row = [pa.array([task << 32 | made]), *lists, pa.array([held]), pa.array([_packed(np.concatenate(tokens))], pa.binary())]
+            return pa.RecordBatch.from_arrays(row, ["chunk", "ids", "sizes", "n_tokens", "tokens"])
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _classes()
         for whole in batches:
             for batch in pieces(whole, "text", 2 << 20):
-                codes, bounds = _windows(batch.column("text"), table)
-                windows, place = np.unique(codes, return_inverse=True)
-                logs = np.empty(len(windows))
-                for start in range(0, len(windows), 20_000):
-                    some = windows[start : start + 20_000]
-                    logs[start : start + 20_000] = _forward(weights, some)[2][np.arange(len(some)), (some >> 10) & (CLASSES - 1)]
-                sums = np.append(0, np.cumsum(logs[place]))[bounds]
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(bounds)), pa.array(np.diff(sums))], ["id", "n_tokens", "log_likelihood"])
+                found, lengths = encoder.encode(batch.column("text").fill_null("").cast(pa.binary()).to_pylist())
+                found, lengths = whole_characters(found, lengths, model)
+                if held and held + len(found) > CHUNK:
+                    yield chunk()
+                    ids, sizes, tokens, held, made = [], [], [], 0, made + 1
+                ids.append(batch.column("id"))
+                sizes.append(lengths)
+                tokens.append(found)
+                held += len(found)
+        if ids:
+            yield chunk()
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(encoded, f"chunk long, ids array<{kind}>, sizes array<long>, n_tokens long, tokens binary")
+
+
+def _windows(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each token with its neighbours, as one number."""
+    sizes = sizes[sizes > 0]
+    ends = np.cumsum(sizes)
+    windows = tokens.astype(np.int64) << _BITS
+    for away, edges, shift in ((1, ends - sizes, 2 * _BITS), (-1, ends - 1, 0)):
+        neighbours = np.roll(tokens, away).astype(np.int64)
+        neighbours[edges] = _EDGE
+        neighbours <<= shift
+        windows |= neighbours
+    return windows
+
+
+def _dealt_parts(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """All parts of different windows by bucket, the buckets, and for each kind of part its place for every window."""
+    parts, places, start = [], [], 0
+    for part in _PARTS:
+        found, place = np.unique(windows & part, return_inverse=True) if part != _PARTS[0] else (windows, np.arange(len(windows)))
+        parts.append(found)
+        places.append(place + start)
+        start += len(found)
+    parts = np.concatenate(parts)
+    buckets = (parts.view(np.uint64) * _MIX >> np.uint64(64 - _BUCKET_BITS)).astype(np.uint16)
+    order = np.argsort(buckets, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return parts[order], buckets[order], [rank[place] for place in places]
+
+
+def _part_counts(chunks: DataFrame, asked: bool, counted: bool) -> DataFrame:
+    """(bucket, chunk, size, parts, counts): the parts of each chunk's windows, dealt by hash.
+
+    `chunk` is null if no answer is wanted, all counts are 0 if the chunk is not of the corpus.
+    """
 
-    return rows.mapInArrow(scored, f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, log_likelihood double")
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                chunk, sizes, total, data = (batch.column(c)[row] for c in range(4))
+                tokens = _unpacked(data.as_py(), total.as_py(), np.int32)
+                windows, times = np.unique(_windows(tokens, sizes.values.to_numpy()), return_counts=True)
+                parts, buckets, places = _dealt_parts(windows)
+                counts = np.zeros(len(parts), np.int64)
+                if counted:
+                    for place in places:
+                        counts += np.bincount(place, times, len(parts)).astype(np.int64)
+                cuts = np.searchsorted(buckets, np.arange((1 << _BUCKET_BITS) + 1, dtype=np.uint16))
+                used = np.flatnonzero(np.diff(cuts))
+                spans = [slice(cuts[b], cuts[b + 1]) for b in used]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(used, pa.int32()),
+                        pa.array([chunk.as_py() if asked else None] * len(used), pa.int64()),
+                        pa.array(np.diff(cuts)[used], pa.int64()),
+                        pa.array([_packed(np.diff(parts[s], prepend=0)) for s in spans], pa.binary()),
+                        pa.array([_packed(counts[s]) for s in spans], pa.binary()),
+                    ],
+                    ["bucket", "chunk", "size", "parts", "counts"],
+                )
+
+    wanted = chunks.select("chunk", "sizes", "n_tokens", "tokens")
+    return wanted.mapInArrow(dealt, "bucket int, chunk long, size long, parts binary, counts binary")
+
+
+def _added_up(table: pa.Table) -> pa.Table:
+    """The counts in the whole corpus of what each chunk sent to one bucket."""
+    chunks, sizes = table["chunk"].to_pylist(), table["size"].to_pylist()
+    unpack = lambda name: [_unpacked(data, n, np.int64) for data, n in zip(table[name].to_pylist(), sizes)]
+    parts, place = np.unique(np.concatenate([np.cumsum(steps) for steps in unpack("parts")]), return_inverse=True)
+    totals = np.zeros(len(parts), np.int64)
+    np.add.at(totals, place, np.concatenate(unpack("counts")))
+    answers = np.split(totals[place], np.cumsum(sizes)[:-1])
+    rows = [(chunk, len(a), _packed(a)) for chunk, a in zip(chunks, answers) if chunk is not None]
+    columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+    bucket = pa.array([table["bucket"][0].as_py()] * len(rows), pa.int32())
+    return pa.table([columns[0], bucket, *columns[1:]], ["chunk", "bucket", "size", "counts"])
+
+
+def log_probabilities(counts: list[np.ndarray], vocabulary: int) -> np.ndarray:
+    """The logarithm of each token's probability between its neighbours, from the counts of the parts of its window."""
+    both_own, both, left_own, left, own_right, right, own, every = counts
+    alone = (own + 1) / (every + vocabulary)
+    after = (left_own + PRIOR * alone) / (left + PRIOR)
+    before = (own_right + PRIOR * alone) / (right + PRIOR)
+    return np.log((both_own + PRIOR * (after + before) / 2) / (both + PRIOR))
+
+
+def score_texts(
+    documents: DataFrame, model: PieceModel, corpus: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """(id, n_tokens, log_likelihood) for every row, under a model of `corpus`.
+
+    Without a corpus the documents are their own, and each token is predicted from all
+    others: its own occurrence is not counted.  The sum runs over all tokens of the whole
+    text; null and empty texts have no tokens and the sum 0.  Repeated rows each give a row.
+    """
+    chunks = stored(encoded_chunks(documents, model, id_column, text_column), "encoded-texts")
+    sent = _part_counts(chunks, asked=True, counted=corpus is None)
+    if corpus is not None:
+        sent = sent.unionByName(_part_counts(encoded_chunks(corpus, model, id_column, text_column), asked=False, counted=True))
+    answers = sent.groupBy("bucket").applyInArrow(_added_up, "chunk long, bucket int, size long, counts binary")
+    itself, vocabulary = int(corpus is None), len(model.surface)
+    kind = chunks.schema["ids"].dataType.elementType.simpleString()
+
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = texts.combine_chunks()
+        ids, sizes = texts["ids"].combine_chunks().flatten(), texts["sizes"].combine_chunks().flatten().to_numpy()
+        sums = np.zeros(len(sizes))
+        if sizes.any():
+            tokens = _unpacked(texts["tokens"][0].as_py(), texts["n_tokens"][0].as_py(), np.int32)
+            windows, place = np.unique(_windows(tokens, sizes), return_inverse=True)
+            answers = answers.sort_by("bucket")
+            counts = np.concatenate([_unpacked(data, n, np.int64) for data, n in zip(answers["counts"].to_pylist(), answers["size"].to_pylist())])
+            logs = log_probabilities([counts[p] - itself for p in _dealt_parts(windows)[2]], vocabulary)
+            filled = np.flatnonzero(sizes)
+            sums[filled] = np.add.reduceat(logs[place], (np.cumsum(sizes) - sizes)[filled])
+        return pa.table([ids, pa.array(sizes, pa.int64()), pa.array(sums)], ["id", "n_tokens", "log_likelihood"])
+
+    together = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    return together.applyInArrow(scored, f"id {kind}, n_tokens long, log_likelihood double")
 
 
 def likelihood_report(spark, root: str) -> DataFrame:
     """Pseudo-log-likelihood of every document, in total and per token, under a model of the corpus itself."""
-    documents = spark.read.parquet(f"{root}/documents.parquet")
-    weights = fit_windows(stored(window_counts(documents), "window-counts"))
-    scores = score_texts(documents, weights)
+    scores = score_texts(spark.read.parquet(f"{root}/documents.parquet"), load_pieces())
     per_token = F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))
     return scores.select(F.col("id").alias("doc_id"), "n_tokens", "log_likelihood", per_token.alias("mean_log_likelihood"))
