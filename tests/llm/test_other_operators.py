@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 from tests.llm.texts import ODD, frame, invented
-from tidemark.llm.licenses import TEMPLATES, scan_licenses
+from tidemark.llm.licenses import TEMPLATES, find_notices, scan_licenses
 from tidemark.llm.main_text import extract_main_text, fit_labeller
 from tidemark.llm.nearest import nearest, usable_vectors
 from tidemark.llm.pseudo_likelihood import PRIOR, score_texts
@@ -41,6 +43,14 @@ def test_license_notices_are_found_whole_and_changed(spark):
     assert not any(found[i] for i in range(3, len(texts)))
 
 
+def test_notices_exactly_at_the_least_coverage_are_found():
+    short, long = "Released under the MIT License", TEMPLATES["ISC"]
+    templates = {"short": short.lower().split(), "long": re.findall("[a-z]+", long.lower())}
+    changed = long.replace("modify", "change").replace("purpose", "use").replace("fee", "charge").replace("hereby", "herewith")
+    found = find_notices(f"Licensed under the MIT License. {changed}", templates, 80)
+    assert [(n["license"], n["coverage"]) for n in found] == [("short", 0.8), ("long", 0.8)]
+
+
 def test_likely_texts_score_higher(spark):
     corpus = frame(spark, ["abababab abab ababab"] * 200 + ODD[:6])
     texts = frame(spark, ["abab ababab", "aabb qqzzkk", None, "", "abab ababab"])

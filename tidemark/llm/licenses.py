@@ -74,8 +74,8 @@ def align(template: list[str], text: list[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def find_notices(text: str, templates: Mapping[str, list[str]], least: float) -> list[dict]:
-    """Every notice in a text that covers `least` of its template, in order of place.
+def find_notices(text: str, templates: Mapping[str, list[str]], least: int) -> list[dict]:
+    """Every notice in a text that covers `least` per cent of its template, in order of place.
 
     Where notices of several templates overlap, the one with the most matched words stays.
     """
@@ -86,10 +86,11 @@ def find_notices(text: str, templates: Mapping[str, list[str]], least: float) ->
     known = Counter(w for w in spelled if w in vocabulary)
     found = []
     for name, template in templates.items():
-        if sum(w in known for w in template) < least * len(template):
+        needed = -(-least * len(template) // 100)
+        if sum(w in known for w in template) < needed:
             continue
-        # A notice that is `least` whole holds one of any so many different words.
-        spare = int((1 - least) * len(template)) + 1
+        # A notice with the needed words holds one of any so many different words.
+        spare = len(template) - needed + 1
         rare = set(sorted(set(template), key=lambda w: (known[w], w))[:spare])
         past = -1
         for at in (i for i, w in enumerate(spelled) if w in rare):
@@ -97,7 +98,7 @@ def find_notices(text: str, templates: Mapping[str, list[str]], least: float) ->
                 continue
             first = max(at - len(template), past + 1, 0)
             matched = align(template, spelled[first : at + len(template)])
-            if len(matched) >= least * len(template):
+            if len(matched) >= needed:
                 start, past = first + matched[0][1], first + matched[-1][1]
                 found.append((len(matched), {"license": name, "coverage": len(matched) / len(template), "start": tokens[start].start(), "end": tokens[past].end()}))
     kept: list[dict] = []
@@ -108,10 +109,12 @@ def find_notices(text: str, templates: Mapping[str, list[str]], least: float) ->
 
 
 def scan_licenses(
-    documents: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """(id, notices) for every row: the licence notices in its whole text.
 
+    A notice has at least `least` per cent of the words of its template.
+
     Positions count code points; the end is exclusive.  A null or empty text has no
     notices; repeated rows each give a row.
     """
