@@ -51,6 +51,25 @@ def test_notices_exactly_at_the_least_coverage_are_found():
     assert [(n["license"], n["coverage"]) for n in found] == [("short", 0.8), ("long", 0.8)]
 
 
+def test_variants_of_a_licence_are_told_apart():
+    templates = {name: re.findall(r"[^\W_]+", text.lower()) for name, text in TEMPLATES.items()}
+    gnu = "This work is licensed under the GNU {} Public License, version {}"
+    expected = {
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
+        "Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0": ["CC-BY-4.0", "CC-BY-SA-4.0"],
+        gnu.format("Lesser General", "3"): ["LGPL-3.0"],
+        gnu.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        gnu.format("Affero General", "3"): ["AGPL-3.0"],
+        gnu.format("General", "2"): ["GPL-2.0"],
+        gnu.format("General", "3.0"): ["GPL-3.0"],
+        "Released under the BSD License": [],
+        "Licensed under the Apache License, Version 2": ["Apache-2.0"],
+    }
+    assert {text: [n["license"] for n in find_notices(text, templates, 80)] for text in expected} == expected
+
+
 def test_likely_texts_score_higher(spark):
     corpus = frame(spark, ["abababab abab ababab"] * 200 + ODD[:6])
     texts = frame(spark, ["abab ababab", "aabb qqzzkk", None, "", "abab ababab"])

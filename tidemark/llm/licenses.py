@@ -25,14 +25,29 @@ TEMPLATES = {
     "files (the \"Software\"), to deal in the Software without restriction",
     "MIT (named)": "Released under the MIT License",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
     "conditions are met",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+TEMPLATES |= {
+    f"{short}-{version}": f"This work is licensed under the GNU {name} Public License, version {version.removesuffix('.0')}"
+    for short, name, versions in (
+        ("GPL", "General", ("2.0", "3.0")),
+        ("LGPL", "Library General", ("2.0",)),
+        ("LGPL", "Lesser General", ("2.1", "3.0")),
+        ("AGPL", "Affero General", ("3.0",)),
+    )
+    for version in versions
+}
+TEMPLATES |= {
+    f"CC-{kind}-{version}": f"Licensed under CC {kind} {version}"
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+}
+
+#: Words that tell one licence from another of nearly the same wording; version numbers do too, but for a zero.
+_TELLING = frozenset("mit apache mozilla gnu library lesser affero cc nc sa nd".split())
 
 _WORD = re.compile(r"[^\W_]+")
 FOUND_TYPE = "array<struct<license:string,coverage:double,start:int,end:int>>"
@@ -74,9 +89,30 @@ def align(template: list[str], text: list[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def _tells(word: str) -> bool:
+    return word in _TELLING or word.isdigit() and word != "0"
+
+
+def _same_licence(template: list[str], words: list[str], matched: list[tuple[int, int]], text: str, tokens: list[re.Match]) -> bool:
+    """Whether the telling words of a template all found their place, with no other telling word between them."""
+    telling = [i for i, word in enumerate(template) if _tells(word)]
+    if not telling:
+        return True
+    place = dict(matched)
+    if any(i not in place for i in telling):
+        return False
+    start, stop = place[telling[0]], place[telling[-1]] + 1
+    # The rest of a version number belongs to it.
+    while words[stop - 1].isdigit() and stop < len(words) and words[stop].isdigit() and text[tokens[stop - 1].end() : tokens[stop].start()] == ".":
+        stop += 1
+    return [word for word in words[start:stop] if _tells(word)] == [template[i] for i in telling]
+
+
 def find_notices(text: str, templates: Mapping[str, list[str]], least: int) -> list[dict]:
     """Every notice in a text that covers `least` per cent of its template, in order of place.
 
+    The words that tell licences apart must all be there, and no others between them.
+
     Where notices of several templates overlap, the one with the most matched words stays.
     """
     vocabulary = {word for template in templates.values() for word in template}
@@ -97,9 +133,9 @@ def find_notices(text: str, templates: Mapping[str, list[str]], least: int) -> l
             if at <= past:
                 continue
             first = max(at - len(template), past + 1, 0)
-            matched = align(template, spelled[first : at + len(template)])
-            if len(matched) >= needed:
-                start, past = first + matched[0][1], first + matched[-1][1]
+            matched = [(i, first + k) for i, k in align(template, spelled[first : at + len(template)])]
+            if len(matched) >= needed and _same_licence(template, spelled, matched, words, tokens):
+                start, past = matched[0][1], matched[-1][1]
                 found.append((len(matched), {"license": name, "coverage": len(matched) / len(template), "start": tokens[start].start(), "end": tokens[past].end()}))
     kept: list[dict] = []
     for _, notice in sorted(found, key=lambda f: (-f[0], -f[1]["coverage"], f[1]["start"])):
