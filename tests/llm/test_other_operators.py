@@ -6,7 +6,7 @@ import numpy as np
 
 from tests.llm.texts import ODD, frame, invented
 from tidemark.llm.licenses import TEMPLATES, find_notices, scan_licenses
-from tidemark.llm.main_text import extract_main_text, fit_labeller
+from tidemark.llm.main_text import extract_main_text, fit_labeller, split_blocks
 from tidemark.llm.nearest import nearest, usable_vectors
 from tidemark.llm.pseudo_likelihood import PRIOR, score_texts
 from tidemark.llm.sentencepiece import encode_texts, load_pieces
@@ -130,3 +130,12 @@ def test_main_text_leaves_boilerplate_out(spark):
     found = {row.id: row.text for row in extract_main_text(rows(odd), fit_labeller(rows(pages))).collect()}
     assert found[0] == f"{invented(5, 5001)} {invented(60, 5002)}. Fish & chips"
     assert found[1] == found[2] == found[4] == ""
+
+
+def test_a_head_may_be_left_unclosed():
+    # Pages made up for the test.
+    head = "<html><head><meta charset=utf-8><title>t</title><script>let a = '<p>';</script>\n"
+    texts = lambda page: [block.text for block in split_blocks(page)]
+    for start in ("<body>", "", "<noscript><style>p {}</style><body>", "</head><body>"):
+        assert texts(f"{head}{start}<article><p>One.<p>Two.</article>") == ["One.", "Two."]
+    assert texts(f"{head}Plain text<p>Two.") == ["Plain text", "Two."]

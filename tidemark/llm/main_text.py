@@ -28,6 +28,7 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!?/?[A-Za-z][^<>\"']*(?:\"[^\"]*\"[^<>\
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SILENT = frozenset("script style noscript template svg head title textarea select iframe object".split())
 _RAW = frozenset("script style title textarea".split())
+_IN_HEAD = frozenset("html head title style script noscript template".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 
@@ -57,7 +58,8 @@ def split_blocks(page: str) -> list[Block]:
     """The page's blocks with text, in order; character references decoded, white space as written.
 
     Scripts, styles, comments and the head have no blocks.  Unclosed elements end with the
-    element around them.
+    element around them; an unclosed head ends at the body, or at the first text or element
+    that cannot stand in it.
     """
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -70,6 +72,10 @@ def split_blocks(page: str) -> list[Block]:
             continue
         part = token[0]
         if part[0] != "<" or part == "<":
+            if stack and stack[-1][0] == "head" and part.strip():
+                stack.pop()
+                silent -= 1
+                path = tuple(w for _, words in stack for w in words)
             if not silent:
                 if block is None:
                     block = Block(path)
@@ -97,6 +103,12 @@ def split_blocks(page: str) -> list[Block]:
                     if last == name:
                         break
         elif not part.endswith("/>"):
+            if any(open_name == "head" for open_name, _ in stack) and (name == "body" or stack[-1][0] == "head" and name not in _IN_HEAD):
+                while True:
+                    last, _ = stack.pop()
+                    silent -= last in _SILENT
+                    if last == "head":
+                        break
             if name == "p" and stack and stack[-1][0] == "p":
                 stack.pop()
             words = [w for groups in _NAMED.findall(part) for w in re.findall(r"[a-z]+", "".join(groups).lower())]
