@@ -6,7 +6,7 @@ import random
 import sentencepiece
 
 from tests.llm.texts import ODD, frame, invented
-from tidemark.llm.sentencepiece import decode_pieces, encode_texts, load_pieces
+from tidemark.llm.sentencepiece import decode_pieces, encode_and_decode, encode_texts, load_pieces
 from tidemark.llm.token_counts import context_table, length_histogram
 
 TEXTS = [*ODD, "  two  spaces ", "中文 梦ข𝒳 \x00 \n\n tab\t", "internationalization, 12345 tokens!", *(invented(60, i) for i in range(30))]
@@ -20,6 +20,10 @@ def test_pieces_equal_those_of_the_library_and_decode_to_the_text(spark):
     for row in decode_pieces(encode_texts(frame(spark, texts), model), model).collect():
         assert row.pieces == (None if row.text is None else library.encode(row.text))
         assert row.decoded == row.text
+    docs = frame(spark, texts).withColumnRenamed("node", "pieces")
+    separate = {row.doc_id: row for row in decode_pieces(encode_texts(docs, model), model).collect()}
+    for row in encode_and_decode(docs, model).collect():
+        assert row == separate[row.doc_id]
 
 
 def test_context_table_equals_cutting_every_document(spark):

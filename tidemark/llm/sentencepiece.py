@@ -304,12 +304,8 @@ def _appended(df: DataFrame, name: str, kind: str) -> tuple[DataFrame, str, list
     return kept, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), f"`{name}` {kind}"]), [*kept.columns, name]
 
 
-def encode_texts(documents: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
-    """All rows and columns, with the piece ids of the whole text appended as `pieces`.
-
-    A null text has null pieces, an empty one none.  An input column of that name is replaced.
-    """
-    kept, schema, names = _appended(documents, "pieces", "array<int>")
+def _encoding(model: PieceModel, text_column: str, names: list[str]):
+    """A step that appends the piece ids of a text column to batches."""
     place = names.index(text_column)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,16 +317,11 @@ def encode_texts(documents: DataFrame, model: PieceModel, text_column: str = "te
                 offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32), mask=np.append(texts.is_null().to_numpy(False), False))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(tokens))], names)
 
-    return kept.mapInArrow(encoded, schema)
+    return encoded
 
 
-def decode_pieces(encoded: DataFrame, model: PieceModel, pieces_column: str = "pieces") -> DataFrame:
-    """All rows and columns, with the text that the pieces spell appended as `decoded`.
-
-    Null pieces give null, no pieces the empty text, bytes that are no UTF-8 the
-    replacement character.  An input column of that name is replaced.
-    """
-    kept, schema, names = _appended(encoded, "decoded", "string")
+def _decoding(model: PieceModel, pieces_column: str, names: list[str]):
+    """A step that appends the text of a column of piece ids to batches."""
     place = names.index(pieces_column)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -343,14 +334,41 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, pieces_column: str = "p
                 texts = [b"".join(parts[a:b].tolist())[1:].decode(errors="replace") for a, b in zip(bounds, bounds[1:])]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(False))], names)
 
-    return kept.mapInArrow(decoded, schema)
+    return decoded
+
+
+def encode_texts(documents: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
+    """All rows and columns, with the piece ids of the whole text appended as `pieces`.
+
+    A null text has null pieces, an empty one none.  An input column of that name is replaced.
+    """
+    kept, schema, names = _appended(documents, "pieces", "array<int>")
+    return kept.mapInArrow(_encoding(model, text_column, names), schema)
+
+
+def decode_pieces(encoded: DataFrame, model: PieceModel, pieces_column: str = "pieces") -> DataFrame:
+    """All rows and columns, with the text that the pieces spell appended as `decoded`.
+
+    Null pieces give null, no pieces the empty text, bytes that are no UTF-8 the
+    replacement character.  An input column of that name is replaced.
+    """
+    kept, schema, names = _appended(encoded, "decoded", "string")
+    return kept.mapInArrow(_decoding(model, pieces_column, names), schema)
+
+
+def encode_and_decode(documents: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
+    """`encode_texts` and `decode_pieces` in one step, so that each task needs one Python worker."""
+    kept, schema, names = _appended(documents.drop("pieces"), "decoded", "string")
+    names = [*names[:-1], "pieces", "decoded"]
+    schema = schema.removesuffix("`decoded` string") + "`pieces` array<int>, `decoded` string"
+    encoded, decoded = _encoding(model, text_column, names[:-1]), _decoding(model, "pieces", names)
+    return kept.mapInArrow(lambda batches: decoded(encoded(batches)), schema)
 
 
 def piece_report(spark, root: str) -> DataFrame:
     """Every document's piece ids, their number, and whether they decode to the same text."""
-    model = load_pieces()
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    decoded = decode_pieces(encode_texts(documents, model), model)
+    decoded = encode_and_decode(documents, load_pieces())
     return decoded.select(
         "doc_id", F.coalesce(F.size("pieces"), F.lit(0)).cast("long").alias("n_pieces"), "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip")
     )
