@@ -10,6 +10,8 @@ from tidemark.plans.mirror import ShopMirror
 
 
 def _plan(df) -> str:
+    """The whole physical plan; by default Spark cuts the list of pushed filters short."""
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -27,7 +29,7 @@ def test_feed_filters_reach_the_scan(spark, small_root):
 
 def test_only_needed_columns_are_read(spark, small_root):
     df = ShopMirror(spark, small_root).current("orders").select("order_id", "status")
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = _plan(df)
     snapshot_scan = [line for line in text.splitlines() if "src_orders" in line][0]
     assert "created_at" not in snapshot_scan and "customer_id" not in snapshot_scan
 

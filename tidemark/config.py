@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -42,7 +42,8 @@ class TableSpec:
     ``nullable`` lists the only columns that may hold NULL at the source.
     ``added`` lists columns that the source gained after the snapshot, as
     (name, type, the column it follows); they are absent from snapshot rows
-    and take their zero value there.
+    and take their zero value there.  ``former`` lists renamed columns as (name,
+    earlier name); changes from before the rename carry the earlier one.
     """
 
     name: str
@@ -50,6 +51,7 @@ class TableSpec:
     columns: tuple[tuple[str, DataType], ...]
     nullable: frozenset[str] = field(default_factory=frozenset)
     added: tuple[tuple[str, DataType, str], ...] = ()
+    former: tuple[tuple[str, str], ...] = ()
 
     @property
     def source_name(self) -> str:
@@ -78,6 +80,17 @@ class TableSpec:
     def added_columns(self) -> tuple[tuple[str, DataType], ...]:
         return tuple((a, t) for a, t, _ in self.added)
 
+    def renamed(self, old: str, new: str) -> TableSpec:
+        """The same table after the source renamed one of its columns."""
+        name = lambda c: new if c == old else c
+        return replace(
+            self,
+            columns=tuple((name(c), t) for c, t in self.columns),
+            nullable=frozenset(map(name, self.nullable)),
+            added=tuple((name(c), t, name(after)) for c, t, after in self.added),
+            former=(*self.former, (new, old)),
+        )
+
 
 _TS = TimestampType()
 _L = LongType()

@@ -40,7 +40,7 @@ def stamp_snapshot(
 
     Columns the source gained after the snapshot take their zero value.
     """
-    added = dict(spec.added_columns)
+    added = {c: t for c, t in spec.added_columns if c not in snapshot.columns}
     cols = [zero_value(added[c]).alias(c) if c in added else F.col(c) for c, _ in spec.mirrored_columns]
     return snapshot.select(
         *cols,

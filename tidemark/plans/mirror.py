@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import MAPPED_TABLES, SNAPSHOT_LSN, TABLES
 from tidemark.operators import versions as V
+from tidemark.operators.quarantine import with_reason
 from tidemark.sources.feed import decode_changes, feed_changes, payload_fields, table_mapping
 from tidemark.sources.tables import read_feed, read_snapshot, read_table
 
@@ -43,12 +44,12 @@ class ShopMirror:
     def changes(self, table: str, fill: str = "zero") -> DataFrame:
         """Decoded changes of one table, every position and every delivery.
 
-        Changes without a key or with an unknown operation belong to no row and
-        are left out, as the stream sets them aside.
+        Changes that cannot be applied are left out by the rules by which the
+        stream sets them aside.
         """
         spec = TABLES[table]
         known = feed_changes(self.feed, spec).where(F.col("_op").isin("I", "U", "D"))
-        return decode_changes(known, spec, fill=fill).where(F.col(spec.key).isNotNull())
+        return decode_changes(with_reason(known, spec).where(F.col("reason").isNull()), spec, fill=fill)
 
     # -- versions -------------------------------------------------------------
     def versions(self, table: str, upto: int | None = None) -> DataFrame:

@@ -11,7 +11,9 @@ from tidemark.plans.mirror import ShopMirror
 from tidemark.plans.sqltext import current_sql, latest_sql, version_log_sql, with_current
 from tidemark.session import run_folder
 from tidemark.sources.feed import table_mapping, unmapped_rows
-from tidemark.sources.publish import latest_generation, publish
+from tidemark.streaming.mirror_stream import load_snapshot, mirror_stream
+from tidemark.streaming.silver import Base, read_silver, resync, switch_bases
+from tidemark.streaming.staging import stage_batches
 
 L0 = SNAPSHOT_LSN
 # Cut-off of the point-in-time reconstruction: the end of 2026-03-15 UTC.
@@ -201,8 +203,6 @@ def snapshot_to_silver(spark: SparkSession, root: str) -> DataFrame:
     silver log, and the stream's start position is recorded beside them.
     Returns the keys of the written silver rows.
     """
-    from tidemark.streaming.mirror_stream import load_snapshot
-
     silver = run_folder(spark, "snapshot_to_silver")
     load_snapshot(spark, root, silver)
     return read_silver_keys(spark, silver)
@@ -212,7 +212,7 @@ def read_silver_keys(spark: SparkSession, silver: str) -> DataFrame:
     """(table_name, key, _version, _is_deleted) of every row of a silver root."""
     parts = []
     for t, spec in TABLES.items():
-        log = spark.read.parquet(f"{silver}/{t}")
+        log = read_silver(spark, silver, t)
         parts.append(
             log.select(
                 F.lit(t).alias("table_name"),
@@ -237,23 +237,13 @@ SNAPSHOT_TO_SILVER_SQL = " UNION ALL ".join(
 def compact_silver(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the version logs without superseded versions, keeping tombstones.
 
-    The compacted log is written as a new generation per table; the result
-    is read back from the newest complete generations.
+    All tables switch to their compacted logs at once; the result is what readers of
+    silver then see.
     """
-    m = _m(spark, root)
-    out_root = run_folder(spark, "compact_silver")
-    frames = []
-    for t, spec in TABLES.items():
-        compacted = V.compact_versions(m.versions(t), spec.key)
-        publish(compacted, f"{out_root}/{t}", [spec.key])
-        written = spark.read.parquet(latest_generation(spark, f"{out_root}/{t}"))
-        frames.append(
-            written.select(F.lit(t).alias("table_name"), F.col(spec.key).alias("key"), V.VERSION, V.DELETED)
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    m, silver = _m(spark, root), run_folder(spark, "compact_silver")
+    logs = {t: (V.compact_versions(m.versions(t), spec.key), Base("", -1, L0)) for t, spec in TABLES.items()}
+    switch_bases(spark, silver, logs)
+    return read_silver_keys(spark, silver)
 
 
 COMPACT_SILVER_SQL = " UNION ALL ".join(
@@ -265,23 +255,17 @@ COMPACT_SILVER_SQL = " UNION ALL ".join(
 def resync_silver(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild silver from a fresh snapshot at the latest position P.
 
-    The fresh snapshot is current state at P; it becomes one live version per
-    key at P, written as a new silver generation.  Business tables are not
-    touched, and a stream continues with changes after P.
+    The fresh snapshot, the source's rows at P, becomes one live version per key at P.
+    Business tables are not touched.  The stream then goes on: of the staged batches it
+    takes only changes after P, so nothing that the snapshot holds flows again.
     """
-    m = _m(spark, root)
-    position = m.feed.agg(F.max("_lsn")).scalar()
-    out_root = run_folder(spark, "resync_silver")
-    frames = []
-    for t, spec in TABLES.items():
-        fresh = V.resync_versions(m.current(t), position)
-        publish(fresh, f"{out_root}/{t}", [spec.key])
-        written = spark.read.parquet(latest_generation(spark, f"{out_root}/{t}"))
-        frames.append(written.select(F.lit(t).alias("table_name"), F.col(spec.key).alias("key"), V.VERSION))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    m, base = _m(spark, root), run_folder(spark, "resync_silver")
+    position = m.feed.agg(F.max("_lsn")).first()[0]
+    silver = f"{base}/silver"
+    resync(spark, silver, {t: m.current(t) for t in TABLES}, L0 if position is None else position)
+    stage_batches(m.feed, f"{base}/stage")
+    mirror_stream(spark, f"{base}/stage", silver, f"{base}/checkpoint").awaitTermination()
+    return read_silver_keys(spark, silver).drop(V.DELETED)
 
 
 RESYNC_SILVER_SQL = " UNION ALL ".join(

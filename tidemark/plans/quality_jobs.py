@@ -56,9 +56,12 @@ FROM d
 """
 
 
-def propagation_check(spark: SparkSession, root: str) -> DataFrame:
-    """Whether the latest insert, update and delete of each table are visible in the stored mirror."""
-    return propagated(_m(spark, root), SilverMirror(spark, build_mirror(spark, root, "propagation_check").silver))
+def propagation_check(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """Whether the latest insert, update and delete of each table are visible in the stored mirror.
+
+    Without a ``silver`` folder to check, a mirror is built first.
+    """
+    return propagated(_m(spark, root), SilverMirror(spark, silver or build_mirror(spark, root, "propagation_check").silver))
 
 
 def propagated(source: ShopMirror, mirror: SilverMirror) -> DataFrame:
@@ -239,9 +242,12 @@ def replayed_source(m: ShopMirror, table: str) -> DataFrame:
     )
 
 
-def verify_mirror_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Live row counts of source and stored mirror per table; fail on a mismatch."""
-    return compare_counts(_m(spark, root), SilverMirror(spark, build_mirror(spark, root, "verify_mirror_counts").silver))
+def verify_mirror_counts(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """Live row counts of source and stored mirror per table; fail on a mismatch.
+
+    Without a ``silver`` folder to check, a mirror is built first.
+    """
+    return compare_counts(_m(spark, root), SilverMirror(spark, silver or build_mirror(spark, root, "verify_mirror_counts").silver))
 
 
 def compare_counts(source: ShopMirror, mirror: SilverMirror) -> DataFrame:

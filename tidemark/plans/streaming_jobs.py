@@ -26,16 +26,15 @@ from tidemark.streaming.mirror_stream import (
     silver_changes,
     silver_version_counts,
 )
+from tidemark.streaming.silver import read_manifest
 from tidemark.streaming.refresh import VIEW_NAMES, SilverMirror, read_view, refresh_views
 from tidemark.streaming.staging import read_staged, stage_batches as write_stage
 from tidemark.streaming.staging import staged_batch_summary
 
 L0 = SNAPSHOT_LSN
-# Staged files taken per micro-batch when catching up: a few micro-batches per run.
-FILES_PER_TRIGGER = 1000
 
 
-class _Run:
+class MirrorRun:
     """Folders of one mirror run: stage, silver, checkpoint, gold and refresh log."""
 
     def __init__(self, spark: SparkSession, job: str):
@@ -47,27 +46,26 @@ class _Run:
         self.log = f"{base}/refresh_log"
 
 
-def _drain(spark: SparkSession, run: _Run, on_batch=None, after_write=None) -> None:
+def drain(spark: SparkSession, run: MirrorRun, on_batch=None, after_write=None) -> None:
     query = mirror_stream(
         spark,
         run.stage,
         run.silver,
         run.checkpoint,
         trigger={"availableNow": True},
-        max_files_per_trigger=FILES_PER_TRIGGER,
         on_batch=on_batch,
         after_write=after_write,
     )
     query.awaitTermination()
 
 
-def build_mirror(spark: SparkSession, root: str, job: str, on_batch_factory=None) -> _Run:
+def build_mirror(spark: SparkSession, root: str, job: str, on_batch_factory=None) -> MirrorRun:
     """Stage the feed, load the snapshot, and stream every batch into silver."""
-    run = _Run(spark, job)
+    run = MirrorRun(spark, job)
     m = ShopMirror(spark, root)
     write_stage(m.feed, run.stage)
     load_snapshot(spark, root, run.silver)
-    _drain(spark, run, on_batch=on_batch_factory(run) if on_batch_factory else None)
+    drain(spark, run, on_batch=on_batch_factory(run) if on_batch_factory else None)
     return run
 
 
@@ -90,7 +88,7 @@ CHANGE_STREAM_TO_SILVER_SQL = "SELECT CASE _table " + " ".join(
 
 def crash_replay_exactly_once(spark: SparkSession, root: str) -> DataFrame:
     """A micro-batch fails after a partial write; the restart replays it exactly once."""
-    run = _Run(spark, "crash_replay_exactly_once")
+    run = MirrorRun(spark, "crash_replay_exactly_once")
     m = ShopMirror(spark, root)
     write_stage(m.feed, run.stage)
     load_snapshot(spark, root, run.silver)
@@ -103,10 +101,10 @@ def crash_replay_exactly_once(spark: SparkSession, root: str) -> DataFrame:
             raise RuntimeError("simulated worker loss in the middle of a batch")
 
     try:
-        _drain(spark, run, after_write=crash_once)
+        drain(spark, run, after_write=crash_once)
     except StreamingQueryException:
         pass
-    _drain(spark, run)
+    drain(spark, run)
     counts = silver_version_counts(spark, run.silver)
     expected = (
         table_mapping(m.feed)
@@ -127,16 +125,16 @@ def stream_pause_resume(spark: SparkSession, root: str) -> DataFrame:
 
     The feed arrives in two waves: batches up to the median batch id are
     staged and consumed, the stream stops, the later batches are staged, and
-    the same checkpoint resumes with exactly the new files.
+    the same checkpoint resumes after the last batch consumed, in batch order.
     """
-    run = _Run(spark, "stream_pause_resume")
+    run = MirrorRun(spark, "stream_pause_resume")
     m = ShopMirror(spark, root)
     split = m.feed.agg(F.percentile("batch_id", 0.5).alias("p")).first()["p"]
     write_stage(m.feed.where(F.col("batch_id") <= F.lit(split)), run.stage)
     load_snapshot(spark, root, run.silver)
-    _drain(spark, run)
+    drain(spark, run)
     write_stage(m.feed.where(F.col("batch_id") > F.lit(split)), run.stage)
-    _drain(spark, run)
+    drain(spark, run)
     state = SilverMirror(spark, run.silver)
     changes = (
         silver_changes(spark, run.silver)
@@ -168,7 +166,7 @@ def state_counts(state) -> DataFrame:
 
 def stage_batches(spark: SparkSession, root: str) -> DataFrame:
     """Write each delivered sync batch as its own folder; summarize what was staged."""
-    run = _Run(spark, "stage_batches")
+    run = MirrorRun(spark, "stage_batches")
     write_stage(ShopMirror(spark, root).feed, run.stage)
     return staged_batch_summary(read_staged(spark, run.stage))
 
@@ -184,36 +182,23 @@ FROM change_feed GROUP BY batch_id
 def load_staged_batches(spark: SparkSession, root: str) -> DataFrame:
     """Bulk-load staged batches into silver and count new changes, skips and repeats.
 
-    The counts come from the delivery log the load writes: a delivery is new
-    when its batch is the first to deliver that position, skipped when the
-    position is covered by the snapshot, and a repeat otherwise.
+    Batches load in the order of their ids, each as one append.  A change counts for the
+    batch that stored it; what else a batch delivered is skipped, if the snapshot covers
+    it, or a repeat.
     """
     run = build_mirror(spark, root, "load_staged_batches")
-    deliveries = spark.read.parquet(f"{run.silver}/_deliveries")
-    return delivery_summary(deliveries)
-
-
-def delivery_summary(deliveries: DataFrame) -> DataFrame:
-    """Per batch: new changes, skipped rows and repeats among its mapped deliveries."""
-    after = F.col(V.VERSION) > F.lit(L0)
-    firsts = (
-        deliveries.where(after)
-        .groupBy("table_name", V.VERSION)
-        .agg(F.min("batch_id").alias("batch_id"))
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).cast("long").alias("new_changes"))
-    )
-    per_batch = deliveries.groupBy("batch_id").agg(
-        F.count(F.lit(1)).cast("long").alias("_rows"),
-        F.count_if(~after).cast("long").alias("skipped"),
+    return delivery_summary(spark, run.silver)
+
+
+def delivery_summary(spark: SparkSession, silver: str) -> DataFrame:
+    """Per stored batch with mapped rows: new changes, skipped rows and repeats."""
+    stored = silver_changes(spark, silver).groupBy("batch_id").agg(F.count(F.lit(1)).alias("stored"))
+    delivered = read_manifest(spark, silver).where("table_name IS NOT NULL").groupBy(F.col("_epoch").alias("batch_id")).agg(
+        F.sum("delivered").alias("delivered"), F.sum("skipped").alias("skipped")
     )
-    out = per_batch.join(firsts, "batch_id", "left")
-    new = F.coalesce("new_changes", F.lit(0)).cast("long")
-    return out.select(
-        "batch_id",
-        new.alias("new_changes"),
-        "skipped",
-        (F.col("_rows") - F.col("skipped") - new).alias("repeats"),
+    new = F.coalesce("stored", F.lit(0)).cast("long")
+    return delivered.join(stored, "batch_id", "left").select(
+        "batch_id", new.alias("new_changes"), "skipped", (F.col("delivered") - F.col("skipped") - new).alias("repeats")
     )
 
 
@@ -230,7 +215,7 @@ FROM b LEFT JOIN n USING (batch_id)
 
 def publish_view(spark: SparkSession, root: str) -> DataFrame:
     """Publish daily revenue as a sorted generation; return its rows in stored order."""
-    run = _Run(spark, "publish_view")
+    run = MirrorRun(spark, "publish_view")
     view_root = f"{run.gold}/daily_revenue_by_category"
     publish(daily_revenue_from(ShopMirror(spark, root)), view_root, ["day", "category"])
     stored = spark.read.parquet(latest_generation(spark, view_root))
@@ -239,7 +224,7 @@ def publish_view(spark: SparkSession, root: str) -> DataFrame:
 
 def canonical_rows(spark: SparkSession, root: str) -> DataFrame:
     """Customer lifetime value as tab-separated lines in byte order, written as text."""
-    run = _Run(spark, "canonical_rows")
+    run = MirrorRun(spark, "canonical_rows")
     lines = render_lines(customer_ltv_from(ShopMirror(spark, root)), gold.CUSTOMER_LTV_COLUMNS)
     path = write_lines(lines, f"{run.gold}/customer_ltv_lines")
     return spark.read.text(path).select(F.col("value").alias("line")).orderBy("line")
@@ -247,7 +232,7 @@ def canonical_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_refresh_cycle(spark: SparkSession, root: str) -> DataFrame:
     """One refresh cycle of the three business tables at one pinned position."""
-    run = _Run(spark, "gold_refresh_cycle")
+    run = MirrorRun(spark, "gold_refresh_cycle")
     m = ShopMirror(spark, root)
     pinned = m.feed.agg(F.max("_lsn")).first()[0]
     refresh_views(m, run.gold, run.log, upto=pinned)
@@ -267,14 +252,14 @@ def _published_counts(spark: SparkSession, gold_root: str) -> DataFrame:
     return out.select("view_name", "rows")
 
 
-def _streaming_gold(spark: SparkSession, root: str, view: str) -> _Run:
+def _streaming_gold(spark: SparkSession, root: str, view: str) -> MirrorRun:
     """Mirror the feed as a stream and refresh one view after every micro-batch.
 
     Raises an error if the last refresh failed, as the view would be out of date.
     """
     written: dict[str, int | None] = {}
 
-    def factory(run: _Run):
+    def factory(run: MirrorRun):
         state = SilverMirror(spark, run.silver)
 
         def refresh(_epoch: int) -> None:

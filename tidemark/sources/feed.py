@@ -70,7 +70,8 @@ def decode_changes(
     ``_commit_ts``, ``payload``, ``batch_id``).  For inserts and updates every
     column comes from the payload; a column whose key is absent takes its
     zero value (``fill="zero"``) or NULL (``fill="null"``), while JSON null
-    gives NULL.  For deletes every column other than the key is NULL.
+    gives NULL.  A renamed column is also found under its earlier name.  For
+    deletes every column other than the key is NULL.
     Timestamps are ISO-8601 instants and keep their microseconds.
     """
     if fill not in ("zero", "null"):
@@ -85,13 +86,10 @@ def decode_changes(
             out.append(value.alias(name))
             continue
         absent = zero_value(data_type) if fill == "zero" else F.lit(None).cast(data_type)
-        present = F.map_contains_key(m, name)
-        out.append(
-            F.when(is_delete, F.lit(None).cast(data_type))
-            .when(present, value)
-            .otherwise(absent)
-            .alias(name)
-        )
+        carried = F.when(is_delete, F.lit(None).cast(data_type)).when(F.map_contains_key(m, name), value)
+        for earlier in (old for new, old in spec.former if new == name):
+            carried = carried.when(F.map_contains_key(m, earlier), _typed(m[earlier], data_type))
+        out.append(carried.otherwise(absent).alias(name))
     if "_fields" not in changes.columns:
         changes = changes.withColumn("_fields", payload_fields())
     return changes.select(

@@ -1,34 +1,39 @@
-"""The mirror stream: staged change batches into per-table silver logs, exactly once.
+"""The mirror stream: staged sync batches into the silver logs, in order and exactly once.
 
-Layout under a silver root::
-
-    <silver>/<table>/_epoch=<n>/        row versions written by micro-batch n
-    <silver>/<table>/_epoch=-1/         the snapshot, first version of each key
-    <silver>/_deliveries/_epoch=<n>/    (table, _version, batch_id) of every delivery
-    <silver>/_quarantine/_epoch=<n>/    rows that could not be applied, with table and reason
-    <silver>/_manifest/                 (table, epoch, lowest and highest position written)
-    <silver>/_start/                    the snapshot position the stream starts after
-
-Each micro-batch overwrites only its own ``_epoch`` folders, so a batch that
-fails half-way and is replayed from the checkpoint replaces its partial
-output instead of adding to it.  A change already present in an earlier
-epoch is not written again, so redeliveries give one version.
+The stream's source lists the ids of staged batches, so a checkpoint says up to which batch
+the mirror has come, and a backlog drains in batch order.  Each batch is one append to the
+log of each table, in a folder of its own.  Applying a batch again, as after a crash,
+replaces that folder.  A change that an earlier batch brought is not written again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
-from tidemark.config import FEED_SCHEMA, SNAPSHOT_LSN, TABLES
+from tidemark.config import FEED_SCHEMA, SNAPSHOT_LSN, TABLES, TableSpec
 from tidemark.operators import versions as V
 from tidemark.operators.quarantine import with_reason
 from tidemark.sources.feed import decode_changes, payload_fields, table_mapping
-from tidemark.sources.tables import read_if_present, read_snapshot
-
-SNAPSHOT_EPOCH = -1
+from tidemark.sources.staged_batches import PREFIX, StagedBatches
+from tidemark.sources.tables import read_snapshot
+from tidemark.streaming.silver import (
+    EPOCH,
+    MANIFEST_SCHEMA,
+    read_bases,
+    read_epochs,
+    read_manifest,
+    read_silver,
+    resync,
+    table_specs,
+)
+
+#: Batches of a backlog that are applied together; each still has its own folder.
+BATCHES_AT_ONCE = 500
 
 
 class SnapshotError(ValueError):
@@ -45,181 +50,108 @@ def check_keys(df: DataFrame, key: str) -> None:
         raise SnapshotError(f"key {key}: {row['nulls']} NULL and {row['repeats']} repeated values")
 
 
-def _epoch_path(silver: str, table: str, epoch: int) -> str:
-    return f"{silver}/{table}/_epoch={epoch}"
-
-
 def load_snapshot(spark: SparkSession, root: str, silver: str, lsn: int = SNAPSHOT_LSN) -> None:
     """Write each snapshot table as the first version of its keys, at ``lsn``."""
-    for table, spec in TABLES.items():
-        snap = read_snapshot(spark, root, table)
-        check_keys(snap, spec.key)
-        stamped = V.stamp_snapshot(snap, spec, lsn, synced_at=F.current_timestamp())
-        (
-            stamped.repartition(spec.key)
-            .sortWithinPartitions(spec.key)
-            .write.mode("overwrite")
-            .parquet(_epoch_path(silver, table, SNAPSHOT_EPOCH))
-        )
-    spark.range(1).select(F.lit(lsn).cast("long").alias("start_lsn")).write.mode("overwrite").parquet(
-        f"{silver}/_start"
-    )
+    snapshots = {table: read_snapshot(spark, root, table) for table in TABLES}
+    for table, rows in snapshots.items():
+        check_keys(rows, TABLES[table].key)
+    resync(spark, silver, snapshots, lsn)
 
 
-def start_position(spark: SparkSession, silver: str) -> int:
-    """The snapshot position recorded when silver was loaded."""
-    return spark.read.parquet(f"{silver}/_start").first()["start_lsn"]
+def _batch_outline(parsed: DataFrame, specs: dict[str, TableSpec]) -> list:
+    """Per table and batch: positions, payload keys that are not declared, and rows delivered.
 
-
-def _batch_outline(fresh: DataFrame) -> dict[str, tuple[int, list[str]]]:
-    """Per table in a batch: its lowest position and the payload keys that are not
-    declared columns.  One aggregate; the result has a row per table and is
-    bounded by the number of distinct payload keys, not by the rows."""
+    The result has a row per table and batch at hand, whatever the number of changes.
+    """
     declared = F.create_map(
         *[
             x
-            for t, spec in TABLES.items()
-            for x in (F.lit(t), F.array(*[F.lit(c) for c, _ in spec.mirrored_columns]))
+            for t, spec in specs.items()
+            for x in (F.lit(t), F.array(*[F.lit(c) for c, _ in (*spec.mirrored_columns, *((old, None) for _, old in spec.former))]))
         ]
     )
     keys = F.when(F.col("_op") != "D", F.map_keys("_fields"))
     extra = F.array_except(F.coalesce(keys, F.array().cast("array<string>")), declared[F.col("table_name")])
-    outline = fresh.groupBy("table_name").agg(
-        F.min("_lsn").alias("low"),
-        F.max("_lsn").alias("high"),
-        F.array_distinct(F.flatten(F.collect_set(extra))).alias("extra"),
+    sound = F.col("fresh")
+    outline = parsed.groupBy("table_name", "batch_id").agg(
+        F.min(F.when(sound, F.col("_lsn"))).alias("low"),
+        F.max(F.when(sound, F.col("_lsn"))).alias("high"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(sound, extra)))).alias("extra"),
+        F.count(F.lit(1)).alias("delivered"),
+        F.count_if("skipped").alias("skipped"),
     )
-    return {r["table_name"]: (r["low"], r["high"], sorted(r["extra"])) for r in outline.collect()}
+    return outline.collect()
 
 
-def apply_batch(
-    batch: DataFrame, epoch: int, silver: str, lsn: int = SNAPSHOT_LSN, after_write=None
+def apply_batches(
+    feed: DataFrame, silver: str, batch_ids: list[int], after_write: Callable[[int, str], None] | None = None
 ) -> None:
-    """Apply one micro-batch of feed rows to the silver logs (idempotent per epoch).
+    """Apply the feed rows of some sync batches to the silver logs.
 
-    ``after_write(epoch, table)``, when given, runs after each table is written.
+    ``batch_ids`` ascends and follows every batch applied before.  The batches become
+    visible together, once all their tables are written.  ``after_write(batch, table)``,
+    when given, runs after each table with the last batch's id.
     """
-    spark = batch.sparkSession
-    # The batch's files are read once; every payload is then parsed once:
-    # checked against its table's rules and split into fields, and kept for
-    # the writes below.
-    mapped = table_mapping(batch).persist()
-    checked = [with_reason(mapped.where(F.col("table_name") == t), spec) for t, spec in TABLES.items()]
-    parsed = checked[0]
-    for c in checked[1:]:
-        parsed = parsed.unionByName(c)
-    parsed = parsed.withColumn("_fields", payload_fields()).persist()
+    spark = feed.sparkSession
+    bases = read_bases(spark, silver)
+    specs = table_specs(bases)
+    starts = F.create_map(*[x for t, base in bases.items() for x in (F.lit(t), F.lit(base.position))])
+    # Each payload is parsed once: checked against its table's rules, split into fields,
+    # and kept for the writes below.
+    mapped = table_mapping(feed).persist()
+    parsed = None
+    for t, spec in TABLES.items():
+        checked = with_reason(mapped.where(F.col("table_name") == t), spec)
+        parsed = checked if parsed is None else parsed.unionByName(checked)
+    # Changes up to a log's start are in the snapshot that it started from.
+    parsed = (
+        parsed.withColumn("_fields", payload_fields())
+        .withColumn("skipped", F.col("_lsn") <= starts[F.col("table_name")])
+        .withColumn("fresh", F.col("reason").isNull() & ~F.col("skipped"))
+        .withColumn(EPOCH, F.col("batch_id"))
+        .persist()
+    )
     try:
-        deliveries = parsed.select("table_name", F.col("_lsn").alias(V.VERSION), "batch_id")
-        deliveries.write.mode("overwrite").parquet(f"{silver}/_deliveries/_epoch={epoch}")
-        # Rows that cannot be applied go to the quarantine with their batch,
-        # all tables in one write; the rest of the batch is applied.
-        (
-            parsed.where(F.col("reason").isNotNull())
-            .select("table_name", "_op", "_lsn", "_commit_ts", "payload", "batch_id", "reason")
-            .write.mode("overwrite")
-            .parquet(f"{silver}/_quarantine/_epoch={epoch}")
-        )
-        fresh = parsed.where((F.col("_lsn") > F.lit(lsn)) & F.col("reason").isNull())
-        outline = _batch_outline(fresh)
-        overlapping = _overlapping_epochs(spark, silver, epoch, outline)
-
-        def load(table: str) -> None:
-            spec = TABLES[table]
-            low, _high, extra = outline[table]
-            rows = fresh.where(F.col("table_name") == table).drop("reason")
-            cols = spec.mirrored_columns + tuple((c, StringType()) for c in extra)
-            decoded = decode_changes(rows, spec, columns=cols)
-            versions = V.to_versions(decoded, synced_at=F.current_timestamp())
-            # One version per change: the first delivery of each position.
-            versions = V.distinct_versions(versions, spec.key)
-            # Changes stored by an earlier epoch are repeats; only epochs whose
-            # position range reaches this batch's lowest position are read.
-            if overlapping.get(table):
-                stored = spark.read.parquet(f"{silver}/{table}").where(
-                    F.col("_epoch").isin(overlapping[table]) & (F.col(V.VERSION) >= F.lit(low))
-                )
+        outline = _batch_outline(parsed, specs)
+        bad = parsed.where(F.col("reason").isNotNull())
+        _write_batches(bad.select("table_name", "_op", "_lsn", "_commit_ts", "payload", "batch_id", "reason", EPOCH), f"{silver}/_quarantine")
+        for table, spec in specs.items():
+            here = [r for r in outline if r["table_name"] == table and r["low"] is not None]
+            if not here:
+                continue
+            low = min(r["low"] for r in here)
+            extra = sorted({c for r in here for c in r["extra"]})
+            rows = parsed.where(F.col("fresh") & (F.col("table_name") == table))
+            decoded = decode_changes(rows, spec, columns=spec.mirrored_columns + tuple((c, StringType()) for c in extra))
+            versions = V.distinct_versions(V.to_versions(decoded, synced_at=F.current_timestamp()), spec.key)
+            # Only earlier batches that reach this low can have brought a change already.
+            reach = (F.col("table_name") == table) & (F.col(EPOCH) < batch_ids[0]) & (F.col("high") >= low)
+            earlier = [r[EPOCH] for r in read_manifest(spark, silver).where(reach).select(EPOCH).collect()]
+            if earlier:
+                stored = read_epochs(spark, silver, spec, earlier, []).where(F.col(V.VERSION) >= low)
                 versions = versions.join(stored.select(V.VERSION), V.VERSION, "left_anti")
-            (
-                versions.repartition(spec.key)
-                .sortWithinPartitions(spec.key, V.VERSION)
-                .write.mode("overwrite")
-                .parquet(_epoch_path(silver, table, epoch))
-            )
+            _write_batches(versions.withColumn(EPOCH, F.col("batch_id")), f"{silver}/{table}", spec.key, V.VERSION)
             if after_write is not None:
-                after_write(epoch, table)
-
-        for table in TABLES:
-            if table in outline:
-                load(table)
-        _record_epoch(spark, silver, epoch, outline)
+                after_write(batch_ids[-1], table)
+        rows = [(r["table_name"], r["batch_id"], r["low"], r["high"], r["extra"], r["delivered"], r["skipped"]) for r in outline]
+        # Batches without a mapped row count as stored, too.
+        rows += [(None, n, None, None, [], 0, 0) for n in sorted(set(batch_ids) - {r["batch_id"] for r in outline})]
+        spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{silver}/_manifest")
     finally:
         parsed.unpersist()
         mapped.unpersist()
 
 
-_MANIFEST_SCHEMA = "table_name string, _epoch bigint, low bigint, high bigint"
-
-
-def _record_epoch(spark: SparkSession, silver: str, epoch: int, outline: dict) -> None:
-    """Append the position range each table's batch rows span to the silver manifest.
-
-    The manifest has one row per table and epoch (taken from the batch
-    outline, a superset of what was stored), so finding the epochs that can
-    hold a position never opens the data files of the others.  A replayed
-    epoch appends its range again; readers take the widest range per epoch.
-    """
-    rows = [(table, epoch, low, high) for table, (low, high, _extra) in outline.items()]
-    spark.createDataFrame(rows, _MANIFEST_SCHEMA).write.mode("append").parquet(f"{silver}/_manifest")
-
-
-def _overlapping_epochs(spark: SparkSession, silver: str, epoch: int, outline: dict) -> dict[str, list[int]]:
-    """Per table, the other epochs whose stored range reaches this batch's lowest position.
-
-    One small aggregate over the manifest (a row per table and epoch); only
-    those epochs' partitions are read for the repeat check, however many
-    epochs exist.
-    """
-    manifest = read_if_present(spark, f"{silver}/_manifest")
-    if manifest is None:  # nothing stored by the stream yet
-        return {}
-    lows = F.create_map(*[x for t, (low, _h, _e) in outline.items() for x in (F.lit(t), F.lit(low))])
-    reach = (
-        manifest.where(F.col("_epoch") != F.lit(epoch))
-        .groupBy("table_name", "_epoch")
-        .agg(F.max("high").alias("high"))
-        .where(F.col("high") >= lows[F.col("table_name")])
+def _write_batches(rows: DataFrame, path: str, *order: str) -> None:
+    """One folder per batch, replaced if it is there already; a very large batch is split."""
+    (
+        rows.hint("rebalance", F.col(EPOCH))
+        .sortWithinPartitions(EPOCH, *order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(EPOCH)
+        .parquet(path)
     )
-    out: dict[str, list[int]] = {}
-    for r in reach.collect():
-        out.setdefault(r["table_name"], []).append(r["_epoch"])
-    return out
-
-
-def read_silver(spark: SparkSession, silver: str, table: str) -> DataFrame:
-    """A table's silver log across all epochs, widened to every column seen.
-
-    Every epoch writes the declared columns, including those the source added
-    after the snapshot (zero-filled where a version lacks them), so widening
-    only concerns keys that are not declared; those read as NULL in epochs
-    written before they appeared.  A declared column no epoch wrote yet takes
-    its zero value.
-    """
-    spec = TABLES[table]
-    log = spark.read.option("mergeSchema", "true").parquet(f"{silver}/{table}")
-    return V.zero_fill(log, dict(spec.added_columns))
-
-
-def read_changes(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Decoded change records under ``path`` as a stream with the declared feed schema.
-
-    A file stream's schema is fixed when it starts, so the payload stays a
-    JSON string and is parsed per table inside each micro-batch.
-    """
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
 
 
 def mirror_stream(
@@ -228,28 +160,32 @@ def mirror_stream(
     silver: str,
     checkpoint: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
-    lsn: int = SNAPSHOT_LSN,
-    on_batch=None,
-    after_write=None,
+    batches_at_once: int = BATCHES_AT_ONCE,
+    on_batch: Callable[[int], None] | None = None,
+    after_write: Callable[[int, str], None] | None = None,
 ) -> StreamingQuery:
-    """Start the mirror: stream staged feed files into the silver logs.
+    """Start the mirror: stream staged batches into the silver logs, in order of their ids.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``).
-    Starting again with the same checkpoint resumes where it stopped.
-    ``on_batch(epoch)`` runs after each applied batch (a gold refresh, say).
+    Starting again with the same checkpoint resumes after the last batch applied.
+    ``on_batch(batch_id)`` runs each time that batches were applied (a gold refresh, say).
     """
-    stream = read_changes(spark, stage_root, max_files_per_trigger)
+    spark.dataSource.register(StagedBatches)
+    ids = spark.readStream.format("staged_batches").option("path", stage_root).load()
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        apply_batch(batch, epoch, silver, lsn, after_write)
-        if on_batch is not None:
-            on_batch(epoch)
+    def handle(waiting: DataFrame, _micro_batch: int) -> None:
+        batch_ids = sorted(r["batch_id"] for r in waiting.collect())
+        for first in range(0, len(batch_ids), batches_at_once):
+            some = batch_ids[first : first + batches_at_once]
+            folders = [f"{stage_root}/{PREFIX}{n}" for n in some]
+            feed = spark.read.schema(FEED_SCHEMA).option("basePath", stage_root).parquet(*folders)
+            apply_batches(feed, silver, some, after_write)
+            if on_batch is not None:
+                on_batch(some[-1])
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    writer = ids.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def silver_changes(spark: SparkSession, silver: str, lsn: int = SNAPSHOT_LSN) -> DataFrame:
@@ -259,35 +195,20 @@ def silver_changes(spark: SparkSession, silver: str, lsn: int = SNAPSHOT_LSN) ->
     """
     parts = []
     for table, spec in TABLES.items():
-        log = spark.read.parquet(f"{silver}/{table}").where(F.col(V.VERSION) > F.lit(lsn))
-        parts.append(
-            log.select(
-                F.lit(table).alias("table_name"),
-                F.col(spec.key).alias("key"),
-                V.VERSION,
-                "_op",
-                V.DELETED,
-                "_commit_ts",
-            )
-        )
+        log = read_silver(spark, silver, table).where(F.col(V.VERSION) > F.lit(lsn))
+        stamps = [V.VERSION, "_op", V.DELETED, "_commit_ts", "batch_id"]
+        parts.append(log.select(F.lit(table).alias("table_name"), F.col(spec.key).alias("key"), *stamps))
     changes = parts[0]
     for p in parts[1:]:
         changes = changes.unionByName(p)
-    first = (
-        spark.read.parquet(f"{silver}/_deliveries")
-        .groupBy("table_name", V.VERSION)
-        .agg(F.min("batch_id").alias("batch_id"))
-    )
-    return changes.join(first, ["table_name", V.VERSION], "left").select(
-        "table_name", "key", V.VERSION, "_op", V.DELETED, "_commit_ts", "batch_id"
-    )
+    return changes
 
 
 def silver_version_counts(spark: SparkSession, silver: str, lsn: int = SNAPSHOT_LSN) -> DataFrame:
     """Per table: stored versions above ``lsn`` and how many distinct ones."""
     parts = []
     for table in TABLES:
-        log = spark.read.parquet(f"{silver}/{table}").where(F.col(V.VERSION) > F.lit(lsn))
+        log = read_silver(spark, silver, table).where(F.col(V.VERSION) > F.lit(lsn))
         parts.append(
             log.agg(
                 F.count(F.lit(1)).cast("long").alias("versions"),
