@@ -20,6 +20,7 @@ from tidemark.session import run_folder
 from tidemark.sources.feed import table_mapping
 from tidemark.sources.publish import canonical_rows as render_lines
 from tidemark.sources.publish import latest_generation, publish, write_lines
+from tidemark.streaming.incremental import read_refreshed, refresh_touched
 from tidemark.streaming.mirror_stream import (
     load_snapshot,
     mirror_stream,
@@ -59,13 +60,13 @@ def drain(spark: SparkSession, run: MirrorRun, on_batch=None, after_write=None)
     query.awaitTermination()
 
 
-def build_mirror(spark: SparkSession, root: str, job: str, on_batch_factory=None) -> MirrorRun:
+def build_mirror(spark: SparkSession, root: str, job: str) -> MirrorRun:
     """Stage the feed, load the snapshot, and stream every batch into silver."""
     run = MirrorRun(spark, job)
     m = ShopMirror(spark, root)
     write_stage(m.feed, run.stage)
     load_snapshot(spark, root, run.silver)
-    drain(spark, run, on_batch=on_batch_factory(run) if on_batch_factory else None)
+    drain(spark, run)
     return run
 
 
@@ -252,42 +253,26 @@ def _published_counts(spark: SparkSession, gold_root: str) -> DataFrame:
     return out.select("view_name", "rows")
 
 
-def _streaming_gold(spark: SparkSession, root: str, view: str) -> MirrorRun:
-    """Mirror the feed as a stream and refresh one view after every micro-batch.
-
-    Raises an error if the last refresh failed, as the view would be out of date.
-    """
-    written: dict[str, int | None] = {}
-
-    def factory(run: MirrorRun):
-        state = SilverMirror(spark, run.silver)
-
-        def refresh(_epoch: int) -> None:
-            written.update(refresh_views(state, run.gold, run.log, upto=state.position(), views=(view,)))
-
-        return refresh
-
-    run = build_mirror(spark, root, f"streaming_{view}", on_batch_factory=factory)
-    if written.get(view) is None:
-        raise RuntimeError(f"the last refresh of {view} failed; its log is in {run.log}")
-    return run
+def _streaming_gold(spark: SparkSession, root: str, view: str) -> DataFrame:
+    """Mirror the feed as a stream and bring one view up to date whenever batches were applied."""
+    m, run = ShopMirror(spark, root), MirrorRun(spark, f"streaming_{view}")
+    load_snapshot(spark, root, run.silver)
+    refresh_touched(spark, run.silver, run.gold, view)
+    write_stage(m.feed, run.stage)
+    drain(spark, run, on_batch=lambda _batch: refresh_touched(spark, run.silver, run.gold, view))
+    return read_refreshed(spark, run.gold, view)
 
 
 def streaming_orders_enriched(spark: SparkSession, root: str) -> DataFrame:
     """orders_enriched kept up to date while the change feed streams in."""
-    run = _streaming_gold(spark, root, "orders_enriched")
-    return read_view(spark, run.gold, "orders_enriched").select(*gold.ORDERS_ENRICHED_COLUMNS)
+    return _streaming_gold(spark, root, "orders_enriched").select(*gold.ORDERS_ENRICHED_COLUMNS)
 
 
 def streaming_customer_ltv(spark: SparkSession, root: str) -> DataFrame:
     """customer_ltv kept up to date while the change feed streams in."""
-    run = _streaming_gold(spark, root, "customer_ltv")
-    return read_view(spark, run.gold, "customer_ltv").select(*gold.CUSTOMER_LTV_COLUMNS)
+    return _streaming_gold(spark, root, "customer_ltv").select(*gold.CUSTOMER_LTV_COLUMNS)
 
 
 def streaming_daily_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue per category kept up to date while the feed streams in; no watermark."""
-    run = _streaming_gold(spark, root, "daily_revenue_by_category")
-    return read_view(spark, run.gold, "daily_revenue_by_category").select(
-        "day", "category", *gold.REVENUE_COLUMNS
-    )
+    return _streaming_gold(spark, root, "daily_revenue_by_category").select("day", "category", *gold.REVENUE_COLUMNS)

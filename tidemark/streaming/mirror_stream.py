@@ -9,6 +9,7 @@ replaces that folder.  A change that an earlier batch brought is not written aga
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ from tidemark.streaming.silver import (
 
 #: Batches of a backlog that are applied together; each still has its own folder.
 BATCHES_AT_ONCE = 500
+#: Rows of one batch and table that go to one file.
+ROWS_PER_FILE = 2_000_000
 
 
 class SnapshotError(ValueError):
@@ -79,6 +82,7 @@ def _batch_outline(parsed: DataFrame, specs: dict[str, TableSpec]) -> list:
         F.array_distinct(F.flatten(F.collect_set(F.when(sound, extra)))).alias("extra"),
         F.count(F.lit(1)).alias("delivered"),
         F.count_if("skipped").alias("skipped"),
+        F.count("reason").alias("bad"),
     )
     return outline.collect()
 
@@ -113,26 +117,33 @@ def apply_batches(
     )
     try:
         outline = _batch_outline(parsed, specs)
-        bad = parsed.where(F.col("reason").isNotNull())
-        _write_batches(bad.select("table_name", "_op", "_lsn", "_commit_ts", "payload", "batch_id", "reason", EPOCH), f"{silver}/_quarantine")
-        for table, spec in specs.items():
+        if any(r["bad"] for r in outline):
+            bad = parsed.where(F.col("reason").isNotNull())
+            _write_batches(bad.select("table_name", "_op", "_lsn", "_commit_ts", "payload", "batch_id", "reason", EPOCH), f"{silver}/_quarantine", outline)
+        manifest = read_manifest(spark, silver).where(F.col(EPOCH) < batch_ids[0])
+
+        def load(spec: TableSpec) -> None:
+            table = spec.name
             here = [r for r in outline if r["table_name"] == table and r["low"] is not None]
             if not here:
-                continue
+                return
             low = min(r["low"] for r in here)
             extra = sorted({c for r in here for c in r["extra"]})
             rows = parsed.where(F.col("fresh") & (F.col("table_name") == table))
             decoded = decode_changes(rows, spec, columns=spec.mirrored_columns + tuple((c, StringType()) for c in extra))
             versions = V.distinct_versions(V.to_versions(decoded, synced_at=F.current_timestamp()), spec.key)
             # Only earlier batches that reach this low can have brought a change already.
-            reach = (F.col("table_name") == table) & (F.col(EPOCH) < batch_ids[0]) & (F.col("high") >= low)
-            earlier = [r[EPOCH] for r in read_manifest(spark, silver).where(reach).select(EPOCH).collect()]
-            if earlier:
+            reach = (F.col("table_name") == table) & (F.col("high") >= low)
+            if earlier := [r[EPOCH] for r in manifest.where(reach).select(EPOCH).collect()]:
                 stored = read_epochs(spark, silver, spec, earlier, []).where(F.col(V.VERSION) >= low)
                 versions = versions.join(stored.select(V.VERSION), V.VERSION, "left_anti")
-            _write_batches(versions.withColumn(EPOCH, F.col("batch_id")), f"{silver}/{table}", spec.key, V.VERSION)
+            _write_batches(versions.withColumn(EPOCH, F.col("batch_id")), f"{silver}/{table}", here, spec.key, V.VERSION)
             if after_write is not None:
                 after_write(batch_ids[-1], table)
+
+        # The tables' writes are small and independent, so they share the cluster.
+        with ThreadPoolExecutor(len(specs)) as pool:
+            list(pool.map(load, specs.values()))
         rows = [(r["table_name"], r["batch_id"], r["low"], r["high"], r["extra"], r["delivered"], r["skipped"]) for r in outline]
         # Batches without a mapped row count as stored, too.
         rows += [(None, n, None, None, [], 0, 0) for n in sorted(set(batch_ids) - {r["batch_id"] for r in outline})]
@@ -142,10 +153,19 @@ def apply_batches(
         mapped.unpersist()
 
 
-def _write_batches(rows: DataFrame, path: str, *order: str) -> None:
-    """One folder per batch, replaced if it is there already; a very large batch is split."""
+def _write_batches(rows: DataFrame, path: str, outline: list, *order: str) -> None:
+    """One folder per batch, replaced if it is there already.
+
+    A batch is one file, but for a very large one, as after a pause, which is dealt over
+    several tasks.
+    """
+    files = {r["batch_id"]: -(-r["delivered"] // ROWS_PER_FILE) for r in outline if r["delivered"] > ROWS_PER_FILE}
+    share = F.lit(0).cast("long")
+    if files:
+        count = F.create_map(*[F.lit(x).cast("long") for pair in files.items() for x in pair])[F.col(EPOCH)]
+        share = F.pmod(F.xxhash64(*(order or rows.columns)), F.coalesce(count, F.lit(1).cast("long")))
     (
-        rows.hint("rebalance", F.col(EPOCH))
+        rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), EPOCH, share)
         .sortWithinPartitions(EPOCH, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
