@@ -139,3 +139,25 @@ def test_a_head_may_be_left_unclosed():
     for start in ("<body>", "", "<noscript><style>p {}</style><body>", "</head><body>"):
         assert texts(f"{head}{start}<article><p>One.<p>Two.</article>") == ["One.", "Two."]
     assert texts(f"{head}Plain text<p>Two.") == ["Plain text", "Two."]
+
+
+def test_quotes_belong_to_a_value_only_after_an_equals_sign():
+    # Markup made up for the test.
+    texts = lambda page: [block.text for block in split_blocks(page)]
+    assert texts('<p title="5" tall">One two.</p>') == ["One two."]
+    assert texts("<p title=\"a > b\" data-x = 'c > d'>One</p><p it's=1>Two</p>") == ["One", "Two"]
+    assert texts("<p>1 < 2 and a <b") == ["1 < 2 and a <b"]
+
+
+def test_articles_are_found_where_every_page_is_long(spark):
+    # Pages made up for the test, each of 75 blocks.
+    def page(i: int) -> tuple[str, str]:
+        menu = "".join(f"<li><a href='/{j}'>{invented(2, i + j)}</a></li>" for j in range(20))
+        parts = [invented(30, i + 100 + j) for j in range(50)]
+        body = "".join(f"<p>{part}</p>" for part in parts)
+        return f"<body><nav><ul>{menu}</ul></nav><article>{body}</article><footer>{'<p>a b</p>' * 5}</footer></body>", " ".join(parts)
+
+    pages, expected = zip(*(page(1000 * i) for i in range(40)))
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    found = {row.id: row.text for row in extract_main_text(rows, fit_labeller(rows)).collect()}
+    assert sum(found[i] == text for i, text in enumerate(expected)) >= 38

@@ -41,3 +41,22 @@ def test_one_of_each_group_stays(spark):
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 4]
+
+
+def test_long_texts_and_repeated_rows_equal_comparing_all_pairs(spark):
+    rng = random.Random(9)
+    texts = []
+    for base in range(3):
+        words = invented(6000, 100 + base).split()
+        for share in (0, 0.015, 0.019, 0.022, 0.025, 0.05):  # around the threshold, as a changed word changes five shingles
+            changed = list(words)
+            for i in rng.sample(range(len(words)), int(share * len(words))):
+                changed[i] = f"new{rng.random()}"
+            texts.append(" ".join(changed))
+    expected = by_comparing_all(texts, 5, 80)
+    docs = frame(spark, texts)
+    for rows in (docs, docs.unionByName(docs)):
+        found = {row.id: (row.n_shingles, row.component) for row in similar_groups(rows).collect()}
+        assert [found[i] for i in range(len(texts))] == expected
+    kept = sorted(row.doc_id for row in keep_one_of_each_group(docs.unionByName(docs)).collect())
+    assert kept == [i for i, (_, group) in enumerate(expected) if i == group]

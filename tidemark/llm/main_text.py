@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrow_text import pieces
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!?/?[A-Za-z][^<>\"']*(?:\"[^\"]*\"[^<>\"']*|'[^']*'[^<>\"']*)*>|<|[^<]+", re.S)
+# A quote opens a value only after "="; elsewhere in a tag it is part of a name.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!?/?[A-Za-z](?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')|=)*+>|<|[^<]+", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SILENT = frozenset("script style noscript template svg head title textarea select iframe object".split())
 _RAW = frozenset("script style title textarea".split())
@@ -41,6 +42,9 @@ CONTENT = frozenset("article main content post entry story".split())
 
 _WIDTH, _HIDDEN = 24, 24
 INPUTS = 2 * _WIDTH + 3
+#: Characters of a block that training sees.
+_TRAINED_CHARS = 20_000
+_BLOCKS = pa.list_(pa.struct([("path", pa.list_(pa.string())), ("text", pa.string()), ("linked", pa.int64())]))
 
 
 @dataclass
@@ -65,7 +69,8 @@ def split_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     path: tuple[str, ...] = ()
     block, silent = None, 0
-    tokens = _TOKEN.finditer(page)
+    closed = page.rfind(">") + 1  # no tag ends after this place
+    tokens = _TOKEN.finditer(page[:closed] + re.sub("<(?=/?[A-Za-z])", "&lt;", page[closed:]))
     raw_end = 0
     for token in tokens:
         if token.start() < raw_end:
@@ -240,15 +245,30 @@ def _example(blocks: list[Block], spare: list[str], random: np.random.Generator)
     return describe(blocks), np.array(labels)
 
 
+def _windows(longest: int):
+    """A step that cuts from each page one run of at most `longest` blocks: from its start, middle or end."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, page in zip(batch.column("key").to_pylist(), batch.column("html").to_pylist()):
+                blocks = split_blocks(page)
+                first = max(len(blocks) - longest, 0) * (key % 3) // 2
+                rows = [{"path": b.path, "text": b.text[:_TRAINED_CHARS], "linked": b.linked} for b in blocks[first : first + longest]]
+                yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([rows], _BLOCKS)], ["key", "blocks"])
+
+    return windows
+
+
 def fit_labeller(pages: DataFrame, html_column: str = "html", sample: int = 300, longest: int = 60, turns: int = 12) -> Weights:
-    """Train on at most `sample` pages, chosen by their hash, of at most `longest` blocks each.
+    """Train on at most `sample` pages, chosen by their hash, with at most `longest` blocks in a row of each.
 
     These bounds hold for training alone.  Without pages the network stays untrained.
     """
-    rows = pages.select(F.col(html_column).alias("html")).where("html is not null and length(html) < 50000")
-    keys = [row["key"] for row in rows.select(F.xxhash64("html").alias("key")).distinct().orderBy("key").limit(sample).collect()]
-    chosen = rows.where(F.xxhash64("html").isin(keys)).distinct().collect() if keys else []
-    split = [b for b in (split_blocks(page) for page in sorted(row["html"] for row in chosen)) if 0 < len(b) <= longest]
+    rows = pages.select(F.xxhash64(html_column).alias("key"), F.col(html_column).cast("string").alias("html")).where("length(html) > 0")
+    keys = [row["key"] for row in rows.select("key").distinct().orderBy("key").limit(sample).collect()]
+    chosen = rows.where(F.col("key").isin(keys)).mapInArrow(_windows(longest), "key long, blocks array<struct<path: array<string>, text: string, linked: long>>")
+    found = {row["key"]: row["blocks"] for row in chosen.collect()} if keys else {}
+    split = [[Block(tuple(b["path"]), [b["text"]], b["linked"]) for b in found[key]] for key in sorted(found) if found[key]]
     spare = [b.text for blocks in split for b in blocks[:5]]
     weights, random = _initial(), np.random.default_rng(5)
     mean, square, step = {k: 0 * w for k, w in weights.items()}, {k: 0 * w for k, w in weights.items()}, 0

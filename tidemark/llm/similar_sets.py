@@ -25,10 +25,8 @@ from tidemark.llm.storage import broadcast_if_small, stored
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-#: Sets that may just link agree in each fragment with a chance of 1/e at least, as hashes deal
-#: their differences out at random.  That none of this many agrees is about as likely (1e-16)
-#: as that two shingles have one hash.
-ENOUGH_FRAGMENTS = 80
+#: Up to this many fragments, empty ones count; more are cut finer, so that those with shingles suffice.
+FEW_FRAGMENTS = 80
 #: Parts into which a pair's common shingles are counted.
 COUNTED_FRAGMENTS = 4
 _SKETCH = [f"bits{i}" for i in range(8)]
@@ -86,16 +84,23 @@ def _bands(percent: int, most: int) -> list[int]:
 
 
 def _fragments(found: np.ndarray, count: int, scheme: int) -> np.ndarray:
-    """One hash for each of `count` ranges of the global order, of all shingles in it.
+    """One hash for each range of the global order, of all shingles in it; `count` at least.
 
-    Of more than ENOUGH_FRAGMENTS ranges, the first so many stand for all, and empty ones do
-    not count.
+    Two sets that may link differ in less than `count` ranges.  An empty range says little,
+    so many ranges are an eighth more, and the empty ones are left out where `count` others
+    remain: one of those is then the same in the other set.
     """
-    used = min(count, ENOUGH_FRAGMENTS)
-    at = np.searchsorted(((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32), np.arange(used + 1))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(found[: at[-1]]))])[at]
-    hashes = _mix(np.diff(total) + _mix(np.arange(used, dtype=np.uint64) + np.uint64(scheme << 32)))
-    return hashes[np.diff(at) > 0] if count > used else hashes
+    ranges = count if count <= FEW_FRAGMENTS else count + count // 8
+    at = np.searchsorted(((found >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32), np.arange(ranges + 1))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(found))])[at]
+    hashes = _mix(np.diff(total) + _mix(np.arange(ranges, dtype=np.uint64) + np.uint64(scheme << 32)))
+    used = np.diff(at) > 0
+    return hashes[used] if ranges > count and used.sum() >= count else hashes
+
+
+def _node(found: np.ndarray) -> int:
+    """One number for a whole set."""
+    return int(_mix(np.sum(_mix(found ^ np.uint64(_BASE)), dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
 def _signatures(found: np.ndarray, percent: int, bands: list[int]) -> np.ndarray:
@@ -119,8 +124,7 @@ def _described(size: int, percent: int):
                     if len(found) >= bands[-3]:
                         bands = _bands(percent, 2 * len(found))
                     parity = np.packbits(np.bincount(found & np.uint64(511), minlength=512) & 1 == 1).view(np.int64)
-                    node = int(_mix(np.sum(_mix(found ^ np.uint64(_BASE)), dtype=np.uint64, keepdims=True)).view(np.int64)[0])
-                    rows.append((len(found), node, parity, _signatures(found, percent, bands).view(np.int64)))
+                    rows.append((len(found), _node(found), parity, _signatures(found, percent, bands).view(np.int64)))
                 sizes, nodes, parities, signatures = zip(*rows)
                 columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
                 columns += [pa.array(bits) for bits in np.stack(parities).T]
@@ -135,8 +139,12 @@ def _cut_sets(size: int):
     def cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pieces(whole, "text", 1 << 20):
-                sets = list(shingle_sets(batch.column("text"), size))
-                nodes = np.repeat(batch.column("node").to_numpy(False), COUNTED_FRAGMENTS)
+                # Rows may share an id; only those with the wanted set count.
+                wanted = zip(shingle_sets(batch.column("text"), size), batch.column("node").to_pylist())
+                sets = {node: found for found, node in wanted if _node(found) == node}
+                if not sets:
+                    continue
+                nodes, sets = np.repeat(np.array(list(sets)), COUNTED_FRAGMENTS), list(sets.values())
                 parts = np.tile(np.arange(COUNTED_FRAGMENTS, dtype=np.int32), len(sets))
                 edges = np.arange(1, COUNTED_FRAGMENTS, dtype=np.uint64) << np.uint64(62)
                 offsets, base = [0], 0
@@ -166,12 +174,14 @@ def _may_link(one: Callable[[str], Column], other: Callable[[str], Column], perc
     return sizes & (apart * (100 + percent) <= (one("size") + other("size")) * (100 - percent))
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int, repeated: bool) -> DataFrame:
     """Those of the pairs (a, b, size_a, size_b) whose similarity is high enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = nodes.join(wanted, "node", "left_semi").select(F.col("id").alias("chosen"), "node")
     chosen = broadcast_if_small(chosen, "compared-documents")
     sets = texts.join(chosen, F.col("id") == F.col("chosen")).select("node", "text").mapInArrow(_cut_sets(size), "node long, part int, shingles array<long>")
+    if repeated:  # a set given twice would count twice
+        sets = sets.dropDuplicates(["node", "part"])
     sets = stored(sets, "shingle-sets")
     one = sets.select(F.col("node").alias("a"), "part", F.col("shingles").alias("shingles_a"))
     other = sets.select(F.col("node").alias("b"), "part", F.col("shingles").alias("shingles_b"))
@@ -196,6 +206,7 @@ def similar_groups(
     described = texts.mapInArrow(_described(shingle_words, percent), f"id {id_type}, n_shingles long, node long, {sketch}, signatures array<long>")
     described = stored(described, "described-documents")
     members = described.select("id", "n_shingles", "node").where("n_shingles > 0")
+    repeated = not _repeated(described, "id").isEmpty()
 
     nodes = stored(described.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size")), "nodes")
     details = described.select("id", F.col("node").alias("own"), *_SKETCH, "signatures")
@@ -212,7 +223,7 @@ def similar_groups(
     placed = shared.join(shared.groupBy("signature").agg(hub), "signature")
     with_hub = placed.where((F.col("node") != F.col("hub.node")) & _may_link(lambda c: F.col(c), lambda c: F.col(f"hub.{c}"), percent))
     with_hub = with_hub.select(F.col("node").alias("a"), F.col("hub.node").alias("b"), F.col("size").alias("size_a"), F.col("hub.size").alias("size_b"))
-    links = stored(_linked(with_hub.distinct(), nodes, texts, shingle_words, percent), "hub-links")
+    links = stored(_linked(with_hub.distinct(), nodes, texts, shingle_words, percent, repeated), "hub-links")
 
     # What the hub does not join: a node far from the hub against the others of the fragment.
     joined = placed.select("signature", *about, F.col("hub.node").alias("b"))
@@ -222,7 +233,7 @@ def similar_groups(
     once = ~F.col("is_hub") & (F.col("near") | (F.col("node") < F.col("far_node")))
     rest = joined.join(far, "signature").where(once & _may_link(lambda c: F.col(c), lambda c: F.col(f"far_{c}"), percent))
     rest = rest.select(F.col("node").alias("a"), F.col("far_node").alias("b"), F.col("size").alias("size_a"), F.col("far_size").alias("size_b"))
-    more = _linked(rest.distinct(), nodes, texts, shingle_words, percent)
+    more = _linked(rest.distinct(), nodes, texts, shingle_words, percent, repeated)
 
     groups = connected_components(links.unionByName(more)).withColumnRenamed("component", "root")
     rooted = nodes.select("node", "id").join(groups, "node")
@@ -234,14 +245,24 @@ def similar_groups(
     return found.unionByName(described.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component")))
 
 
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n")).where("n > 1").select(F.col(column).alias("_repeated_id"))
+
+
 def keep_one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """The documents without near duplicates: of each linked group, the one with the least id.
 
-    Rows without an id stay.
+    Rows without an id stay.  Of rows that share an id, one stays.
     """
     found = similar_groups(documents, id_column=id_column, text_column=text_column, **options)
     gone = broadcast_if_small(found.where("id != component").select(F.col("id").alias("_duplicate_id")).distinct(), "duplicates")
-    return documents.join(gone, documents[id_column] == gone["_duplicate_id"], "left_anti")
+    kept = documents.join(gone, documents[id_column] == gone["_duplicate_id"], "left_anti")
+    twice = _repeated(documents, id_column)
+    if twice.isEmpty():
+        return kept
+    twice = broadcast_if_small(twice, "repeated-ids")
+    once = kept.join(twice, kept[id_column] == twice["_repeated_id"], "left_anti")
+    return once.unionByName(kept.join(twice, kept[id_column] == twice["_repeated_id"], "left_semi").dropDuplicates([id_column]))
 
 
 def near_duplicate_report(spark, root: str) -> DataFrame:
