@@ -6,10 +6,10 @@ Each job takes a Spark session and a data root holding the snapshot
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.config import SNAPSHOT_LSN
+from tidemark.config import SNAPSHOT_LSN, TABLES
 from tidemark.functions.scalar import (
     int_div_or_zero,
     line_cents,
@@ -18,6 +18,7 @@ from tidemark.functions.scalar import (
     whole_hours_between,
 )
 from tidemark.operators import gold
+from tidemark.operators import versions as V
 from tidemark.plans.mirror import ShopMirror
 from tidemark.plans.sqltext import version_log_sql, with_current
 
@@ -512,3 +513,46 @@ _CONFIRMED_SQL = (
 )
 
 CUSTOMER_LTV_AS_OF_SQL = with_current("customers", "orders", upto=_CONFIRMED_SQL) + CUSTOMER_LTV_BODY
+
+
+def _daily_intervals(m: ShopMirror, table: str) -> DataFrame:
+    """The last version of each key per UTC day, with the days it held from and until.
+
+    Snapshot rows hold from before the first day; ``until`` is NULL for the latest version.
+    """
+    key = TABLES[table].key
+    day = F.coalesce(utc_date("_commit_ts"), F.to_date(F.lit("0001-01-01")))
+    last = V.latest_version(m.versions(table).withColumn("since", day), [key, "since"])
+    return last.withColumn("until", F.lead("since").over(Window.partitionBy(key).orderBy("since")))
+
+
+def customer_ltv_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of customer lifetime value that differ between the start and end of each day.
+
+    A customer's orders are added up per span of days that they counted for, so even a
+    customer with very many orders has few rows to combine for a day.
+    """
+    m = _m(spark, root)
+    orders = _daily_intervals(m, "orders").where(~F.col(V.DELETED) & (F.col("status") != "cancelled"))
+    spans = orders.groupBy("customer_id", "since", "until").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("order_total_cents").cast("long")).alias("cents"), F.min("created_at").alias("first"), F.max("created_at").alias("last")
+    )
+    people = _daily_intervals(m, "customers").where(~F.col(V.DELETED)).select("customer_id", "since", "until", F.struct("email", "country").alias("who"))
+    held = spans.unionByName(people, allowMissingColumns=True)
+    days = held.select("customer_id", F.explode(F.array("since", "until")).alias("day")).where(F.col("day") > "0001-01-01").distinct()
+    near = held.join(days, "customer_id").where((F.col("since") <= F.col("day")) & (F.col("until").isNull() | (F.col("until") >= F.col("day"))))
+    sides = {"old": F.col("since") < F.col("day"), "new": F.col("until").isNull() | (F.col("until") > F.col("day"))}
+    sums = []
+    for side, there in sides.items():
+        sums += [sum_if(there, F.col(c)).alias(f"{side}_{c}") for c in ("n", "cents")]
+        sums += [F.min(F.when(there, F.col("first"))).alias(f"{side}_first"), F.max(F.when(there, F.col("last"))).alias(f"{side}_last"), F.max(F.when(there, F.col("who"))).alias(f"{side}_who")]
+
+    def row(side: str) -> Column:
+        n, cents = F.col(f"{side}_n"), F.col(f"{side}_cents")
+        who = F.col(f"{side}_who")
+        columns = [who["email"], who["country"], n, cents, int_div_or_zero(cents, n), F.col(f"{side}_first"), F.col(f"{side}_last")]
+        return F.when(who.isNotNull(), F.struct(*[c.alias(name) for c, name in zip(columns, gold.CUSTOMER_LTV_COLUMNS[1:])]))
+
+    compared = near.groupBy("customer_id", "day").agg(*sums).select("customer_id", "day", row("old").alias("old"), row("new").alias("new"))
+    op = F.when(F.col("old").isNull(), "I").when(F.col("new").isNull(), "D").otherwise("U")
+    return compared.where(~F.col("old").eqNullSafe(F.col("new"))).select("day", "customer_id", op.alias("op"), "new.*")

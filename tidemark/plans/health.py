@@ -487,3 +487,52 @@ def mirror_status_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("section", "line").orderBy("section", "line")
+
+
+#: When the pipeline pages someone: no finished sync, or more retained log, than this.
+SYNC_ALERT_HOURS = 4
+SLOT_PAGE_BYTES = 10_000_000
+WATCHED_UNTIL = "2026-03-31 00:00:00Z"
+
+
+def alert_periods(spark: SparkSession, root: str) -> DataFrame:
+    """(kind, start, end) in microseconds of all alerts; an open one has no end."""
+    ends = _batches(spark, root).where("end_time IS NOT NULL").select(F.lit(0).alias("k"), F.unix_micros("end_time").alias(V.VERSION)).distinct()
+    gaps = V.neighbour_version(ends, "k", [], "next")
+    until = F.coalesce("next_version", F.unix_micros(_ts(WATCHED_UNTIL)))
+    sync = gaps.where(until - F.col(V.VERSION) > SYNC_ALERT_HOURS * 3_600_000_000).select(
+        F.lit("sync").alias("kind"), F.col(V.VERSION).alias("start"), F.col("next_version").alias("end")
+    )
+    sizes = read_table(spark, root, "slot_sizes").where("slot_size IS NOT NULL").groupBy(F.unix_micros("updated_at").alias("at")).agg(F.max("slot_size").alias("size"))
+    sizes = sizes.select(F.lit(0).alias("k"), "at", F.when(F.col("size") <= SLOT_PAGE_BYTES, F.col("at")).alias("calm"))
+    swollen = V.carry_last(sizes, "k", "at", "calm", "end", "next").where("calm IS NULL")
+    slot = swollen.groupBy("end").agg(F.min("at").alias("start")).select(F.lit("slot").alias("kind"), "start", "end")
+    refresh = refresh_failure_streaks(spark, root).select(
+        F.lit("refresh").alias("kind"), F.unix_micros("first_failed_at").alias("start"), F.unix_micros("recovered_at").alias("end")
+    )
+    return sync.unionByName(slot).unionByName(refresh)
+
+
+def pipeline_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of any kind that overlap or touch, joined into incidents, with the errors logged meanwhile.
+
+    On one time line each start adds an open alert and each end takes one away; an incident
+    lasts until none is open.  The counts run in segments of time, so a long history is not
+    sorted in one task.
+    """
+    alerts = alert_periods(spark, root)
+    kinds = ["sync", "slot", "refresh"]
+    # At one instant, starts and errors come before ends, so that touching alerts join.
+    starts = alerts.select((F.col("start") * 2).alias("at"), F.lit(1).alias("open"), *[(F.col("kind") == k).cast("long").alias(k) for k in kinds])
+    ends = alerts.where("end IS NOT NULL").select((F.col("end") * 2 + 1).alias("at"), F.lit(-1).alias("open"))
+    errors = read_table(spark, root, "flow_errors").where("error_type <> 'info'")
+    errors = errors.select((F.unix_micros("error_timestamp") * 2).alias("at"), F.lit(0).alias("open"), F.lit(1).alias("errors"))
+    line = starts.unionByName(ends, allowMissingColumns=True).unionByName(errors, allowMissingColumns=True)
+    line = line.groupBy(F.lit(0).alias("k"), "at").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("open", *kinds, "errors")])
+    line = V.running_totals(line, "k", "at", ["open"]).withColumn("quiet", F.when(F.col("open_total") == 0, F.col("at")))
+    line = V.carry_last(line, "k", "at", "quiet", "later", "next").withColumn("over", F.coalesce("quiet", "later"))
+    found = line.groupBy("over").agg(F.min("at").alias("at"), *[F.sum(c).alias(c) for c in (*kinds, "errors")])
+    instant = lambda c: F.timestamp_micros(F.shiftright(c, 1))
+    return found.where(" + ".join(kinds) + " > 0").select(
+        instant("at").alias("started_at"), instant("over").alias("ended_at"), *[F.col(k).alias(f"{k}_alerts") for k in kinds], "errors"
+    )

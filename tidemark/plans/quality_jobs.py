@@ -377,6 +377,15 @@ def quarantine_bad_changes(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(_m(spark, root).feed, TABLES)
 
 
+def quarantine_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Damaged rows of both writers' feeds per sync batch and reason, with the batch's finish time."""
+    m = _m(spark, root)
+    bad = quarantine(m.feed.unionByName(m.table("raw_feed").select(m.feed.columns)), TABLES)
+    counts = bad.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("_lsn").alias("changes"))
+    finished = m.table("sync_batches").select("batch_id", F.col("end_time").alias("finished_at"))
+    return counts.join(finished, "batch_id", "left")
+
+
 def gold_convergence(spark: SparkSession, root: str) -> DataFrame:
     """From which confirmed sync position on customer lifetime value stopped changing.
 
