@@ -15,7 +15,7 @@ from tidemark.config import (
     SNAPSHOT_LSN,
     TABLES,
 )
-from tidemark.operators import quality
+from tidemark.operators import late_changes, quality
 from tidemark.operators.quarantine import quarantine
 from tidemark.operators import versions as V
 from tidemark.plans.business import daily_revenue_from
@@ -386,6 +386,23 @@ def quarantine_by_batch(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(finished, "batch_id", "left")
 
 
+def late_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per sync batch, the business-table rows that its late-arriving changes restated.
+
+    Every log is written with its arrivals first, as the three tables read them several times.
+    """
+    m, folder = _m(spark, root), run_folder(spark, "late_change_impact")
+    batches, logs = late_changes.finished_batches(m.table("sync_batches")), {}
+    for table, spec in TABLES.items():
+        changes = m.changes(table).where(F.col(V.VERSION) > L0)
+        arrived = late_changes.with_arrival(changes, batches, spec.key)
+        snapshot = V.stamp_snapshot(m.snapshot(table), spec, L0).withColumn(late_changes.AT, F.lit(late_changes.FIRST).cast("long"))
+        log = snapshot.select(arrived.columns).union(arrived)
+        log.write.parquet(f"{folder}/{table}")
+        logs[table] = spark.read.schema(log.schema).parquet(f"{folder}/{table}")
+    return late_changes.late_change_impact(logs)
+
+
 def gold_convergence(spark: SparkSession, root: str) -> DataFrame:
     """From which confirmed sync position on customer lifetime value stopped changing.
 
