@@ -550,7 +550,8 @@ FROM cur_order_items WHERE quantity >= 100
 """
 
 
-def _next_key(m: ShopMirror, table: str):
+def next_key(m: ShopMirror, table: str):
+    """One more than the greatest key of a table that its snapshot or changes ever named."""
     spec = TABLES[table]
     from_snapshot = m.snapshot(table).select(F.col(spec.key).alias("k"))
     from_feed = m.changes(table).select(F.col(spec.key).alias("k"))
@@ -564,9 +565,9 @@ def insert_test_order(spark: SparkSession, root: str) -> DataFrame:
     feed.  The rows go through the same insert operator any caller uses.
     """
     m = _m(spark, root)
-    order_id = _next_key(m, "orders")
-    item_id = _next_key(m, "order_items")
-    payment_id = _next_key(m, "payments")
+    order_id = next_key(m, "orders")
+    item_id = next_key(m, "order_items")
+    payment_id = next_key(m, "payments")
     position = m.feed.agg(F.max("_lsn")).scalar()
     # One row derived from the feed carries the literal columns.
     base = m.feed.agg(F.max("_lsn").alias("_p"))

@@ -105,3 +105,20 @@ def decode_changes(
 def feed_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """Feed rows of one source table (exact name match)."""
     return feed.where(F.col("_table") == F.lit(spec.source_name))
+
+
+def encode_changes(versions: DataFrame, spec: TableSpec, op: str, committed_at: Column, batch_id: int) -> DataFrame:
+    """Row versions of one table as the feed would deliver them: the reverse of decoding.
+
+    Deletes carry only the key, others every source column, NULLs too.
+    """
+    carried = [spec.key] if op == "D" else spec.column_names
+    style = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return versions.select(
+        F.lit(spec.source_name).alias("_table"),
+        F.lit(op).alias("_op"),
+        F.col("_version").alias("_lsn"),
+        committed_at.alias("_commit_ts"),
+        F.to_json(F.struct(*carried), style).alias("payload"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+    )
