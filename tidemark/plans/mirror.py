@@ -41,15 +41,19 @@ class ShopMirror:
     def snapshot(self, table: str) -> DataFrame:
         return read_snapshot(self.spark, self.root, table)
 
-    def changes(self, table: str, fill: str = "zero") -> DataFrame:
-        """Decoded changes of one table, every position and every delivery.
+    def delivered(self, table: str) -> DataFrame:
+        """Feed rows of one table, every position and every delivery, payload as text.
 
         Changes that cannot be applied are left out by the rules by which the
         stream sets them aside.
         """
         spec = TABLES[table]
         known = feed_changes(self.feed, spec).where(F.col("_op").isin("I", "U", "D"))
-        return decode_changes(with_reason(known, spec).where(F.col("reason").isNull()), spec, fill=fill)
+        return with_reason(known, spec).where(F.col("reason").isNull())
+
+    def changes(self, table: str, fill: str = "zero") -> DataFrame:
+        """Decoded changes of one table, every position and every delivery."""
+        return decode_changes(self.delivered(table), TABLES[table], fill=fill)
 
     # -- versions -------------------------------------------------------------
     def versions(self, table: str, upto: int | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ from tidemark.config import MAPPED_TABLES, TableSpec
 from tidemark.functions.scalar import zero_value
 
 PAYLOAD_MAP = "map<string,string>"
+#: How payloads are written: NULLs as null, instants in UTC with microseconds.
+JSON_STYLE = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def table_mapping(feed: DataFrame, mapping: Mapping[str, str] = MAPPED_TABLES) -> DataFrame:
@@ -110,15 +112,26 @@ def feed_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
 def encode_changes(versions: DataFrame, spec: TableSpec, op: str, committed_at: Column, batch_id: int) -> DataFrame:
     """Row versions of one table as the feed would deliver them: the reverse of decoding.
 
-    Deletes carry only the key, others every source column, NULLs too.
+    Deletes carry only the key, others every source column that there is, NULLs too.
     """
-    carried = [spec.key] if op == "D" else spec.column_names
-    style = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    carried = [spec.key] if op == "D" else [c for c, _ in spec.mirrored_columns if c in versions.columns]
     return versions.select(
         F.lit(spec.source_name).alias("_table"),
         F.lit(op).alias("_op"),
         F.col("_version").alias("_lsn"),
         committed_at.alias("_commit_ts"),
-        F.to_json(F.struct(*carried), style).alias("payload"),
+        F.to_json(F.struct(*carried), JSON_STYLE).alias("payload"),
         F.lit(batch_id).cast("long").alias("batch_id"),
     )
+
+
+def carried_values(changes: DataFrame, spec: TableSpec) -> Column:
+    """The values a change carries, by column name, each written in one way.
+
+    Numbers and instants that are equal give equal text.  Columns that are not declared keep
+    the text they came in.
+    """
+    raw = payload_fields(changes["payload"])
+    typed = F.struct(*[_typed(raw[c], t).alias(c) for c, t in spec.mirrored_columns if not isinstance(t, StringType)])
+    same = F.from_json(F.to_json(typed, JSON_STYLE), PAYLOAD_MAP)
+    return F.transform_values(raw, lambda name, value: F.coalesce(same[name], value))
