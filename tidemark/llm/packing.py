@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,9 @@ LOOK_AHEAD = 2000
 REMEMBERED_WORDS = 400_000
 #: Signs that are tokens of their own after a letter or digit.
 _STOPS = ".,;:!?%"
+#: A rare sign that is one token, set between the words that go through the tokenizer together.
+_BETWEEN = "^"
+_TOGETHER = 100
 
 
 class WordTokens:
@@ -44,10 +47,23 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        (self.between,) = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
         self.cores: dict[str, list[int]] = {"": []}
         self.place = {"": 0}
         self.starts, self.lengths, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.empty(0, np.uint32)
 
+    def _tokenized(self, parts: list[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each part with its ids; all go through the tokenizer as one text, with a sign between them.
+
+        Parts that hold the sign, or a character that the tokenizer turns into it, would add
+        more of it to the result.  These are then encoded one by one.
+        """
+        ids = self.tokenizer.encode_batch_fast([f" {_BETWEEN} ".join(parts)], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(np.array(ids, np.int64) == self.between).tolist()
+        if len(ends) != len(parts) - 1:
+            return zip(parts, [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+        return zip(parts, [ids[start + 1 : end] for start, end in zip([-1, *ends], [*ends, len(ids)])])
+
     def _encoded(self, words: list[str]) -> list[list[int]]:
         parts = []
         for word in words:
@@ -58,7 +74,7 @@ class WordTokens:
                 parts.append((word, ""))
         known, found = self.cores, {}
         if new := [part for part in dict.fromkeys(p for pair in parts for p in pair) if part not in known]:
-            found = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            found = {part: ids for i in range(0, len(new), _TOGETHER) for part, ids in self._tokenized(new[i : i + _TOGETHER])}
             if len(known) < REMEMBERED_WORDS:
                 known.update(found)
         ids_of = lambda part: found[part] if part in found else known[part]
@@ -77,7 +93,7 @@ class WordTokens:
             counts = np.fromiter(map(len, found), np.int64, len(found))
             starts = np.concatenate([starts, len(ids) + np.cumsum(counts) - counts])
             lengths = np.concatenate([lengths, counts])
-            ids = np.concatenate([ids, np.fromiter((i for f in found for i in f), np.uint32, int(counts.sum()))])
+            ids = np.concatenate([ids, np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))])
             if len(starts) <= REMEMBERED_WORDS:
                 self.place.update(zip(first, range(len(self.place), len(starts))))
                 self.starts, self.lengths, self.ids = starts, lengths, ids
