@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
 from tests.llm.texts import ODD, frame, invented
 from tidemark.llm.similar_sets import keep_one_of_each_group, similar_groups
+from tidemark.session import checkpoint_root
 
 
 def by_comparing_all(texts: list[str | None], size: int, percent: int) -> list[tuple[int, int]]:
@@ -60,3 +62,13 @@ def test_long_texts_and_repeated_rows_equal_comparing_all_pairs(spark):
         assert [found[i] for i in range(len(texts))] == expected
     kept = sorted(row.doc_id for row in keep_one_of_each_group(docs.unionByName(docs)).collect())
     assert kept == [i for i, (_, group) in enumerate(expected) if i == group]
+
+
+def test_what_is_stored_on_the_way_is_small_beside_the_texts(spark):
+    def stored_bytes() -> int:
+        return sum(file.stat().st_size for file in Path(checkpoint_root(spark)).rglob("*.parquet"))
+
+    texts = [invented(1500, 5000 + i) for i in range(300)]
+    docs, before = frame(spark, texts), stored_bytes()
+    assert similar_groups(docs).where("id <> component").isEmpty()
+    assert stored_bytes() - before < sum(map(len, texts)) / 4

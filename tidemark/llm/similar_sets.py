@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrow_text import pieces, utf8_rows
@@ -114,27 +114,40 @@ def _signatures(found: np.ndarray, percent: int, bands: list[int]) -> np.ndarray
     return np.concatenate(cuttings) if cuttings else np.empty(0, np.uint64)
 
 
-def _described(size: int, percent: int):
+def _described(size: int):
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = _bands(percent, 1000)
         for whole in batches:
             for batch in pieces(whole, "text", 1 << 20):
                 rows = []
                 for found in shingle_sets(batch.column("text"), size):
-                    if len(found) >= bands[-3]:
-                        bands = _bands(percent, 2 * len(found))
                     parity = np.packbits(np.bincount(found & np.uint64(511), minlength=512) & 1 == 1).view(np.int64)
-                    rows.append((len(found), _node(found), parity, _signatures(found, percent, bands).view(np.int64)))
-                sizes, nodes, parities, signatures = zip(*rows)
+                    rows.append((len(found), _node(found), parity))
+                sizes, nodes, parities = zip(*rows)
                 columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
                 columns += [pa.array(bits) for bits in np.stack(parities).T]
-                offsets = np.append(0, np.cumsum([len(s) for s in signatures])).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(signatures))))
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "node", *_SKETCH, "signatures"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "node", *_SKETCH])
 
     return described
 
 
+def _fragmented(size: int, percent: int):
+    def fragmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = _bands(percent, 1000)
+        for whole in batches:
+            for batch in pieces(whole, "text", 1 << 20):
+                nodes, signatures = [], []
+                for found in shingle_sets(batch.column("text"), size):
+                    if len(found) >= bands[-3]:
+                        bands = _bands(percent, 2 * len(found))
+                    nodes.append(_node(found))
+                    signatures.append(_signatures(found, percent, bands).view(np.int64))
+                offsets = np.append(0, np.cumsum([len(s) for s in signatures])).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(signatures)))
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(nodes, pa.int64()), lists], ["id", "node", "signatures"])
+
+    return fragmented
+
+
 def _cut_sets(size: int):
     def cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -203,34 +216,39 @@ def similar_groups(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("id is not null")
     id_type = texts.schema["id"].dataType.simpleString()
     sketch = ", ".join(f"{name} long" for name in _SKETCH)
-    described = texts.mapInArrow(_described(shingle_words, percent), f"id {id_type}, n_shingles long, node long, {sketch}, signatures array<long>")
-    described = stored(described, "described-documents")
+    described = stored(texts.mapInArrow(_described(shingle_words), f"id {id_type}, n_shingles long, node long, {sketch}"), "described-documents")
     members = described.select("id", "n_shingles", "node").where("n_shingles > 0")
     repeated = not _repeated(described, "id").isEmpty()
 
-    nodes = stored(described.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size")), "nodes")
-    details = described.select("id", F.col("node").alias("own"), *_SKETCH, "signatures")
-    representative = nodes.join(details, (nodes["id"] == details["id"]) & (nodes["node"] == details["own"])).select("node", "size", *_SKETCH, "signatures")
-    meeting = representative.select("node", F.explode("signatures").alias("signature")).repartition("signature")
-    crowd = meeting.groupBy("signature").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    shared = stored(meeting.join(crowd, "signature"), "shared-fragments")
+    nodes = stored(members.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size")), "nodes")
+    copies = members.join(nodes.select("node", F.col("id").alias("least")), "node").where("id <> least")
+    copies = broadcast_if_small(copies.select("id", "node").distinct(), "copies")
+    # Fragments are many times the rest in size: they are not stored, and shuffled once.
+    fragments = texts.mapInArrow(_fragmented(shingle_words, percent), f"id {id_type}, node long, signatures array<long>")
+    meeting = fragments.join(copies, ["id", "node"], "left_anti").select("node", F.explode("signatures").alias("signature"))
+    together = Window.partitionBy("signature")
+    shared = stored(meeting.withColumn("crowd", F.count("*").over(together)).where("crowd > 1"), "shared-fragments")
     weight = shared.groupBy("node").agg(F.sum("crowd").alias("weight"))
-    sized = weight.join(representative.drop("signatures"), "node")
-    shared = stored(shared.join(sized, "node"), "weighted-fragments")
+    weighted = shared.select("signature", "node").join(weight, "node")
+    hub = F.max(F.struct("weight", "node")).over(together)["node"]
+    placed = stored(weighted.select("signature", "node", hub.alias("hub")), "placed-fragments")
 
     about = ["node", "size", *_SKETCH]
-    hub = F.max(F.struct("weight", *about)).alias("hub")
-    placed = shared.join(shared.groupBy("signature").agg(hub), "signature")
-    with_hub = placed.where((F.col("node") != F.col("hub.node")) & _may_link(lambda c: F.col(c), lambda c: F.col(f"hub.{c}"), percent))
-    with_hub = with_hub.select(F.col("node").alias("a"), F.col("hub.node").alias("b"), F.col("size").alias("size_a"), F.col("hub.size").alias("size_b"))
-    links = stored(_linked(with_hub.distinct(), nodes, texts, shingle_words, percent, repeated), "hub-links")
+    sketches = described.withColumnRenamed("n_shingles", "size").join(weight.select("node"), "node", "left_semi")
+    sketches = stored(sketches.select(about).dropDuplicates(["node"]), "sketches")
+    one, other = (sketches.select(*(F.col(c).alias(f"{c}_{side}") for c in about)) for side in "ab")
+    with_hub = stored(placed.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs")
+    likely = with_hub.join(one, F.col("a") == F.col("node_a")).join(other, F.col("b") == F.col("node_b"))
+    likely = likely.where(_may_link(lambda c: F.col(f"{c}_a"), lambda c: F.col(f"{c}_b"), percent)).select("a", "b", "size_a", "size_b")
+    links = stored(_linked(likely, nodes, texts, shingle_words, percent, repeated), "hub-links")
 
     # What the hub does not join: a node far from the hub against the others of the fragment.
-    joined = placed.select("signature", *about, F.col("hub.node").alias("b"))
-    joined = joined.join(links.select(F.col("a").alias("node"), "b", F.lit(True).alias("near")), ["node", "b"], "left")
-    joined = stored(joined.select("signature", *about, F.coalesce("near", F.col("node") == F.col("b")).alias("near"), (F.col("node") == F.col("b")).alias("is_hub")), "placed-fragments")
-    far = joined.where(~F.col("near")).select("signature", *(F.col(c).alias(f"far_{c}") for c in about))
-    once = ~F.col("is_hub") & (F.col("near") | (F.col("node") < F.col("far_node")))
+    apart = with_hub.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("node"), F.col("b").alias("hub"), F.lit(True).alias("far"))
+    joined = placed.where("node <> hub").join(apart, ["node", "hub"], "left").select("signature", "node", F.col("far").isNotNull().alias("far"))
+    joined = joined.withColumn("any_far", F.max("far").over(together)).where("any_far").drop("any_far")
+    joined = stored(joined.join(sketches, "node"), "loose-fragments")
+    far = joined.where("far").select("signature", *(F.col(c).alias(f"far_{c}") for c in about))
+    once = ~F.col("far") | (F.col("node") < F.col("far_node"))
     rest = joined.join(far, "signature").where(once & _may_link(lambda c: F.col(c), lambda c: F.col(f"far_{c}"), percent))
     rest = rest.select(F.col("node").alias("a"), F.col("far_node").alias("b"), F.col("size").alias("size_a"), F.col("far_size").alias("size_b"))
     more = _linked(rest.distinct(), nodes, texts, shingle_words, percent, repeated)
