@@ -179,3 +179,20 @@ def test_staged_ids_ascend(tmp_path, names):
         (tmp_path / name).mkdir()
     assert staged_ids(str(tmp_path)) == staged_ids(f"file:{tmp_path}") == ([9, 10] if names else [])
     assert staged_ids(str(tmp_path / "absent")) == []
+
+
+def test_a_long_backlog_takes_few_folders_and_repeated_batches_none(spark):
+    shop = ShopBuilder().snapshot("customers", customer(1))
+    for batch in range(1, 41):
+        shop.change("customers", "U", L0 + batch, _cust(1, f"b{batch}"), batch=batch)
+    for batch in (41, 42):  # bring nothing new
+        shop.change("customers", "U", L0 + 40, _cust(1, "b40"), batch=batch)
+    mirror = Mirror(spark, shop)
+    mirror.consume(*range(1, 42))
+    mirror.consume(42)
+    folders = [d for d in os.listdir(f"{mirror.silver}/customers") if d.startswith("_epoch")]
+    assert len(folders) <= 16 and mirror.versions() == list(range(41)) and mirror.emails() == {1: "b40"}
+    counts = sorted(tuple(r) for r in delivery_summary(spark, mirror.silver).collect())
+    assert counts == [(n, 1, 0, 0) for n in range(1, 41)] + [(41, 0, 0, 1), (42, 0, 0, 1)]
+    apply_batches(read_staged(spark, f"{mirror.work}/stage").where("batch_id = 3"), mirror.silver, [3])
+    assert mirror.versions() == list(range(41))
