@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
-from tidemark.config import FEED_SCHEMA, SNAPSHOT_LSN, TABLES, TableSpec
+from tidemark.config import SNAPSHOT_LSN, TABLES, TableSpec
 from tidemark.operators import versions as V
 from tidemark.operators.quarantine import with_reason
 from tidemark.sources.feed import decode_changes, payload_fields, table_mapping
-from tidemark.sources.staged_batches import PREFIX, StagedBatches
+from tidemark.sources.staged_batches import StagedBatches
 from tidemark.sources.tables import read_snapshot
 from tidemark.streaming.silver import (
     EPOCH,
@@ -33,13 +33,12 @@ from tidemark.streaming.silver import (
     resync,
     table_specs,
 )
+from tidemark.streaming.staging import read_staged
 
 #: Batches of a backlog that are applied together.
 BATCHES_AT_ONCE = 20_000
 #: Folders per table for the batches applied together.
 FOLDERS_AT_ONCE = 16
-#: Up to this many staged folders are opened by name.
-NAMED_FOLDERS = 500
 #: Rows of one folder and table that go to one file.
 ROWS_PER_FILE = 2_000_000
 
@@ -231,12 +230,9 @@ def mirror_stream(
 
     def handle(waiting: DataFrame, _micro_batch: int) -> None:
         batch_ids = sorted(r["batch_id"] for r in waiting.collect())
-        # Few folders are opened by name; for a long backlog, listing all at once is faster.
-        folders = [f"{stage_root}/{PREFIX}{n}" for n in batch_ids] if len(batch_ids) <= NAMED_FOLDERS else [stage_root]
-        staged = spark.read.schema(FEED_SCHEMA).option("basePath", stage_root).parquet(*folders) if batch_ids else None
         for first in range(0, len(batch_ids), batches_at_once):
             some = batch_ids[first : first + batches_at_once]
-            apply_batches(staged.where(F.col("batch_id").between(some[0], some[-1])), silver, some, after_write)
+            apply_batches(read_staged(spark, stage_root, some), silver, some, after_write)
             if on_batch is not None:
                 on_batch(some[-1])
 
