@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -58,3 +59,10 @@ def test_a_long_backlog_is_read_in_as_many_tasks_as_a_shuffle_has(spark, tmp_pat
     stage = str(tmp_path / "stage")
     stage_batches(_feed(spark, NAMED_FOLDERS + 1, 1), stage)
     assert read_staged(spark, stage).rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_staging_works_in_a_thread_that_has_not_used_the_session(spark, tmp_path):
+    stage, feed = str(tmp_path / "stage"), _feed(spark, 4, 2)
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(stage_batches, feed, stage).result()
+    assert staged_ids(stage) == [0, 1]

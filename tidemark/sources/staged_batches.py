@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceStreamReader, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
@@ -126,6 +127,16 @@ class _BatchIds(DataSourceStreamReader):
         yield from ((i,) for i in partition.value)
 
 
+def register(spark: SparkSession) -> None:
+    """Make ``staged_batches`` known to a session, whichever thread uses it next.
+
+    Spark looks such sources up in the thread's active session, and a new thread has none
+    until it creates a DataFrame.
+    """
+    spark.dataSource.register(StagedBatches)
+    spark.createDataFrame([], "batch_id bigint")
+
+
 @dataclass
 class _Written(WriterCommitMessage):
     """What one task wrote: its own folder, and in it a folder for each of these batches."""

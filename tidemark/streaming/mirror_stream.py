@@ -21,7 +21,7 @@ from tidemark.config import SNAPSHOT_LSN, TABLES, TableSpec
 from tidemark.operators import versions as V
 from tidemark.operators.quarantine import with_reason
 from tidemark.sources.feed import decode_changes, payload_fields, table_mapping
-from tidemark.sources.staged_batches import StagedBatches
+from tidemark.sources.staged_batches import register
 from tidemark.sources.tables import read_snapshot
 from tidemark.streaming.silver import (
     EPOCH,
@@ -225,7 +225,7 @@ def mirror_stream(
     Starting again with the same checkpoint resumes after the last batch applied.
     ``on_batch(batch_id)`` runs each time that batches were applied (a gold refresh, say).
     """
-    spark.dataSource.register(StagedBatches)
+    register(spark)
     ids = spark.readStream.format("staged_batches").option("path", stage_root).load()
 
     def handle(waiting: DataFrame, _micro_batch: int) -> None:

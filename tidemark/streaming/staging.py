@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import FEED_SCHEMA, MAPPED_TABLES
-from tidemark.sources.staged_batches import PREFIX, StagedBatches, staged_files, staged_ids, staged_rows
+from tidemark.sources.staged_batches import PREFIX, register, staged_files, staged_ids, staged_rows
 
 
 #: Up to this many staged folders are opened by name.
@@ -24,7 +24,7 @@ def stage_batches(feed: DataFrame, stage_root: str, partitions: int | None = Non
     one after a pause, say) over several tasks instead of one.
     """
     spark = feed.sparkSession
-    spark.dataSource.register(StagedBatches)
+    register(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         feed.select(FEED_SCHEMA.names)
