@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from tests.shop import L0, T0, ShopBuilder, category, customer, product
+from tidemark.config import TABLES
 from tidemark.plans.audit_jobs import change_audit_trail, off_price_lines
+from tidemark.plans.mirror import ShopMirror
+from tidemark.sources.feed import carried_values
 
 
 def test_audit_trail_lists_each_altered_column(spark):
@@ -38,3 +41,9 @@ def test_lines_are_held_against_the_price_before_them(spark):
     shop.change("products", "U", L0 + 2, whole | {"price_cents": 120}, batch=7)
     shop.change("products", "D", L0 + 5, {"product_id": 2}).change("order_items", "I", L0 + 6, sold(4, 2, 1)).change("order_items", "U", L0 + 7, sold(2, 1, 1))
     assert [tuple(r) for r in off_price_lines(spark, shop.write(spark)).collect()] == [(2, L0 + 3, 1, 3, 100, 120, -60)]
+
+
+def test_values_are_not_written_anew_for_each_column(spark):
+    changes = ShopMirror(spark, ShopBuilder().write(spark)).delivered("customers")
+    plan = carried_values(changes, TABLES["customers"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2  # the payload, and its numbers and instants as rewritten
