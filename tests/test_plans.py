@@ -69,3 +69,7 @@ def test_ordered_history_windows_partition_by_segment(spark, small_root):
 def test_hot_key_counts_spread_the_key_before_combining(spark, small_root):
     text = _plan(mirror_jobs.hot_key_versions(spark, small_root))
     assert "hashpartitioning(table_name" in text and "_version" in text.split("hashpartitioning(table_name")[1]
+
+
+def test_a_payload_is_parsed_once_for_all_its_checks(spark, small_root):
+    assert _plan(ShopMirror(spark, small_root).delivered("customers")).count("parseJson(") == 1
