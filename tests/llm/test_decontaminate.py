@@ -4,7 +4,7 @@ import random
 import re
 
 from tests.llm.texts import ODD, frame, invented
-from tidemark.llm.decontaminate import drop_contaminated, find_contamination
+from tidemark.llm.decontaminate import _by_rarest_word, drop_contaminated, find_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -46,3 +46,12 @@ def test_clean_documents_stay(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3]
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert drop_contaminated(docs, nothing).count() == 4
+
+
+def test_words_are_counted_before_they_are_looked_up(spark):
+    # Tables known to be small: for these Spark moves a semi join below a count.
+    texts = spark.range(9).selectExpr("concat('a b ', id) AS text")
+    windows = spark.range(9).selectExpr("array('a', string(id)) AS window", "array('i') AS items")
+    plan = _by_rarest_word(windows, texts)._jdf.queryExecution().optimizedPlan().toString()
+    counting = plan[plan.index("count(1)") :]
+    assert "Join" not in counting[: counting.index("Generate explode")]

@@ -42,8 +42,9 @@ def _by_rarest_word(windows: DataFrame, texts: DataFrame) -> DataFrame:
     """Add to each window its word that the documents use least, and that word's place."""
     each = windows.select("window", "items", F.posexplode("window").alias("place", "word"))
     vocabulary = each.select("word").distinct()
-    # Counted first: each task then sends a word once, however common it is.
-    used = texts.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count().join(vocabulary, "word", "left_semi")
+    # Counted first: each task then sends a word once, however common it is.  A semi join
+    # would not do, as Spark may move it below the count and shuffle every single word.
+    used = texts.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count().join(vocabulary, "word")
     ranked = each.join(used, "word", "left").fillna(0, ["count"])
     rarest = F.min(F.struct("count", "word", "place")).alias("rarest")
     return ranked.groupBy("window").agg(rarest, F.first("items").alias("items")).select("window", "items", "rarest.word", "rarest.place")
