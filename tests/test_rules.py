@@ -5,10 +5,15 @@ Each test builds a tiny data root whose expected result follows by hand.
 
 from __future__ import annotations
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.shop import L0, ShopBuilder, category, customer, line, order, payment, product, ts
+from tidemark.config import TABLES
 from tidemark.operators import quality
+from tidemark.operators.quarantine import usual_shapes, with_reason
 from tidemark.plans import business, mirror_jobs, quality_jobs
 from tidemark.plans.mirror import ShopMirror
 from tidemark.plans.streaming_jobs import build_mirror
@@ -224,6 +229,32 @@ def test_quarantine_reasons(spark, payload, op, reason):
     assert got == ([reason] if reason else [])
 
 
+def test_payloads_with_every_column_are_checked_like_others(spark):
+    # Deliberately malformed change rows, made up for the test.
+    when = "2026-03-01T00:00:00.000000Z"
+    paid = {"payment_id": 1, "order_id": 2, "amount_cents": 3, "method": "card", "status": "failed", "processed_at": when}
+    cases = [
+        (paid, "U", None),
+        (paid | {"processed_at": None}, "U", None),
+        ({"payment_id": 1}, "D", None),
+        ({"payment_id": 1}, "X", "bad_op"),
+        (paid, None, None),
+        (paid | {"amount_cents": 2**31}, "U", "bad_value"),
+        (paid | {"amount_cents": 2**31, "note": "new"}, "U", "bad_value"),
+        (paid | {"processed_at": "2026-02-30T00:00:00Z"}, "U", "bad_value"),
+        (paid | {"processed_at": "2026-03-01"}, "U", "bad_value"),
+        (paid | {"method": None}, "U", "bad_value"),
+        (paid | {"order_id": "2"}, "U", "bad_value"),
+        (paid | {"payment_id": "1"}, "U", "no_key"),
+    ]
+    rows = spark.createDataFrame([(i, op, json.dumps(p)) for i, (p, op, _) in enumerate(cases)], "i int, _op string, payload string")
+    found = with_reason(rows, TABLES["payments"]).orderBy("i").collect()
+    assert [r["reason"] for r in found] == [reason for _, _, reason in cases]
+    every = spark.createDataFrame([(json.dumps(p),) for p in (paid, paid | {"processed_at": None}, {"payment_id": 1})], "payload string")
+    shapes = {r[0] for r in every.select(F.schema_of_variant(F.parse_json("payload"))).collect()}
+    assert shapes == set(usual_shapes(TABLES["payments"]))
+
+
 def test_set_based_changes_use_the_next_position(spark):
     root = (
         ShopBuilder()
