@@ -13,6 +13,7 @@ from tidemark.plans import silver_jobs
 from tidemark.plans.mirror import ShopMirror
 from tidemark.plans.streaming_jobs import delivery_summary
 from tidemark.sources.staged_batches import staged_ids
+from tidemark.streaming import mirror_stream as stream
 from tidemark.streaming import silver as S
 from tidemark.streaming.mirror_stream import apply_batches, load_snapshot, mirror_stream
 from tidemark.streaming.refresh import SilverMirror
@@ -196,3 +197,17 @@ def test_a_long_backlog_takes_few_folders_and_repeated_batches_none(spark):
     assert counts == [(n, 1, 0, 0) for n in range(1, 41)] + [(41, 0, 0, 1), (42, 0, 0, 1)]
     apply_batches(read_staged(spark, f"{mirror.work}/stage").where("batch_id = 3"), mirror.silver, [3])
     assert mirror.versions() == list(range(41))
+
+
+def test_a_table_is_loaded_from_its_own_rows(spark, monkeypatch):
+    shop = ShopBuilder().snapshot("customers", customer(1)).change("customers", "U", L0 + 1, _cust(1, "new")).change("products", "I", L0 + 2, _prod(1))
+    mirror, parts, decode = Mirror(spark, shop), {}, stream.decode_changes
+
+    def decoded(rows, spec, **options):
+        parts[spec.name] = rows.rdd.getNumPartitions()
+        return decode(rows, spec, **options)
+
+    monkeypatch.setattr(stream, "decode_changes", decoded)
+    mirror.consume(1)
+    each = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts == {"customers": each, "products": each} and mirror.emails() == {1: "new"}
